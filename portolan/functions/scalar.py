@@ -106,10 +106,10 @@ def last_token(c: Column | str, sep: str = ",") -> Column:
 def parse_yyyymmdd(c: Column | str) -> Column:
     """``YYYYMMDD`` text to a date; NULL for anything that is not a real date."""
     c = _col(c)
-    return F.when(c.rlike(r"^[0-9]{8}$"), F.try_to_date(c, F.lit("yyyyMMdd")))
+    return F.when(c.rlike(r"^[0-9]{8}$"), F.try_to_date(c, "yyyyMMdd"))
 
 
 def parse_mmddyyyy(c: Column | str) -> Column:
     """``MMDDYYYY`` text to a date; NULL for ``D/S``, junk or impossible dates."""
     c = _col(c)
-    return F.when(c.rlike(r"^[0-9]{8}$"), F.try_to_date(c, F.lit("MMddyyyy")))
+    return F.when(c.rlike(r"^[0-9]{8}$"), F.try_to_date(c, "MMddyyyy"))

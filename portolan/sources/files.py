@@ -96,3 +96,36 @@ def sink_csv(df: DataFrame, path: str, index_column: str | None = None,
     if partition_by:
         writer = writer.partitionBy(*partition_by)
     writer.csv(path)
+
+
+def _hadoop_path(spark: SparkSession, path: str):
+    jvm = spark.sparkContext._jvm
+    hpath = jvm.org.apache.hadoop.fs.Path(path)
+    fs = hpath.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration())
+    return fs, hpath
+
+
+def path_exists(spark: SparkSession, path: str) -> bool:
+    """Whether ``path`` exists, on any file system Spark can reach."""
+    fs, hpath = _hadoop_path(spark, path)
+    return bool(fs.exists(hpath))
+
+
+def is_committed(spark: SparkSession, path: str) -> bool:
+    """Whether a table folder holds a completed write (its ``_SUCCESS`` marker)."""
+    return path_exists(spark, f"{path.rstrip('/')}/_SUCCESS")
+
+
+def committed_versions(spark: SparkSession, table_dir: str) -> list[int]:
+    """Sorted numbers N of the ``version=N`` folders under ``table_dir`` whose write completed."""
+    fs, hpath = _hadoop_path(spark, table_dir)
+    if not fs.exists(hpath):
+        return []
+    found = []
+    for status in fs.listStatus(hpath):
+        name = status.getPath().getName()
+        if status.isDirectory() and name.startswith("version="):
+            suffix = name.split("=", 1)[1]
+            if suffix.isdigit() and is_committed(spark, f"{table_dir.rstrip('/')}/{name}"):
+                found.append(int(suffix))
+    return sorted(found)
