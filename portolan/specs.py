@@ -72,6 +72,17 @@ ARRIVAL_RAW_TO_STAGED = [
     ("admnum", "admnum"), ("fltno", "fltno"), ("visatype", "visatype"),
 ]
 
+# Raw arrival columns in file order with their types ("double" or "string").
+RAW_ARRIVAL_COLUMNS = [
+    ("cicid", "double"), ("i94yr", "double"), ("i94mon", "double"), ("i94cit", "double"),
+    ("i94res", "double"), ("i94port", "string"), ("arrdate", "double"), ("i94mode", "double"),
+    ("i94addr", "string"), ("depdate", "double"), ("i94bir", "double"), ("i94visa", "double"),
+    ("count", "double"), ("dtadfile", "string"), ("visapost", "string"), ("occup", "string"),
+    ("entdepa", "string"), ("entdepd", "string"), ("entdepu", "string"), ("matflag", "string"),
+    ("biryear", "double"), ("dtaddto", "string"), ("gender", "string"), ("insnum", "string"),
+    ("airline", "string"), ("admnum", "double"), ("fltno", "string"), ("visatype", "string"),
+]
+
 # Raw arrival columns that are mostly missing and are left out of the fact.
 ARRIVAL_SPARSE_COLUMNS = ["visapost", "occup", "entdepu", "insnum"]
 

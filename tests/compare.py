@@ -30,7 +30,7 @@ def _norm(v):
     if isinstance(v, float):
         if math.isnan(v):
             return "NaN"
-        return round(v, 6)
+        return float(f"{v:.9g}")
     if isinstance(v, datetime.datetime):
         return v.replace(tzinfo=None)
     return v
