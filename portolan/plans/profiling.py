@@ -21,8 +21,6 @@ from portolan.session import checkpoint_dir
 
 log = logging.getLogger(__name__)
 
-_NULL_D = F.lit(None).cast(DoubleType())
-
 # Share of missing values above which a column counts as mostly missing.
 SPARSE_THRESHOLD = 0.6
 
@@ -87,7 +85,7 @@ def schema_frame(spark: SparkSession, rows: list[tuple]) -> DataFrame:
 
 
 def _clean_value(c: str) -> Column:
-    return F.nanvl(F.col(c).cast(DoubleType()), _NULL_D)
+    return F.nanvl(F.col(c).cast(DoubleType()), F.lit(None).cast(DoubleType()))
 
 
 def _wide_moments(df: DataFrame, cols: Sequence[str]) -> list[Column]:
