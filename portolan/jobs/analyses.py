@@ -34,7 +34,7 @@ top_state AS (SELECT addr, count(*) AS num_tourists FROM immigration GROUP BY 1)
 SELECT ts.addr, ts.num_tourists, de.avg_foreign_born
 FROM top_state ts LEFT JOIN demo de ON de.state_code = ts.addr
 WHERE de.sum_foreign_born > de.avg_foreign_born
-ORDER BY 2 DESC
+ORDER BY 2 DESC, 1 ASC NULLS LAST
 """
 
 ARRIVAL_SEASONALITY_SQL = f"""

@@ -49,12 +49,12 @@ def _load(spark: SparkSession, data_dir: str) -> dict[str, tuple[int, int]]:
     return {name: (loaded[name], counts[name]) for name in loaded}
 
 
-def load_warehouse_tables(spark: SparkSession, data_dir: str) -> DataFrame:
+def append_staged_tables(spark: SparkSession, data_dir: str) -> DataFrame:
     """Append the staged tables to the warehouse tables by position; report rows.
 
     Staged tables are written first if they are missing, and the warehouse
-    tables are created if they do not exist yet. Loading again in the same
-    session appends again.
+    tables are created if they do not exist yet. Every call appends, so
+    calling it twice doubles ``rows_in_table``.
     """
     staged_dir = _staged_dir(spark, data_dir)
     if not all(is_committed(spark, f"{staged_dir}/{s.name}") for s in WAREHOUSE_TABLES):
@@ -67,6 +67,17 @@ def load_warehouse_tables(spark: SparkSession, data_dir: str) -> DataFrame:
     return spark.createDataFrame(rows, "table_name string, rows_loaded bigint, rows_in_table bigint")
 
 
+def load_warehouse_tables(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Stage, reset the warehouse tables, then append the staged tables by position.
+
+    The load runs after the steps it depends on, so its report is the same
+    on every run: ``rows_loaded`` equals ``rows_in_table`` for each table.
+    """
+    write_staged_tables(spark, data_dir, _staged_dir(spark, data_dir))
+    reset_warehouse_tables(spark, data_dir)
+    return append_staged_tables(spark, data_dir)
+
+
 def build_warehouse(spark: SparkSession, data_dir: str) -> DataFrame:
     """Stage all tables, recreate and load the warehouse, then check none is empty.
 

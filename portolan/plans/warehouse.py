@@ -48,7 +48,7 @@ def reset_tables(spark: SparkSession, database: str, location: str) -> None:
 
 
 def tables_exist(spark: SparkSession, database: str) -> bool:
-    return all(spark.catalog.tableExists(spec.name, database) for spec in WAREHOUSE_TABLES)
+    return all(spark.catalog.tableExists(f"{database}.{spec.name}") for spec in WAREHOUSE_TABLES)
 
 
 def load_table(spark: SparkSession, database: str, spec: TableSpec, staged: DataFrame) -> int:
