@@ -111,9 +111,10 @@ def path_exists(spark: SparkSession, path: str) -> bool:
     return bool(fs.exists(hpath))
 
 
-def is_directory(spark: SparkSession, path: str) -> bool:
+def is_file(spark: SparkSession, path: str) -> bool:
+    """Whether ``path`` names an existing plain file (not a folder or a glob)."""
     fs, hpath = _hadoop_path(spark, path)
-    return bool(fs.exists(hpath) and fs.getFileStatus(hpath).isDirectory())
+    return bool(fs.exists(hpath) and fs.getFileStatus(hpath).isFile())
 
 
 def is_committed(spark: SparkSession, path: str) -> bool:

@@ -16,18 +16,18 @@ from pyspark.sql import functions as F
 from pyspark.sql.types import DoubleType, FloatType
 
 from portolan.plans.staging import arrival_columns, decode_arrivals
-from portolan.sources.files import is_directory
+from portolan.sources.files import is_file
 
 
 def arrival_stream(spark: SparkSession, path: str, files_per_batch: int = 1) -> DataFrame:
     """A file stream of raw arrival records at ``path``, ``files_per_batch`` files per batch.
 
-    ``path`` is a folder that deliveries land in, or a single Parquet file, in
-    which case its folder is watched for that file name.
+    ``path`` is a folder (or glob) that deliveries land in, or a single
+    Parquet file, in which case its folder is watched for that file name.
     """
     schema = spark.read.parquet(path).schema
     reader = spark.readStream.schema(schema).option("maxFilesPerTrigger", files_per_batch)
-    if is_directory(spark, path):
+    if not is_file(spark, path):
         return reader.parquet(path)
     folder, name = path.rstrip("/").rsplit("/", 1)
     return reader.option("pathGlobFilter", name).parquet(folder)
