@@ -142,6 +142,16 @@ FROM m LEFT JOIN places p ON p.port_code = m.port
 LEFT JOIN c ON c.city = p.port_city AND c.cal_month = m.month
 """
 
+ARRIVALS_BY_CITIZENSHIP_AND_PORT_SQL = f"""
+{_WITH_BOOK},
+places AS ({_PLACES_SQL}),
+f AS (SELECT cit, port, count(*) AS arrivals FROM immigration GROUP BY 1, 2)
+SELECT f.cit, b.label AS country, f.port, p.port_city, f.arrivals
+FROM f
+LEFT JOIN (SELECT code, label FROM book WHERE format = 'i94cntyl') b ON b.code = {_int_text('f.cit')}
+LEFT JOIN places p ON p.port_code = f.port
+"""
+
 
 def _code_book(spark: SparkSession, data_dir: str) -> DataFrame:
     files = inputs.label_files(spark, data_dir)
@@ -244,3 +254,9 @@ def arrivals_vs_destination_temperature(spark: SparkSession, data_dir: str) -> D
     return enrichment.arrivals_vs_destination_temperature(
         inputs.arrivals(spark, data_dir), inputs.ports(spark, data_dir),
         inputs.temperature(spark, data_dir))
+
+
+def arrivals_by_citizenship_and_port(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Arrivals per citizenship country and port of entry, with country label and port city."""
+    return enrichment.arrivals_by_citizenship_and_port(
+        inputs.arrivals(spark, data_dir), inputs.ports(spark, data_dir), _code_book(spark, data_dir))

@@ -186,3 +186,19 @@ def arrivals_vs_destination_temperature(arrivals: DataFrame, ports: DataFrame,
         F.avg("average_temperature").alias("mean_temperature"))
     out = lookup_join(out, climate, ["port_city", "month"], ["city", "cal_month"])
     return out.select("port", "month", "arrivals", "port_city", "mean_temperature")
+
+
+def arrivals_by_citizenship_and_port(arrivals: DataFrame, ports: DataFrame,
+                                     code_book: DataFrame) -> DataFrame:
+    """Origin-destination flows: arrivals per citizenship country and port of entry.
+
+    Counted per (cit, port) first, so the labels are joined to one row per
+    pair: the country label of ``cit`` and the city of the port (lowest id
+    per code). NULL codes are groups of their own.
+    """
+    flows = arrivals.groupBy("cit", "port").agg(F.count(F.lit(1)).alias("arrivals"))
+    flows = flows.withColumn("_code", integer_text("cit"))
+    out = lookup_join(flows, code_labels(code_book, COUNTRY_FORMAT, "country"), "_code", "code")
+    places = one_row_per_key(ports, ["port_code"], "id", ["port_city"])
+    out = lookup_join(out, places, "port", "port_code")
+    return out.select("cit", "country", "port", "port_city", "arrivals")
