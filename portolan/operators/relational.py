@@ -99,6 +99,33 @@ def group_sum(df: DataFrame, keys: Sequence[str], col: str, name: str | None = N
     return df.groupBy(*keys).agg(F.sum(col).alias(name or f"sum_{col}"))
 
 
+def distinct_over_group(df: DataFrame, keys: Sequence[str], aggs: Sequence[Column]) -> DataFrame:
+    """``SELECT DISTINCT`` over a grouped aggregate.
+
+    Every group key is in the output, so the rows are already distinct and
+    the optimizer drops the extra step; kept for queries written that way.
+    """
+    return df.groupBy(*keys).agg(*aggs).distinct()
+
+
+def sql_with_ctes(spark, sql: str, tables: Mapping[str, DataFrame]) -> DataFrame:
+    """Run ``sql`` (CTEs, aliases and ordinals allowed) over DataFrames named in ``tables``.
+
+    Each DataFrame is registered as a temporary view under its name for the
+    time it takes to analyse the query; the result keeps its own resolved
+    plan, so the views are dropped again before it is returned.
+    """
+    made = []
+    try:
+        for name, df in tables.items():
+            df.createOrReplaceTempView(name)
+            made.append(name)
+        return spark.sql(sql)
+    finally:
+        for name in made:
+            spark.catalog.dropTempView(name)
+
+
 def sort_desc(df: DataFrame, col: str) -> DataFrame:
     return df.orderBy(F.col(col).desc())
 
