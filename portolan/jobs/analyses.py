@@ -88,7 +88,7 @@ def top_business_ports(spark: SparkSession, data_dir: str) -> DataFrame:
 def state_arrivals_vs_foreign_born(spark: SparkSession, data_dir: str) -> DataFrame:
     """Arrivals per state beside the mean foreign-born figure, where sum exceeds mean."""
     return analyses.state_arrivals_vs_foreign_born(inputs.arrivals(spark, data_dir),
-                                                   inputs.demographics(spark, data_dir))
+                                                   inputs.demographics(spark, data_dir, with_id=False))
 
 
 def arrival_seasonality(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -98,11 +98,12 @@ def arrival_seasonality(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def top_cities(spark: SparkSession, data_dir: str) -> DataFrame:
     """The five destination cities with the most arrivals, merging a city's ports."""
-    return analyses.busiest_cities(inputs.arrivals(spark, data_dir), inputs.ports(spark, data_dir))
+    return analyses.busiest_cities(inputs.arrivals(spark, data_dir),
+                                   inputs.ports(spark, data_dir, with_id=False))
 
 
 def city_arrivals_vs_foreign_born(spark: SparkSession, data_dir: str) -> DataFrame:
     """Arrivals per destination city beside the city's foreign-born population."""
     return analyses.city_arrivals_vs_foreign_born(inputs.arrivals(spark, data_dir),
-                                                  inputs.ports(spark, data_dir),
-                                                  inputs.demographics(spark, data_dir))
+                                                  inputs.ports(spark, data_dir, with_id=False),
+                                                  inputs.demographics(spark, data_dir, with_id=False))

@@ -201,8 +201,8 @@ def quarantine_bad_arrivals(spark: SparkSession, data_dir: str,
 def arrivals_enriched(spark: SparkSession, data_dir: str, out_dir: str | None = None) -> DataFrame:
     """Denormalised arrivals, written partitioned by year and month, read back."""
     enriched = enrichment.enrich_arrivals(
-        inputs.arrivals(spark, data_dir), inputs.ports(spark, data_dir),
-        _code_book(spark, data_dir), inputs.demographics(spark, data_dir))
+        inputs.arrivals(spark, data_dir), inputs.ports(spark, data_dir, with_id=False),
+        _code_book(spark, data_dir), inputs.demographics(spark, data_dir, with_id=False))
     path = out_dir or f"{output_root(spark, data_dir)}/arrivals_enriched"
     sink_parquet(enriched, path, partition_by=["year", "month"])
     back = spark.read.parquet(path)
@@ -252,11 +252,12 @@ def demographics_with_airport_count(spark: SparkSession, data_dir: str) -> DataF
 def arrivals_vs_destination_temperature(spark: SparkSession, data_dir: str) -> DataFrame:
     """Monthly arrivals per port beside the port city's mean for that calendar month."""
     return enrichment.arrivals_vs_destination_temperature(
-        inputs.arrivals(spark, data_dir), inputs.ports(spark, data_dir),
+        inputs.arrivals(spark, data_dir), inputs.ports(spark, data_dir, with_id=False),
         inputs.temperature(spark, data_dir))
 
 
 def arrivals_by_citizenship_and_port(spark: SparkSession, data_dir: str) -> DataFrame:
     """Arrivals per citizenship country and port of entry, with country label and port city."""
     return enrichment.arrivals_by_citizenship_and_port(
-        inputs.arrivals(spark, data_dir), inputs.ports(spark, data_dir), _code_book(spark, data_dir))
+        inputs.arrivals(spark, data_dir), inputs.ports(spark, data_dir, with_id=False),
+        _code_book(spark, data_dir))

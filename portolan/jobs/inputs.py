@@ -33,8 +33,8 @@ def temperature(spark: SparkSession, data_dir: str) -> DataFrame:
     return staging.build_temperature(read_raw(spark, data_dir, "city_temperatures"))
 
 
-def demographics(spark: SparkSession, data_dir: str) -> DataFrame:
-    return staging.build_demographics(read_raw(spark, data_dir, "city_demographics"))
+def demographics(spark: SparkSession, data_dir: str, with_id: bool = True) -> DataFrame:
+    return staging.build_demographics(read_raw(spark, data_dir, "city_demographics"), with_id=with_id)
 
 
 def label_files(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -11,7 +11,15 @@ from pyspark.sql import functions as F
 from portolan.jobs import inputs
 from portolan.jobs.staging import STAGED_CTES
 from portolan.plans import profiling
-from portolan.specs import ARRIVAL_SPARSE_COLUMNS, IMMIGRATION, RAW_ARRIVAL_COLUMNS, RAW_TABLES
+from portolan.plans.profiling import DATE_PATTERN, DECIMAL_PATTERN, INT_PATTERN
+from portolan.specs import (
+    ARRIVAL_SPARSE_COLUMNS,
+    IMMIGRATION,
+    RAW_ARRIVAL_COLUMNS,
+    RAW_COLUMNS,
+    RAW_TABLES,
+    RAW_TEXT_COLUMNS,
+)
 
 log = logging.getLogger(__name__)
 
@@ -61,6 +69,39 @@ CLEAN_ARRIVALS_FOR_ANALYSIS_SQL = (
     + " AND ".join(f"NOT ({_missing_sql(c, k)})" for c, k in RAW_ARRIVAL_COLUMNS
                    if c not in ARRIVAL_SPARSE_COLUMNS))
 
+MISSING_VALUES_BY_COLUMN_SQL = "\nUNION ALL\n".join(
+    f"""SELECT '{t}' AS table_name, '{c}' AS column_name,
+       count(*) FILTER (WHERE {_missing_sql(c, k)}) AS n_missing, count(*) AS n_rows FROM {t}"""
+    for t, cols in RAW_COLUMNS.items() for c, k in cols)
+
+_DUCK_TYPES = ("CASE column_type WHEN 'DOUBLE' THEN 'double' WHEN 'VARCHAR' THEN 'string' "
+               "WHEN 'BIGINT' THEN 'bigint' WHEN 'TIMESTAMP' THEN 'timestamp_ntz' "
+               "ELSE lower(column_type) END")
+
+RAW_SCHEMA_REPORT_SQL = "\nUNION ALL\n".join(
+    f"""SELECT '{t}' AS table_name, CAST(row_number() OVER () - 1 AS INTEGER) AS position, column_name,
+       {_DUCK_TYPES} AS data_type FROM (DESCRIBE {t})"""
+    for t in RAW_TABLES)
+
+
+def _type_sql(table: str, position: int, col: str) -> str:
+    v = f'"{col}"'
+    is_int = f"regexp_full_match({v}, '{INT_PATTERN[1:-1]}')"
+    counts = {
+        "int": f"{is_int} AND TRY_CAST({v} AS INTEGER) IS NOT NULL",
+        "bigint": f"{is_int} AND TRY_CAST({v} AS BIGINT) IS NOT NULL",
+        "double": f"regexp_full_match({v}, '{DECIMAL_PATTERN[1:-1]}') AND TRY_CAST({v} AS DOUBLE) IS NOT NULL",
+        "date": f"regexp_full_match({v}, '{DATE_PATTERN[1:-1]}') AND TRY_CAST({v} AS DATE) IS NOT NULL",
+    }
+    nn = f"count({v})"
+    cases = " ".join(f"WHEN count(*) FILTER (WHERE {cond}) = {nn} THEN '{k}'" for k, cond in counts.items())
+    return (f"SELECT '{table}' AS table_name, {position} AS position, '{col}' AS column_name, "
+            f"CASE WHEN {nn} = 0 THEN 'string' {cases} ELSE 'string' END AS inferred_type FROM {table}")
+
+
+INFER_CSV_TYPES_SQL = "\nUNION ALL\n".join(
+    _type_sql(t, i, c) for t in TEXT_SOURCES for i, c in enumerate(RAW_TEXT_COLUMNS[t]))
+
 
 def _raw(spark: SparkSession, data_dir: str, name: str) -> DataFrame:
     return inputs.raw(spark, data_dir, name)

@@ -249,7 +249,7 @@ def arrivals_by_mode_month(spark: SparkSession, data_dir: str) -> DataFrame:
 def arrivals_per_capita_by_state(spark: SparkSession, data_dir: str) -> DataFrame:
     """Arrivals per 100,000 residents of each destination state."""
     return reports.arrivals_per_capita_by_state(_arrivals(spark, data_dir),
-                                                inputs.demographics(spark, data_dir))
+                                                inputs.demographics(spark, data_dir, with_id=False))
 
 
 def daily_port_arrivals_rolling(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -314,12 +314,12 @@ def top_ports_per_month(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def state_population_summary(spark: SparkSession, data_dir: str) -> DataFrame:
     """Population figures per state, counting each city once."""
-    return reports.state_population_summary(inputs.demographics(spark, data_dir))
+    return reports.state_population_summary(inputs.demographics(spark, data_dir, with_id=False))
 
 
 def city_race_shares(spark: SparkSession, data_dir: str) -> DataFrame:
     """Share of each race in each city's population."""
-    return reports.city_race_shares(inputs.demographics(spark, data_dir))
+    return reports.city_race_shares(inputs.demographics(spark, data_dir, with_id=False))
 
 
 def temperature_monthly_climatology(spark: SparkSession, data_dir: str) -> DataFrame:

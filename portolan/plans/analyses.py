@@ -23,9 +23,14 @@ def port_cities(ports: DataFrame) -> DataFrame:
     return ports.select("port_code", "port_city")
 
 
+def port_row_order(ports: DataFrame) -> str:
+    """The column that orders a port code's rows: ``id``, or the file row index."""
+    return "id" if "id" in ports.columns else "file_row"
+
+
 def first_port_row(ports: DataFrame, cols: tuple[str, ...] = ("port_city", "port_state")) -> DataFrame:
-    """One row per port code: the one with the lowest id."""
-    return one_row_per_key(ports, ["port_code"], "id", list(cols))
+    """One row per port code: the one with the lowest id (the lowest file row)."""
+    return one_row_per_key(ports, ["port_code"], port_row_order(ports), list(cols))
 
 
 def busiest_ports(arrivals: DataFrame, ports: DataFrame, k: int = 5) -> DataFrame:

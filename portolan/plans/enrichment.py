@@ -16,6 +16,7 @@ from pyspark.sql import functions as F
 
 from portolan.functions import integer_text
 from portolan.operators.relational import broadcast_if_bounded, lookup_join, one_row_per_key
+from portolan.plans.analyses import first_port_row
 from portolan.plans.codebook import (
     COUNTRY_FORMAT,
     MODE_FORMAT,
@@ -128,7 +129,7 @@ def enrich_arrivals(arrivals: DataFrame, ports: DataFrame, code_book: DataFrame,
     Ports: lowest id per code. Citizenship: the country label of ``cit``.
     Population: the state's cities, each counted once. The row count never changes.
     """
-    places = one_row_per_key(ports, ["port_code"], "id", ["port_city", "port_state"])
+    places = first_port_row(ports, ("port_city", "port_state"))
     out = lookup_join(arrivals, places, "port", "port_code")
     out = out.withColumn("_cit", integer_text("cit"))
     out = lookup_join(out, code_labels(code_book, COUNTRY_FORMAT, "citizenship"), "_cit", "code")
@@ -180,7 +181,7 @@ def arrivals_vs_destination_temperature(arrivals: DataFrame, ports: DataFrame,
     """
     monthly = arrivals.groupBy("port", F.col("month").try_cast("int").alias("month")).agg(
         F.count(F.lit(1)).alias("arrivals"))
-    places = one_row_per_key(ports, ["port_code"], "id", ["port_city"])
+    places = first_port_row(ports, ("port_city",))
     out = lookup_join(monthly, places, "port", "port_code")
     climate = temperature.groupBy("city", F.month("timestamp").alias("cal_month")).agg(
         F.avg("average_temperature").alias("mean_temperature"))
@@ -199,6 +200,6 @@ def arrivals_by_citizenship_and_port(arrivals: DataFrame, ports: DataFrame,
     flows = arrivals.groupBy("cit", "port").agg(F.count(F.lit(1)).alias("arrivals"))
     flows = flows.withColumn("_code", integer_text("cit"))
     out = lookup_join(flows, code_labels(code_book, COUNTRY_FORMAT, "country"), "_code", "code")
-    places = one_row_per_key(ports, ["port_code"], "id", ["port_city"])
+    places = first_port_row(ports, ("port_city",))
     out = lookup_join(out, places, "port", "port_code")
     return out.select("cit", "country", "port", "port_city", "arrivals")

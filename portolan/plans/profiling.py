@@ -53,12 +53,10 @@ def _unpivot_row(row_df: DataFrame, names: Sequence[str], fields: Sequence[str])
 def missing_values(df: DataFrame, table_name: str) -> DataFrame:
     """``(table_name, column_name, n_missing, n_rows)`` for every column, one scan."""
     aggs = [F.count_if(missing(df, c)).alias(f"n_missing__{i}") for i, c in enumerate(df.columns)]
-    row = df.agg(F.count(F.lit(1)).alias("n_rows"), *aggs)
-    long = _unpivot_row(row, df.columns, ["n_missing"]).withColumn("_k", F.lit(1))
-    totals = row.select(F.col("n_rows"), F.lit(1).alias("_k"))
-    return long.join(totals, "_k").select(
-        F.lit(table_name).alias("table_name"), "column_name",
-        F.col("n_missing").cast("bigint"), F.col("n_rows").cast("bigint"))
+    row = df.agg(*aggs, *[F.count(F.lit(1)).alias(f"n_rows__{i}") for i in range(len(df.columns))])
+    long = _unpivot_row(row, df.columns, ["n_missing", "n_rows"])
+    return long.select(F.lit(table_name).alias("table_name"), "column_name",
+                       F.col("n_missing").cast("bigint"), F.col("n_rows").cast("bigint"))
 
 
 def sparse_columns(df: DataFrame, threshold: float = SPARSE_THRESHOLD) -> DataFrame:

@@ -300,7 +300,7 @@ def state_population_summary(demographics: DataFrame) -> DataFrame:
 
 def city_race_shares(demographics: DataFrame) -> DataFrame:
     """Share of each race in each city's population; exact repeats counted once."""
-    rows = demographics.drop("id").distinct()
+    rows = demographics.drop("id").distinct() if "id" in demographics.columns else demographics.distinct()
     per_race = rows.groupBy("city", "state_code", "race").agg(F.max("count").alias("count"))
     per_city = rows.groupBy("city", "state_code").agg(F.max("total_population").alias("total_population"))
     joined = per_race.join(per_city, ["city", "state_code"], "left")

@@ -78,7 +78,9 @@ def build_ports(raw: DataFrame, with_id: bool = True) -> DataFrame:
     No filter and no deduplication. The city is title-cased; code and state
     pass through with their blanks. ``id`` numbers rows from 0 by code
     (binary text order), ties by the file's row index as an integer. Plans
-    that never look at ``id`` pass ``with_id=False`` and skip the numbering.
+    that never look at ``id`` pass ``with_id=False``: they get the file's row
+    index as ``file_row`` instead, which orders the rows of one code the same
+    way, and skip the numbering.
     """
     typed = raw.select(
         F.col("port_code"),
@@ -87,7 +89,7 @@ def build_ports(raw: DataFrame, with_id: bool = True) -> DataFrame:
         F.col("_c0").try_cast("bigint").alias("_row"),
     )
     if not with_id:
-        return typed.select(*PORT_LOCATIONS.names[1:])
+        return typed.select(*PORT_LOCATIONS.names[1:], F.col("_row").alias("file_row"))
     numbered = identity_id(
         typed,
         [F.col("port_code").asc_nulls_first(), F.col("_row").asc_nulls_first()],
@@ -133,15 +135,18 @@ def typed_demographics(raw: DataFrame) -> DataFrame:
     return raw.select(*exprs)
 
 
-def build_demographics(raw: DataFrame, dedupe: bool = False) -> DataFrame:
+def build_demographics(raw: DataFrame, dedupe: bool = False, with_id: bool = True) -> DataFrame:
     """Staged demographics with typed figures and a row id.
 
     Exact repeats stay unless ``dedupe`` is set. ``id`` numbers rows from 0
-    in ascending order of all eleven columns, NULLs first.
+    in ascending order of all eleven columns, NULLs first; plans that never
+    look at it pass ``with_id=False`` and skip the numbering.
     """
     typed = typed_demographics(raw)
     if dedupe:
         typed = typed.distinct()
+    if not with_id:
+        return typed.select(*DEMOGRAPHICS.names[1:])
     numbered = identity_id(typed, [F.col(c).asc_nulls_first() for c in DEMOGRAPHICS_SOURCE])
     return numbered.select(*DEMOGRAPHICS.names)
 

@@ -141,6 +141,27 @@ RAW_TABLES = (
     "city_demographics", "label_files",
 )
 
+# Columns of the raw text-file tables, all strings, in file order.
+RAW_TEXT_COLUMNS = {
+    "port_codes": ["_c0", "port_code", "port_city", "port_state"],
+    "airport_codes": ["ident", "type", "name", "elevation_ft", "continent", "iso_country",
+                      "iso_region", "municipality", "gps_code", "iata_code", "local_code",
+                      "coordinates"],
+    "city_temperatures": ["dt", "AverageTemperature", "AverageTemperatureUncertainty", "City",
+                          "Country", "Latitude", "Longitude"],
+    "city_demographics": ["city", "state", "median_age", "male_population", "female_population",
+                          "total_population", "number_of_veterans", "foreign_born",
+                          "average_household_size", "state_code", "race", "count"],
+}
+
+# Columns of every raw table with their types, in file order.
+RAW_COLUMNS = {
+    "arrival_records": RAW_ARRIVAL_COLUMNS,
+    **{t: [(c, "string") for c in cols] for t, cols in RAW_TEXT_COLUMNS.items()},
+    "label_files": [("file_id", "bigint"), ("file_name", "string"), ("received_at", "timestamp_ntz"),
+                    ("content", "string")],
+}
+
 # The raw table each warehouse table is built from.
 RAW_SOURCE_OF = {
     "immigration": "arrival_records",
