@@ -13,6 +13,7 @@ from __future__ import annotations
 import logging
 from collections.abc import Sequence
 
+from pyspark import StorageLevel
 from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 from pyspark.sql.types import DoubleType, FloatType
@@ -126,44 +127,64 @@ def melt(df: DataFrame, cols: Sequence[str]) -> DataFrame:
     return df.select(F.inline(F.array(*structs))).where(F.col("value").isNotNull())
 
 
-def exact_quantiles(long: DataFrame, probs: Sequence[float], names: Sequence[str]) -> DataFrame:
-    """Exact, linearly interpolated quantiles of ``value`` per ``column_name``.
-
-    Values are range-partitioned and sorted (a random tie-breaker spreads a
-    heavily repeated value over many tasks), numbered inside each task, and
-    checkpointed so that numbering and counting see the same partitions. A
-    table with one row per (column, task) gives each task's offset, so every
-    row knows its rank without any task holding a whole column. Only the rows
-    at the ranks the quantiles need are kept.
+def sorted_weighted_values(long: DataFrame) -> DataFrame:
+    """``(column_name, value, _w, _mid, _part)``: distinct values with their counts, sorted.
+
+    Values are counted per (column, value) with partial aggregation, so a
+    value repeated a billion times is one weighted row before anything is
+    shuffled. The counts are kept (memory, spilling to disk) while they are
+    range-partitioned and sorted, so the sampling pass and the shuffle do not
+    compute the input twice, and the sorted rows are checkpointed to the
+    shared folder: every later step sees the same partitions, and the input
+    is not needed again.
     """
     checkpoint_dir(long.sparkSession)
-    ordered = (long.withColumn("_tie", F.rand(7))
-               .repartitionByRange("column_name", "value", "_tie")
-               .sortWithinPartitions("column_name", "value")
-               .withColumn("_mid", F.monotonically_increasing_id())
-               .checkpoint(eager=True))
-    part = F.shiftright("_mid", 33)
-    blocks = ordered.groupBy("column_name", part.alias("_part")).agg(
-        F.count(F.lit(1)).alias("_n"), F.min("_mid").alias("_first"))
+    weighted = long.groupBy("column_name", "value").agg(F.count(F.lit(1)).alias("_w"))
+    weighted = weighted.persist(StorageLevel.MEMORY_AND_DISK)
+    try:
+        return (weighted.repartitionByRange("column_name", "value")
+                .sortWithinPartitions("column_name", "value")
+                .withColumn("_mid", F.monotonically_increasing_id())
+                .withColumn("_part", F.shiftright("_mid", 33))
+                .checkpoint(eager=True))
+    finally:
+        weighted.unpersist()
+
+
+def weighted_quantiles(ordered: DataFrame, probs: Sequence[float], names: Sequence[str]) -> DataFrame:
+    """Exact, linearly interpolated quantiles per ``column_name`` from sorted weighted values.
+
+    One small row per (column, partition) holds that block's weight, which
+    gives every block its offset in the column's ranking; only the few blocks
+    that contain a wanted rank are then walked with a running sum, inside
+    their own partition. No task ever holds a whole column.
+    """
+    blocks = ordered.groupBy("column_name", "_part").agg(F.sum("_w").alias("_n"))
     by_col = Window.partitionBy("column_name")
     before = by_col.orderBy("_part").rowsBetween(Window.unboundedPreceding, -1)
     blocks = blocks.select(
-        "column_name", "_part", "_first",
+        "column_name", "_part", "_n",
         F.coalesce(F.sum("_n").over(before), F.lit(0)).alias("_offset"),
         F.sum("_n").over(by_col).alias("_total"),
     )
     positions = [F.lit(p) * (F.col("_total") - 1) for p in probs]
     needed = F.array(*[F.floor(h) for h in positions], *[F.ceil(h) for h in positions])
-    blocks = blocks.withColumn("_needed", needed)
-    ranked = ordered.withColumn("_part", part).join(F.broadcast(blocks), ["column_name", "_part"])
-    ranked = ranked.withColumn("_rank", F.col("_offset") + F.col("_mid") - F.col("_first"))
-    picked = ranked.where(F.array_contains("_needed", F.col("_rank")))
+    blocks = blocks.withColumn("_needed", needed).where(
+        F.exists("_needed", lambda x: (x >= F.col("_offset")) & (x < F.col("_offset") + F.col("_n"))))
+    rows = ordered.join(F.broadcast(blocks.drop("_n")), ["column_name", "_part"])
+    in_block = Window.partitionBy("column_name", "_part").orderBy("_mid").rowsBetween(
+        Window.unboundedPreceding, -1)
+    rows = rows.withColumn("_start", F.col("_offset") + F.coalesce(F.sum("_w").over(in_block), F.lit(0)))
+
+    def covers(rank):
+        return (rank >= F.col("_start")) & (rank < F.col("_start") + F.col("_w"))
+
     aggs = [F.first("_total").alias("_total")]
     for i, p in enumerate(probs):
         h = F.lit(p) * (F.col("_total") - 1)
-        aggs.append(F.max(F.when(F.col("_rank") == F.floor(h), F.col("value"))).alias(f"_lo{i}"))
-        aggs.append(F.max(F.when(F.col("_rank") == F.ceil(h), F.col("value"))).alias(f"_hi{i}"))
-    values = picked.groupBy("column_name").agg(*aggs)
+        aggs.append(F.max(F.when(covers(F.floor(h)), F.col("value"))).alias(f"_lo{i}"))
+        aggs.append(F.max(F.when(covers(F.ceil(h)), F.col("value"))).alias(f"_hi{i}"))
+    values = rows.groupBy("column_name").agg(*aggs)
     out = []
     for i, (p, name) in enumerate(zip(probs, names)):
         h = F.lit(p) * (F.col("_total") - 1)
@@ -172,14 +193,46 @@ def exact_quantiles(long: DataFrame, probs: Sequence[float], names: Sequence[str
     return values.select("column_name", *out)
 
 
+def exact_quantiles(long: DataFrame, probs: Sequence[float], names: Sequence[str]) -> DataFrame:
+    """Exact, linearly interpolated quantiles of ``value`` per ``column_name``."""
+    return weighted_quantiles(sorted_weighted_values(long), probs, names)
+
+
+def weighted_moments(ordered: DataFrame) -> DataFrame:
+    """Count, mean, sample deviation, min and max per column from weighted values.
+
+    The deviation takes two passes over the (small) weighted rows: the mean
+    first, then the weighted squared distances from it, which keeps it exact
+    to rounding even for large values such as admission numbers.
+    """
+    first = ordered.groupBy("column_name").agg(
+        F.sum("_w").alias("count"),
+        (F.sum(F.col("_w") * F.col("value")) / F.sum("_w")).alias("mean"),
+        F.min("value").alias("min"), F.max("value").alias("max"),
+    )
+    spread = ordered.join(F.broadcast(first.select("column_name", "mean", "count")), "column_name").groupBy(
+        "column_name").agg(
+        F.sum(F.col("_w") * (F.col("value") - F.col("mean")) * (F.col("value") - F.col("mean"))).alias("_ss"),
+        F.first("count").alias("_n"))
+    stddev = F.when(F.col("_n") > 1, F.sqrt(F.col("_ss") / (F.col("_n") - 1)))
+    return first.join(spread.select("column_name", stddev.alias("stddev")), "column_name")
+
+
 def numeric_summary(df: DataFrame, cols: Sequence[str]) -> DataFrame:
-    """Exact describe-style summary: moments in one pass, quartiles by distributed sort."""
-    row = df.agg(*_wide_moments(df, cols))
-    moments = _unpivot_row(row, cols, ["count", "mean", "stddev", "min", "max"])
-    quart = exact_quantiles(melt(df, cols), [0.25, 0.5, 0.75], ["q25", "median", "q75"])
-    joined = moments.join(quart, "column_name", "left")
-    return joined.select("column_name", F.col("count").cast("bigint"),
-                         *[F.col(f).cast("double") for f in SUMMARY_FIELDS[1:]])
+    """Exact describe-style summary of ``cols``; NULL and NaN are ignored.
+
+    The input is read once: it is reduced to sorted weighted values, and both
+    the moments and the interpolated quartiles come from those. A column
+    without values has count 0 and NULL statistics.
+    """
+    ordered = sorted_weighted_values(melt(df, cols))
+    moments = weighted_moments(ordered)
+    quart = weighted_quantiles(ordered, [0.25, 0.5, 0.75], ["q25", "median", "q75"])
+    names = df.sparkSession.createDataFrame([(c, i) for i, c in enumerate(cols)], "column_name string, _pos int")
+    joined = F.broadcast(names).join(moments, "column_name", "left").join(quart, "column_name", "left")
+    return joined.orderBy("_pos").select(
+        "column_name", F.coalesce(F.col("count"), F.lit(0)).cast("bigint").alias("count"),
+        *[F.col(f).cast("double") for f in SUMMARY_FIELDS[1:]])
 
 
 def infer_text_types(df: DataFrame, table_name: str) -> DataFrame:

@@ -79,8 +79,8 @@ def sink_csv(df: DataFrame, path: str, index_column: str | None = None,
              partition_by: list[str] | None = None) -> None:
     """Write ``df`` as comma files with a header, keeping blanks in values.
 
-    ``index_column``, when given, is written first with an empty header,
-    the way a row index appears in a file written from a data frame.
+    ``index_column``, when given, is written first under the header ``_c0``,
+    the name a reader gives the unnamed row index of such a file.
     ``partition_by`` writes one folder of files per value.
     """
     out = df

@@ -30,6 +30,8 @@ def _norm(v):
     if isinstance(v, float):
         if math.isnan(v):
             return "NaN"
+        if abs(v) < 1e-9:
+            return 0.0
         return float(f"{v:.9g}")
     if isinstance(v, datetime.datetime):
         return v.replace(tzinfo=None)

@@ -100,3 +100,19 @@ def test_history_and_diff(spark):
     assert [(h.first_file_id, h.valid_to is None) for h in hist] == [(1, False), (3, True)]
     current = {r.code: r for r in codebook.current_code_book(entries, files).collect()}
     assert current["QE"].label == "TIGHT,EX" and current["QE"].file_id == 3
+
+
+def test_port_file_round_trip(spark, tmp_path):
+    from portolan.jobs import codebook as jobs
+
+    files = _files(spark, SAMPLE.replace("\n", "\r\n"), 7)
+    data_dir = tmp_path / "in"
+    files.write.parquet(str(data_dir / "label_files.parquet"))
+    out = str(tmp_path / "out")
+    rows = {tuple(r) for r in jobs.export_port_locations_csv(spark, str(data_dir), out_dir=out).collect()}
+    back = spark.read.csv(f"{out}/file_id=7", header=True, ignoreLeadingWhiteSpace=False,
+                          ignoreTrailingWhiteSpace=False)
+    assert back.columns == ["_c0", "port_code", "port_city", "port_state"]
+    read = {(7, int(r._c0), r.port_code, r.port_city, r.port_state) for r in back.collect()}
+    assert read == rows and len(rows) == 7
+    assert (7, 0, "QAA", "FIRST TOWN", " AX") in read and (7, 4, "QE ", "TIGHT", "EX") in read
