@@ -123,8 +123,8 @@ FROM spans LEFT JOIN o ON o.seq = spans.last_seq + 1
 EXPORT_PORT_LOCATIONS_CSV_SQL = f"""
 SELECT file_id, CAST(pos AS BIGINT) AS _c0,
        trim(trim(raw_code, {_BLANKS}), '''') AS port_code,
-       split_part(trim(raw_label, {_BLANKS}), ',', 1) AS port_city,
-       string_split(trim(raw_label, {_BLANKS}), ',')[-1] AS port_state
+       split_part(trim(trim(concat('''', raw_label, ''''), ''''), {_BLANKS}), ',', 1) AS port_city,
+       string_split(trim(trim(concat('''', raw_label, ''''), ''''), {_BLANKS}), ',')[-1] AS port_state
 FROM ({RAW_ENTRIES_SQL}) r WHERE format = '$i94prtl'
 """
 

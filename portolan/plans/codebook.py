@@ -256,13 +256,15 @@ def shipped_port_rows(files: DataFrame) -> DataFrame:
     """Port rows as the shipped comma file has them, raw quirks kept.
 
     ``(file_id, _c0, port_code, port_city, port_state)``: code with blanks
-    then quotes removed (a blank inside the quotes stays); label trimmed
-    with doubled quotes left doubled; city before the first comma and state
-    after the last comma, untrimmed; a label without a comma is both.
+    then quotes removed (a blank inside the quotes stays); label with quotes
+    then blanks removed from both ends, doubled quotes inside left doubled;
+    city before the first comma and state after the last comma, untrimmed;
+    a label without a comma is both.
     """
     ports = raw_entries(files).where(F.col("format") == PORT_FORMAT)
     code = F.btrim(F.btrim(F.col("raw_code"), F.lit(BLANKS)), F.lit("'"))
-    label = F.btrim(F.col("raw_label"), F.lit(BLANKS))
+    quoted = F.concat(F.lit("'"), F.col("raw_label"), F.lit("'"))
+    label = F.btrim(F.btrim(quoted, F.lit("'")), F.lit(BLANKS))
     return ports.select(
         "file_id",
         F.col("pos").cast("bigint").alias("_c0"),

@@ -19,6 +19,7 @@ SAMPLE = """/* COUNTRY - a comment
    'QE ' = 'TIGHT,EX'
    '007' = 'No PORT Code (7)'
    'QAF' = 'Collapsed (QAA) 01/20'
+   'QAG' = '''QUOTED'' TOWN, GX'
 ;
 value i94addrl
    'AX'='STATE A'
@@ -39,21 +40,23 @@ def _files(spark, text, file_id=1, received="2016-01-01 00:00:00"):
 def test_extract_code_lists(spark, line_end):
     rows = codebook.extract_code_lists(_files(spark, SAMPLE.replace("\n", line_end))).orderBy(
         "format", "pos").collect()
-    assert len(rows) == 11
+    assert len(rows) == 12
     by = {(r.format, r.code): r for r in rows}
     assert by[("i94cntyl", "901")].label == "NORTHLAND, UPPER"
     assert by[("$i94prtl", "QAB")].label == "O'HILL, BX (BPS)"
     assert by[("$i94prtl", "QE")].pos == 4
     assert by[("$i94prtl", "007")].label == "No PORT Code (7)"
     assert by[("i94addrl", "99")].label == "Other"
+    assert by[("$i94prtl", "QAG")].label == "'QUOTED' TOWN, GX"
     assert not any(r.format.lower().startswith("purpose") for r in rows)
 
 
 def test_port_labels_clean(spark):
     rows = {r.port_code: r for r in codebook.port_labels(
         codebook.extract_code_lists(_files(spark, SAMPLE.replace("\n", "\r\n")))).collect()}
-    assert len(rows) == 7
+    assert len(rows) == 8
     assert rows["QAA"].port_city == "FIRST TOWN" and rows["QAA"].port_state == "AX"
+    assert rows["QAG"].port_city == "'QUOTED' TOWN" and rows["QAG"].port_state == "GX"
     assert rows["QAB"].port_city == "O'HILL" and rows["QAB"].port_state == "BX"
     assert rows["QAC"].port_state is None and rows["QAC"].port_city == "NO COMMA CX"
     assert rows["QAD"].port_state == "DX"
@@ -67,6 +70,7 @@ def test_shipped_port_rows_keep_quirks(spark):
     assert rows[2].port_state == rows[2].port_city == "NO COMMA CX"
     assert rows[4].port_code == "QE "
     assert rows[5].port_code == "007"
+    assert rows[7].port_city == "QUOTED'' TOWN" and rows[7].port_state == " GX"
 
 
 def test_classify(spark):
@@ -114,5 +118,5 @@ def test_port_file_round_trip(spark, tmp_path):
                           ignoreTrailingWhiteSpace=False)
     assert back.columns == ["_c0", "port_code", "port_city", "port_state"]
     read = {(7, int(r._c0), r.port_code, r.port_city, r.port_state) for r in back.collect()}
-    assert read == rows and len(rows) == 7
+    assert read == rows and len(rows) == 8
     assert (7, 0, "QAA", "FIRST TOWN", " AX") in read and (7, 4, "QE ", "TIGHT", "EX") in read
