@@ -16,6 +16,7 @@ from pyspark.sql import SparkSession
 
 CHECKPOINT_CONF = "spark.checkpoint.dir"
 OUTPUT_CONF = "portolan.output.dir"
+ROCKSDB_STATE_STORE = "org.apache.spark.sql.execution.streaming.state.RocksDBStateStoreProvider"
 
 
 def build_session(app_name: str = "portolan", master: str | None = None,
@@ -24,6 +25,8 @@ def build_session(app_name: str = "portolan", master: str | None = None,
 
     Adaptive execution stays on so that shuffle partitions coalesce, skewed
     join partitions split and small join sides turn into broadcasts at run time.
+    Streaming state lives in RocksDB, off the JVM heap: whole-stream
+    deduplication keeps one entry per distinct record.
     """
     builder = SparkSession.builder.appName(app_name)
     if master:
@@ -36,6 +39,7 @@ def build_session(app_name: str = "portolan", master: str | None = None,
         .config("spark.sql.adaptive.skewJoin.enabled", "true")
         .config("spark.sql.session.timeZone", "UTC")
         .config("spark.sql.execution.arrow.pyspark.enabled", "true")
+        .config("spark.sql.streaming.stateStore.providerClass", ROCKSDB_STATE_STORE)
     )
     if shuffle_partitions:
         builder = builder.config("spark.sql.shuffle.partitions", str(shuffle_partitions))
