@@ -152,6 +152,17 @@ LEFT JOIN (SELECT code, label FROM book WHERE format = 'i94cntyl') b ON b.code =
 LEFT JOIN places p ON p.port_code = f.port
 """
 
+PORT_AIRPORT_ORPHANS_SQL = f"""
+WITH {STAGED_CTES}
+SELECT 'port_without_airport' AS kind, port_code AS code, CAST(NULL AS VARCHAR) AS ident, port_city AS place
+FROM port_locations p
+WHERE NOT EXISTS (SELECT 1 FROM airport_code a WHERE a.iata_code = p.port_code)
+UNION ALL
+SELECT 'airport_without_port', iata_code, ident, municipality
+FROM airport_code a
+WHERE NOT EXISTS (SELECT 1 FROM port_locations p WHERE p.port_code = a.iata_code)
+"""
+
 
 def _code_book(spark: SparkSession, data_dir: str) -> DataFrame:
     files = inputs.label_files(spark, data_dir)
@@ -261,3 +272,9 @@ def arrivals_by_citizenship_and_port(spark: SparkSession, data_dir: str) -> Data
     return enrichment.arrivals_by_citizenship_and_port(
         inputs.arrivals(spark, data_dir), inputs.ports(spark, data_dir, with_id=False),
         _code_book(spark, data_dir))
+
+
+def port_airport_orphans(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Ports without a same-code airport and coded airports without a same-code port."""
+    return enrichment.port_airport_orphans(inputs.ports(spark, data_dir, with_id=False),
+                                           inputs.airports(spark, data_dir))

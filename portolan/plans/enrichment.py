@@ -203,3 +203,26 @@ def arrivals_by_citizenship_and_port(arrivals: DataFrame, ports: DataFrame,
     places = first_port_row(ports, ("port_city",))
     out = lookup_join(out, places, "port", "port_code")
     return out.select("cit", "country", "port", "port_city", "arrivals")
+
+
+def port_airport_orphans(ports: DataFrame, airports: DataFrame) -> DataFrame:
+    """Ports whose code matches no airport, and coded airports whose code matches no port.
+
+    ``(kind, code, ident, place)``: kind is ``port_without_airport`` (ident
+    NULL, place the port city) or ``airport_without_port`` (place the
+    municipality). Codes compare as exact text. Each side meets only the
+    distinct codes of the other, through a size-checked broadcast.
+    """
+    airport_codes = airports.select(F.col("iata_code").alias("_code")).distinct()
+    port_codes = ports.select(F.col("port_code").alias("_code")).distinct()
+    lonely_ports = ports.join(broadcast_if_bounded(airport_codes), ports["port_code"] == F.col("_code"),
+                              "left_anti")
+    lonely_airports = airports.join(broadcast_if_bounded(port_codes), airports["iata_code"] == F.col("_code"),
+                                    "left_anti")
+    return lonely_ports.select(
+        F.lit("port_without_airport").alias("kind"), F.col("port_code").alias("code"),
+        F.lit(None).cast("string").alias("ident"), F.col("port_city").alias("place"),
+    ).unionByName(lonely_airports.select(
+        F.lit("airport_without_port").alias("kind"), F.col("iata_code").alias("code"),
+        F.col("ident"), F.col("municipality").alias("place"),
+    ))
