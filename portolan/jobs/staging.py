@@ -8,6 +8,8 @@ fact table partitioned by year and month.
 
 from __future__ import annotations
 
+from concurrent.futures import ThreadPoolExecutor
+
 from pyspark.sql import DataFrame, Observation, SparkSession
 from pyspark.sql import functions as F
 
@@ -158,21 +160,28 @@ def stage_demographics(spark: SparkSession, data_dir: str) -> DataFrame:
                            staged_dir(spark, data_dir, "demographics"))
 
 
+def _write_one(spark: SparkSession, data_dir: str, out_dir: str, name: str) -> int:
+    source, builder = staging.BUILDERS[name]
+    df = builder(read_raw(spark, data_dir, source))
+    obs = Observation(f"rows_{name}")
+    sink_parquet(df.observe(obs, F.count(F.lit(1)).alias("rows")), f"{out_dir}/{name}")
+    return int(obs.get["rows"])
+
+
 def write_staged_tables(spark: SparkSession, data_dir: str, out_dir: str) -> dict[str, int]:
     """Build and write all five staged tables under ``out_dir``.
 
-    Each table is written once; its row count is observed during the write
-    rather than by a second pass. Every table is overwritten, so a rerun or
-    a run after one that stopped part way leaves the same five tables.
+    The five writes are independent, so they are submitted together from
+    separate threads and the scheduler runs their tasks side by side: the
+    small dimensions do not wait behind the large fact. Each table's row
+    count is observed during its write rather than by a second pass. Every
+    table is overwritten, so a rerun or a run after one that stopped part way
+    leaves the same five tables; the first failure is raised.
     """
-    counts = {}
-    for spec in WAREHOUSE_TABLES:
-        source, builder = staging.BUILDERS[spec.name]
-        df = builder(read_raw(spark, data_dir, source))
-        obs = Observation(f"rows_{spec.name}")
-        sink_parquet(df.observe(obs, F.count(F.lit(1)).alias("rows")), f"{out_dir}/{spec.name}")
-        counts[spec.name] = int(obs.get["rows"])
-    return counts
+    names = [spec.name for spec in WAREHOUSE_TABLES]
+    with ThreadPoolExecutor(max_workers=len(names)) as pool:
+        futures = {name: pool.submit(_write_one, spark, data_dir, out_dir, name) for name in names}
+        return {name: futures[name].result() for name in names}
 
 
 def stage_all_tables(spark: SparkSession, data_dir: str) -> DataFrame:

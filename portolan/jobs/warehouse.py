@@ -3,6 +3,7 @@
 from __future__ import annotations
 
 import hashlib
+from concurrent.futures import ThreadPoolExecutor
 
 from pyspark.sql import DataFrame, SparkSession
 
@@ -39,12 +40,21 @@ def reset_warehouse_tables(spark: SparkSession, data_dir: str) -> None:
 
 
 def _load(spark: SparkSession, data_dir: str) -> dict[str, tuple[int, int]]:
+    """Append every staged table to its warehouse table; ``{name: (loaded, in_table)}``.
+
+    The five loads touch different tables, so they run side by side from
+    separate threads; the first failure is raised.
+    """
     db, _ = database_for(spark, data_dir)
     staged_dir = _staged_dir(spark, data_dir)
-    loaded = {}
-    for spec in WAREHOUSE_TABLES:
+
+    def load(spec):
         staged = spark.read.parquet(f"{staged_dir}/{spec.name}")
-        loaded[spec.name] = warehouse.load_table(spark, db, spec, staged)
+        return warehouse.load_table(spark, db, spec, staged)
+
+    with ThreadPoolExecutor(max_workers=len(WAREHOUSE_TABLES)) as pool:
+        futures = {spec.name: pool.submit(load, spec) for spec in WAREHOUSE_TABLES}
+        loaded = {name: f.result() for name, f in futures.items()}
     counts = warehouse.table_counts(spark, db)
     return {name: (loaded[name], counts[name]) for name in loaded}
 
