@@ -86,10 +86,11 @@ def row_counts(pairs: Mapping[str, tuple[DataFrame, DataFrame]]) -> DataFrame:
     """Per table: rows of its raw source, rows of its staged output and the difference."""
     parts = []
     for name, (raw, staged) in pairs.items():
-        rin = raw.agg(F.count(F.lit(1)).alias("rows_in"), F.lit(1).alias("_k"))
-        rout = staged.agg(F.count(F.lit(1)).alias("rows_out"), F.lit(1).alias("_k"))
-        parts.append(rin.join(rout, "_k").select(
-            F.lit(name).alias("table_name"), F.col("rows_in").cast("bigint"),
-            F.col("rows_out").cast("bigint"),
-            (F.col("rows_in") - F.col("rows_out")).cast("bigint").alias("rows_removed")))
-    return union_all(parts)
+        parts.append(raw.agg(F.lit(name).alias("table_name"), F.count(F.lit(1)).alias("rows_in"),
+                             F.lit(None).cast("bigint").alias("rows_out")))
+        parts.append(staged.agg(F.lit(name).alias("table_name"), F.lit(None).cast("bigint").alias("rows_in"),
+                                F.count(F.lit(1)).alias("rows_out")))
+    both = union_all(parts).groupBy("table_name").agg(
+        F.max("rows_in").alias("rows_in"), F.max("rows_out").alias("rows_out"))
+    return both.select("table_name", F.col("rows_in").cast("bigint"), F.col("rows_out").cast("bigint"),
+                       (F.col("rows_in") - F.col("rows_out")).cast("bigint").alias("rows_removed"))

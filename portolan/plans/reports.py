@@ -14,7 +14,7 @@ from pyspark.sql import functions as F
 
 from portolan.functions import parse_mmddyyyy, parse_yyyymmdd
 from portolan.operators.relational import broadcast_if_bounded
-from portolan.specs import IMMIGRATION
+from portolan.session import checkpoint_dir
 
 # Largest code point, plus one: the end marker of a descending text key.
 _TEXT_END = 1114112
@@ -30,13 +30,15 @@ def _year_month(date_or_num: str, from_date: bool = False) -> list[Column]:
     return [F.col("year").try_cast("int").alias("year"), F.col("month").try_cast("int").alias("month")]
 
 
-def attach_totals(df: DataFrame, totals: DataFrame) -> DataFrame:
-    """Add the columns of a one-row aggregate to every row of ``df``.
+def settle(small: DataFrame) -> DataFrame:
+    """Checkpoint an aggregated (small) frame so later reads do not recompute it."""
+    checkpoint_dir(small.sparkSession)
+    return small.checkpoint(eager=True)
 
-    ``totals`` is a global aggregate, so it has exactly one row; it is
-    broadcast and no rows of ``df`` move.
-    """
-    return df.join(F.broadcast(totals), how="cross")
+
+def scalar(small: DataFrame, expr: Column):
+    """One value of an aggregate over a small, settled frame."""
+    return small.agg(expr.alias("_v")).first()["_v"]
 
 
 def admission_number_reuse(arrivals: DataFrame) -> DataFrame:
@@ -107,13 +109,13 @@ def approx_stay_quantiles(arrivals: DataFrame, accuracy: int = 10000) -> DataFra
 def approx_top_airlines(arrivals: DataFrame, share: float = 0.01) -> DataFrame:
     """Carriers with at least ``share`` of the arrivals that have a carrier.
 
-    One scan: arrivals are counted per carrier with partial aggregation, and
-    the total is the sum of those counts, so the counts are exact.
+    One scan: arrivals are counted per carrier with partial aggregation; the
+    counts (one row per carrier) are checkpointed and the total is their sum,
+    so the counts are exact and the arrivals are read once.
     """
-    counts = arrivals.where(F.col("airline").isNotNull()).groupBy("airline").agg(_n("arrivals"))
-    total = counts.agg(F.sum("arrivals").alias("_total"))
-    return (attach_totals(counts, total).where(F.col("arrivals") >= F.col("_total") * share)
-            .select("airline", "arrivals"))
+    counts = settle(arrivals.where(F.col("airline").isNotNull()).groupBy("airline").agg(_n("arrivals")))
+    total = scalar(counts, F.sum("arrivals")) or 0
+    return counts.where(F.col("arrivals") >= F.lit(total * share)).select("airline", "arrivals")
 
 
 def age_band(bir: Column) -> Column:
@@ -236,17 +238,17 @@ def port_month_over_month(arrivals: DataFrame) -> DataFrame:
 
     The previous month is found by joining the monthly counts to themselves
     on a month number, so gaps count as 0; the first month of the data's
-    span has no previous month (NULL).
+    span has no previous month (NULL). The monthly counts (one row per port
+    and month) are checkpointed, and the first month is read from them.
     """
-    monthly = (arrivals.where(F.col("port").isNotNull())
-               .groupBy("port", *_year_month("year")).agg(_n("arrivals"))
-               .withColumn("_m", F.col("year") * 12 + F.col("month") - 1))
+    monthly = settle(arrivals.where(F.col("port").isNotNull())
+                     .groupBy("port", *_year_month("year")).agg(_n("arrivals"))
+                     .withColumn("_m", F.col("year") * 12 + F.col("month") - 1))
     prev = monthly.select(F.col("port").alias("_p"), (F.col("_m") + 1).alias("_pm"),
                           F.col("arrivals").alias("_prev"))
-    span = monthly.agg(F.min("_m").alias("_first"))
+    first = scalar(monthly, F.min("_m"))
     joined = monthly.join(prev, (monthly["port"] == prev["_p"]) & (monthly["_m"] == prev["_pm"]), "left")
-    joined = attach_totals(joined, span)
-    prev_arrivals = F.when(F.col("_m") == F.col("_first"), F.lit(None)).otherwise(
+    prev_arrivals = F.when(F.col("_m") == F.lit(first), F.lit(None)).otherwise(
         F.coalesce(F.col("_prev"), F.lit(0))).cast("bigint")
     out = joined.select("port", "year", "month", "arrivals", prev_arrivals.alias("prev_arrivals"))
     change = F.when(F.col("prev_arrivals") > 0,
@@ -354,7 +356,3 @@ def latest_filing_per_record(arrivals: DataFrame) -> DataFrame:
     )
     best = arrivals.groupBy("cicid").agg(F.min(key).alias("_best"))
     return best.select(*[F.col(f"_best.row.{c}").alias(c) for c in cols])
-
-
-def staged_arrival_columns() -> list[str]:
-    return IMMIGRATION.names
