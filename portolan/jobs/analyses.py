@@ -46,7 +46,7 @@ SELECT year, month, arrivals, arrivals / sum(arrivals) OVER (PARTITION BY year)
 
 TOP_CITIES_SQL = f"""
 WITH {STAGED_CTES},
-p AS (SELECT port_code, arg_min(port_city, id) AS port_city, arg_min(port_state, id) AS port_state
+p AS (SELECT port_code, arg_min_null(port_city, id) AS port_city, arg_min_null(port_state, id) AS port_state
       FROM port_locations GROUP BY 1)
 SELECT p.port_city AS city, p.port_state AS state, count(*) AS arrivals
 FROM immigration i JOIN p ON p.port_code = i.port
@@ -57,7 +57,7 @@ LIMIT 5
 
 CITY_ARRIVALS_VS_FOREIGN_BORN_SQL = f"""
 WITH {STAGED_CTES},
-p AS (SELECT port_code, arg_min(port_city, id) AS port_city, arg_min(port_state, id) AS port_state
+p AS (SELECT port_code, arg_min_null(port_city, id) AS port_city, arg_min_null(port_state, id) AS port_state
       FROM port_locations GROUP BY 1),
 a AS (SELECT trim(p.port_city) AS city, trim(p.port_state) AS state_code, count(*) AS arrivals
       FROM immigration i JOIN p ON p.port_code = i.port GROUP BY 1, 2),

@@ -73,14 +73,14 @@ FROM ({EXTRACT_CODE_LISTS_SQL}) e
 """
 
 CURRENT_CODE_BOOK_SQL = f"""
-SELECT format, code, arg_max(label, (received_at, e.file_id, -pos)) AS label,
-       arg_max(e.file_id, (received_at, e.file_id, -pos)) AS file_id
+SELECT format, code, arg_max_null(label, (received_at, e.file_id, -pos)) AS label,
+       arg_max_null(e.file_id, (received_at, e.file_id, -pos)) AS file_id
 FROM ({EXTRACT_CODE_LISTS_SQL}) e JOIN label_files f ON f.file_id = e.file_id
 GROUP BY format, code
 """
 
 _FIRSTS_SQL = f"""
-SELECT file_id, format, code, arg_min(label, pos) AS label
+SELECT file_id, format, code, arg_min_null(label, pos) AS label
 FROM ({EXTRACT_CODE_LISTS_SQL}) e GROUP BY 1, 2, 3
 """
 
@@ -114,7 +114,7 @@ flagged AS (SELECT *, CASE WHEN lag(seq) OVER w IS NULL OR lag(seq) OVER w <> se
             FROM p WINDOW w AS (PARTITION BY port_code ORDER BY seq)),
 v AS (SELECT *, sum(s) OVER (PARTITION BY port_code ORDER BY seq) AS version FROM flagged),
 spans AS (SELECT port_code, version, any_value(label) AS label, max(seq) AS last_seq,
-                 arg_min(received_at, seq) AS valid_from, arg_min(file_id, seq) AS first_file_id
+                 arg_min_null(received_at, seq) AS valid_from, arg_min_null(file_id, seq) AS first_file_id
           FROM v GROUP BY 1, 2)
 SELECT port_code, label, valid_from, o.received_at AS valid_to, first_file_id
 FROM spans LEFT JOIN o ON o.seq = spans.last_seq + 1

@@ -69,7 +69,7 @@ SELECT * FROM r WHERE reason IS NOT NULL
 """
 
 _PLACES_SQL = """
-SELECT port_code, arg_min(port_city, id) AS port_city, arg_min(port_state, id) AS port_state
+SELECT port_code, arg_min_null(port_city, id) AS port_city, arg_min_null(port_state, id) AS port_state
 FROM port_locations GROUP BY port_code
 """
 
@@ -87,8 +87,8 @@ LEFT JOIN pop ON pop.state_code = i.addr
 """
 
 _AIRPORT_PER_CODE_SQL = """
-SELECT iata_code, arg_min(ident, ident) AS airport_ident, arg_min(name, ident) AS airport_name,
-       arg_min(municipality, ident) AS airport_municipality
+SELECT iata_code, arg_min_null(ident, ident) AS airport_ident, arg_min_null(name, ident) AS airport_name,
+       arg_min_null(municipality, ident) AS airport_municipality
 FROM airport_code GROUP BY iata_code
 """
 

@@ -23,9 +23,15 @@ def port_cities(ports: DataFrame) -> DataFrame:
     return ports.select("port_code", "port_city")
 
 
-def port_row_order(ports: DataFrame) -> str:
-    """The column that orders a port code's rows: ``id``, or the file row index."""
-    return "id" if "id" in ports.columns else "file_row"
+def port_row_order(ports: DataFrame) -> Column:
+    """What orders a port code's rows: ``id``, or the file row index with NULLs first.
+
+    Both give the same order, since ``id`` numbers rows by code and then by
+    file row index, NULLs first.
+    """
+    if "id" in ports.columns:
+        return F.col("id")
+    return F.struct(F.col("file_row").isNotNull().alias("known"), F.col("file_row").alias("row"))
 
 
 def first_port_row(ports: DataFrame, cols: tuple[str, ...] = ("port_city", "port_state")) -> DataFrame:

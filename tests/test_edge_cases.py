@@ -151,12 +151,13 @@ def test_purpose_versus_admission_class(spark):
 def test_lookups_never_change_row_count(spark):
     arrivals = _staged_rows(spark, [{"port": "P1", "cicid": 1.0}, {"port": "P1", "cicid": 2.0},
                                     {"port": None, "cicid": 3.0}])
-    airports = spark.createDataFrame([("B2", "P1", "Second", "Town"), ("A1", "P1", "First", "Town"),
-                                      ("C3", "P1", "Third", "Other")],
+    airports = spark.createDataFrame([("B2", "P1", "Second", "Town"), ("A1", "P1", "First", None),
+                                      ("C3", "P1", "Third", "Other"), ("D4", "P9", "Fourth", "Town")],
                                      "ident string, iata_code string, name string, municipality string")
     out = enrichment.attach_airport(arrivals, "port", airports)
     assert out.count() == 3
-    assert {r.airport_ident for r in out.collect()} == {"A1", None}
+    assert {(r.airport_ident, r.airport_name, r.airport_municipality) for r in out.collect()} == {
+        ("A1", "First", None), (None, None, None)}
     temps = spark.createDataFrame([("Town", 1.0), ("Town", 3.0), ("Town", None)],
                                   "city string, average_temperature double")
     demo = spark.createDataFrame([(0, "Town"), (1, "Town"), (2, "Nowhere")], "id bigint, city string")
