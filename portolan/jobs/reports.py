@@ -56,6 +56,12 @@ SELECT a.addr, a.arrivals, pop.population, a.arrivals * 100000 / pop.population
 FROM a JOIN pop ON pop.state_code = a.addr WHERE pop.population > 0
 """
 
+ARRIVALS_BY_WEEKDAY_SQL = f"""{_W},
+c AS (SELECT CAST(isodow(arrdate) AS INTEGER) AS weekday, mode, count(*) AS arrivals
+      FROM immigration WHERE arrdate IS NOT NULL GROUP BY 1, 2)
+SELECT weekday, mode, arrivals, arrivals / sum(arrivals) OVER (PARTITION BY mode) AS share FROM c
+"""
+
 DAILY_PORT_ARRIVALS_ROLLING_SQL = f"""{_W},
 d AS (SELECT port, arrdate, count(*) AS arrivals FROM immigration WHERE arrdate IS NOT NULL GROUP BY 1, 2)
 SELECT port, arrdate, arrivals,
@@ -119,6 +125,16 @@ SELECT visatype, count(*) AS with_limit, count(*) FILTER (WHERE depdate > lim) A
 FROM f WHERE lim IS NOT NULL GROUP BY visatype
 """
 
+PEAK_MONTH_BY_CITIZENSHIP_SQL = f"""{_W},
+m AS (SELECT cit, CAST(year AS INTEGER) AS year, CAST(month AS INTEGER) AS month, count(*) AS n
+      FROM immigration WHERE cit IS NOT NULL AND year IS NOT NULL AND month IS NOT NULL GROUP BY 1, 2, 3),
+r AS (SELECT *, row_number() OVER (PARTITION BY cit ORDER BY n DESC, year, month) AS rk,
+             sum(n) OVER (PARTITION BY cit) AS total FROM m)
+SELECT cit, CAST(total AS BIGINT) AS arrivals, year AS peak_year, month AS peak_month, n AS peak_arrivals,
+       n / total AS peak_share
+FROM r WHERE rk = 1
+"""
+
 PORT_MONTH_OVER_MONTH_SQL = f"""{_W},
 m AS (SELECT port, CAST(year AS INTEGER) AS year, CAST(month AS INTEGER) AS month, count(*) AS arrivals
       FROM immigration WHERE port IS NOT NULL GROUP BY 1, 2, 3),
@@ -145,6 +161,14 @@ SELECT visatype, count(*) AS stays, avg(stay) AS mean_days,
 FROM {_STAYS} s GROUP BY visatype
 """
 
+STAY_QUANTILES_BY_CITIZENSHIP_SQL = f"""{_W}
+SELECT cit, count(*) AS stays, quantile_cont(stay, 0.5) AS median_days, quantile_cont(stay, 0.9) AS p90_days,
+       max(stay) AS max_days
+FROM (SELECT cit, CAST(depdate - arrdate AS INTEGER) AS stay FROM immigration
+      WHERE arrdate IS NOT NULL AND depdate IS NOT NULL AND depdate >= arrdate AND cit IS NOT NULL) s
+GROUP BY cit
+"""
+
 TOP_PORTS_PER_MONTH_SQL = f"""{_W},
 c AS (SELECT CAST(year AS INTEGER) AS year, CAST(month AS INTEGER) AS month, port, count(*) AS arrivals
       FROM immigration WHERE port IS NOT NULL GROUP BY 1, 2, 3),
@@ -153,6 +177,16 @@ r AS (SELECT *, CAST(row_number() OVER (PARTITION BY year, month ORDER BY arriva
 SELECT year, month, rank, port, arrivals FROM r WHERE rank <= 3
 """
 
+VISA_PURPOSE_CONFLICTS_SQL = f"""{_W},
+c AS (SELECT visatype, visa, count(*) AS n FROM immigration
+      WHERE visatype IS NOT NULL AND visa IS NOT NULL GROUP BY 1, 2),
+r AS (SELECT *, row_number() OVER (PARTITION BY visatype ORDER BY n DESC, visa) AS rk,
+             sum(n) OVER (PARTITION BY visatype) AS total FROM c)
+SELECT visatype, CAST(total AS BIGINT) AS arrivals, visa AS main_visa, CAST(total - n AS BIGINT) AS conflicting,
+       (total - n) / total AS conflict_share
+FROM r WHERE rk = 1
+"""
+
 STATE_POPULATION_SUMMARY_SQL = f"""{_W},
 c AS (SELECT city, state_code, max(total_population) AS tp, max(foreign_born) AS fb,
              max(num_veterans) AS nv FROM demographics GROUP BY 1, 2)
@@ -252,6 +286,11 @@ def arrivals_per_capita_by_state(spark: SparkSession, data_dir: str) -> DataFram
                                                 inputs.demographics(spark, data_dir, with_id=False))
 
 
+def arrivals_by_weekday(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Arrivals per weekday and travel mode, with the weekday's share of the mode."""
+    return reports.arrivals_by_weekday(_arrivals(spark, data_dir))
+
+
 def daily_port_arrivals_rolling(spark: SparkSession, data_dir: str) -> DataFrame:
     """Daily arrivals per port with a trailing seven-day total."""
     return reports.daily_port_arrivals_rolling(_arrivals(spark, data_dir))
@@ -292,6 +331,11 @@ def overstay_report(spark: SparkSession, data_dir: str) -> DataFrame:
     return reports.overstay_report(_arrivals(spark, data_dir))
 
 
+def peak_month_by_citizenship(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Per citizenship country, the month with the most arrivals and its share."""
+    return reports.peak_month_by_citizenship(_arrivals(spark, data_dir))
+
+
 def port_month_over_month(spark: SparkSession, data_dir: str) -> DataFrame:
     """Monthly arrivals per port with the change from the previous month."""
     return reports.port_month_over_month(_arrivals(spark, data_dir))
@@ -307,11 +351,21 @@ def stay_length_by_visa(spark: SparkSession, data_dir: str) -> DataFrame:
     return reports.stay_length_by_visa(_arrivals(spark, data_dir))
 
 
+def stay_quantiles_by_citizenship(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Exact median and 90th percentile length of stay per citizenship country."""
+    return reports.stay_quantiles_by_citizenship(_arrivals(spark, data_dir))
+
+
 def top_ports_per_month(spark: SparkSession, data_dir: str) -> DataFrame:
     """The three busiest ports of each month."""
     return reports.top_ports_per_month(_arrivals(spark, data_dir))
 
 
+def visa_purpose_conflicts(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Per admission class, its main purpose category and the arrivals that carry another."""
+    return reports.visa_purpose_conflicts(_arrivals(spark, data_dir))
+
+
 def state_population_summary(spark: SparkSession, data_dir: str) -> DataFrame:
     """Population figures per state, counting each city once."""
     return reports.state_population_summary(inputs.demographics(spark, data_dir, with_id=False))

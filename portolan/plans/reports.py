@@ -87,11 +87,11 @@ def approx_distinct_admissions_by_port(arrivals: DataFrame, lg_k: int = 14) -> D
             .agg(F.hll_sketch_estimate(sketch).cast("bigint").alias("admissions")))
 
 
-def stays(arrivals: DataFrame) -> DataFrame:
+def stays(arrivals: DataFrame, key: str = "visatype") -> DataFrame:
     """Length of stay in days where both dates are known and depart >= arrive."""
     stay = F.datediff("depdate", "arrdate")
     return arrivals.where(F.col("arrdate").isNotNull() & F.col("depdate").isNotNull()
-                          & (F.col("depdate") >= F.col("arrdate"))).select("visatype", stay.alias("stay"))
+                          & (F.col("depdate") >= F.col("arrdate"))).select(key, stay.alias("stay"))
 
 
 def approx_stay_quantiles(arrivals: DataFrame, accuracy: int = 10000) -> DataFrame:
@@ -149,6 +149,18 @@ def arrivals_per_capita_by_state(arrivals: DataFrame, demographics: DataFrame) -
                          (F.col("arrivals") * 100000 / F.col("population")).alias("per_100k"))
 
 
+def arrivals_by_weekday(arrivals: DataFrame) -> DataFrame:
+    """Arrivals per ISO weekday (1 Monday to 7 Sunday) and travel mode.
+
+    The share is of the mode's arrivals with a known date; the window runs
+    over the aggregated rows, at most seven per mode.
+    """
+    dated = arrivals.where(F.col("arrdate").isNotNull())
+    counts = dated.groupBy((F.weekday("arrdate") + 1).alias("weekday"), "mode").agg(_n("arrivals"))
+    total = F.sum("arrivals").over(Window.partitionBy("mode"))
+    return counts.select("weekday", "mode", "arrivals", (F.col("arrivals") / total).alias("share"))
+
+
 def daily_port_arrivals_rolling(arrivals: DataFrame) -> DataFrame:
     """Daily arrivals per port with the total of that day and the 6 before it."""
     daily = arrivals.where(F.col("arrdate").isNotNull()).groupBy("port", "arrdate").agg(_n("arrivals"))
@@ -256,6 +268,24 @@ def port_month_over_month(arrivals: DataFrame) -> DataFrame:
     return out.withColumn("change_share", change)
 
 
+def peak_month_by_citizenship(arrivals: DataFrame) -> DataFrame:
+    """Per citizenship country, the year and month with the most arrivals.
+
+    Counted per (country, month) with partial aggregation, then reduced to
+    one row per country with ``min_by`` over (negated count, year, month),
+    so the earliest month wins a tie and no window sorts a country.
+    """
+    ym = _year_month("year")
+    monthly = (arrivals.where(F.col("cit").isNotNull()).select("cit", *ym)
+               .where(F.col("year").isNotNull() & F.col("month").isNotNull())
+               .groupBy("cit", "year", "month").agg(_n("n")))
+    order = F.struct(-F.col("n"), F.col("year"), F.col("month"))
+    peak = F.min_by(F.struct("year", "month", "n"), order)
+    agg = monthly.groupBy("cit").agg(F.sum("n").cast("bigint").alias("arrivals"), peak.alias("_p"))
+    return agg.select("cit", "arrivals", F.col("_p.year").alias("peak_year"), F.col("_p.month").alias("peak_month"),
+                      F.col("_p.n").alias("peak_arrivals"), (F.col("_p.n") / F.col("arrivals")).alias("peak_share"))
+
+
 def residence_differs_from_citizenship(arrivals: DataFrame) -> DataFrame:
     agg = arrivals.where(F.col("cit").isNotNull()).groupBy("cit").agg(
         _n("arrivals"),
@@ -278,6 +308,20 @@ def stay_length_by_visa(arrivals: DataFrame) -> DataFrame:
     )
 
 
+def stay_quantiles_by_citizenship(arrivals: DataFrame) -> DataFrame:
+    """Exact median and 90th percentile stay per citizenship country.
+
+    Stays are whole days in a bounded range, so each group's value counts
+    (the buffer of the exact percentile) stay small however many arrivals a
+    country has, and they are combined inside each task before the shuffle.
+    """
+    kept = stays(arrivals, "cit").where(F.col("cit").isNotNull())
+    q = F.percentile("stay", [0.5, 0.9])
+    agg = kept.groupBy("cit").agg(_n("stays"), q.alias("_q"), F.max("stay").cast("int").alias("max_days"))
+    return agg.select("cit", "stays", F.col("_q")[0].alias("median_days"), F.col("_q")[1].alias("p90_days"),
+                      "max_days")
+
+
 def top_ports_per_month(arrivals: DataFrame, k: int = 3) -> DataFrame:
     counts = arrivals.where(F.col("port").isNotNull()).groupBy(*_year_month("year"), "port").agg(_n("arrivals"))
     w = Window.partitionBy("year", "month").orderBy(F.col("arrivals").desc(), F.col("port").asc())
@@ -285,6 +329,22 @@ def top_ports_per_month(arrivals: DataFrame, k: int = 3) -> DataFrame:
     return ranked.where(F.col("rank") <= k).select("year", "month", "rank", "port", "arrivals")
 
 
+def visa_purpose_conflicts(arrivals: DataFrame) -> DataFrame:
+    """Per admission class, its main purpose category and the arrivals that carry another.
+
+    The main category is the one most of the class's arrivals carry, the
+    lowest on a tie. Counts per (class, category) are combined inside each
+    task; the second aggregate sees at most a few rows per class.
+    """
+    counts = (arrivals.where(F.col("visatype").isNotNull() & F.col("visa").isNotNull())
+              .groupBy("visatype", "visa").agg(_n("n")))
+    main = F.min_by(F.struct("visa", "n"), F.struct(-F.col("n"), F.col("visa")))
+    agg = counts.groupBy("visatype").agg(F.sum("n").cast("bigint").alias("arrivals"), main.alias("_m"))
+    conflicting = (F.col("arrivals") - F.col("_m.n")).cast("bigint")
+    return agg.select("visatype", "arrivals", F.col("_m.visa").alias("main_visa"),
+                      conflicting.alias("conflicting"), (conflicting / F.col("arrivals")).alias("conflict_share"))
+
+
 def state_population_summary(demographics: DataFrame) -> DataFrame:
     """Population figures per state, each city counted once with its largest figures."""
     cities = demographics.groupBy("city", "state_code").agg(

@@ -180,3 +180,48 @@ def test_state_buckets(spark, addr, bucket):
                                  "format string, code string, label string")
     row = enrichment.bucket_unknown_states(arrivals, book).first()
     assert row.state_bucket == bucket and row.arrivals == 1
+
+
+def test_visa_purpose_tie_picks_lowest_category(spark):
+    from portolan.plans import reports
+
+    rows = [raw_arrival(cicid=1.0, i94visa=2.0, visatype="XX"), raw_arrival(cicid=2.0, i94visa=1.0, visatype="XX"),
+            raw_arrival(cicid=3.0, i94visa=3.0, visatype="YY")]
+    out = {r.visatype: r for r in reports.visa_purpose_conflicts(staged(spark, rows)).collect()}
+    assert (out["XX"].arrivals, out["XX"].main_visa, out["XX"].conflicting) == (2, 1.0, 1)
+    assert out["XX"].conflict_share == 0.5
+    assert (out["YY"].main_visa, out["YY"].conflicting, out["YY"].conflict_share) == (3.0, 0, 0.0)
+
+
+def test_peak_month_tie_picks_earliest_month(spark):
+    from portolan.plans import reports
+
+    rows = [raw_arrival(cicid=1.0, i94mon=9.0), raw_arrival(cicid=2.0, i94mon=3.0),
+            raw_arrival(cicid=3.0, i94mon=3.0, i94cit=None), raw_arrival(cicid=4.0, i94mon=5.0, i94cit=300.0)]
+    out = {r.cit: r for r in reports.peak_month_by_citizenship(staged(spark, rows)).collect()}
+    assert set(out) == {101.0, 300.0}
+    assert (out[101.0].arrivals, out[101.0].peak_month, out[101.0].peak_arrivals) == (2, 3, 1)
+    assert out[101.0].peak_share == 0.5
+
+
+def test_stay_quantiles_interpolate_and_skip_bad_stays(spark):
+    from portolan.plans import reports
+
+    base = 20545.0
+    rows = [raw_arrival(cicid=float(i), depdate=base + d) for i, d in enumerate([0, 10, 20, 30])]
+    rows += [raw_arrival(cicid=9.0, depdate=base - 1), raw_arrival(cicid=10.0, depdate=None)]
+    out = reports.stay_quantiles_by_citizenship(staged(spark, rows)).collect()
+    assert len(out) == 1
+    r = out[0]
+    assert (r.stays, r.median_days, r.max_days) == (4, 15.0, 30)
+    assert abs(r.p90_days - 27.0) < 1e-9
+
+
+def test_weekday_is_iso_and_share_is_per_mode(spark):
+    from portolan.plans import reports
+
+    # 20545 days after 1960-01-01 is 2016-04-01, a Friday.
+    rows = [raw_arrival(cicid=1.0, i94mode=1.0), raw_arrival(cicid=2.0, i94mode=1.0, arrdate=20547.0),
+            raw_arrival(cicid=3.0, i94mode=None, arrdate=20547.0), raw_arrival(cicid=4.0, arrdate=None)]
+    out = {(r.weekday, r.mode): (r.arrivals, r.share) for r in reports.arrivals_by_weekday(staged(spark, rows)).collect()}
+    assert out == {(5, 1.0): (1, 0.5), (7, 1.0): (1, 0.5), (7, None): (1, 1.0)}
