@@ -1,11 +1,14 @@
 """Connected components of an undirected graph held as DataFrames.
 
 Labels start as each node's own id and repeatedly become the smallest label
-among a node and its neighbours, until nothing changes. Each round is two
-aggregates and two joins; the new labels are grouped per node with partial
-aggregation, so a node with a very large number of links (a hub city) is
-combined inside each task rather than in one. Each round's labels are
-checkpointed to the shared folder, which cuts lineage, and the loop only
+among a node and its neighbours, until nothing changes. A label is always
+the id of a node in the same group, so each round also lets a node take its
+label's own label (pointer jumping); on long chains this settles in about
+logarithmically many rounds instead of one round per link. Each round is
+two aggregates and three joins; the new labels are grouped per node with
+partial aggregation, so a node with a very large number of links (a hub
+city) is combined inside each task rather than in one. Each round's labels
+are checkpointed to the shared folder, which cuts lineage, and the loop only
 brings one count per round to the driver.
 """
 
@@ -32,10 +35,17 @@ def connected_components(nodes: DataFrame, edges: DataFrame, max_rounds: int = 1
         offers = links.join(labels.withColumnRenamed("node", "src"), "src").select(
             F.col("dst").alias("node"), "label")
         best = offers.union(labels).groupBy("node").agg(F.min("label").alias("label"))
-        best = best.checkpoint(eager=True)
+        best = jump(best.checkpoint(eager=True)).checkpoint(eager=True)
         changed = best.join(labels.withColumnRenamed("label", "_old"), "node").where(
             F.col("label") != F.col("_old"))
         if changed.limit(1).count() == 0:
             return best.withColumnRenamed("label", "component")
         labels = best
     raise RuntimeError(f"labels did not settle in {max_rounds} rounds")
+
+
+def jump(labels: DataFrame) -> DataFrame:
+    """Each node takes the smaller of its label and its label's own label."""
+    parent = labels.select(F.col("node").alias("_parent"), F.col("label").alias("_up"))
+    joined = labels.join(parent, labels["label"] == parent["_parent"], "left")
+    return joined.select("node", F.least("label", F.coalesce("_up", "label")).alias("label"))

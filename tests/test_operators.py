@@ -69,3 +69,17 @@ def test_latest_filing_per_record(spark):
     assert got == {1.0: "BBB", 2.0: "YYY", 3.0: "AAA", 4.0: "BBB"}
     w = Window.partitionBy("cicid").orderBy(F.col("dtadfile").desc_nulls_last())
     assert df.withColumn("r", F.row_number().over(w)).where("r = 1").count() == 4
+
+
+def test_connected_components_settle_on_a_long_chain(spark):
+    from portolan.operators.graph import connected_components
+
+    # A 400-node path whose smallest id sits at one end, plus a separate pair and a lone node.
+    path = [f"n{i:04d}" for i in range(400)]
+    links = list(zip(path, path[1:])) + [("x1", "x2")]
+    edges = spark.createDataFrame(links, "src string, dst string")
+    nodes = spark.createDataFrame([(n,) for n in path + ["x1", "x2", "z9"]], "node string")
+    got = {r.node: r.component for r in connected_components(nodes, edges, max_rounds=15).collect()}
+    assert len(got) == 403
+    assert all(got[n] == "n0000" for n in path)
+    assert got["x1"] == got["x2"] == "x1" and got["z9"] == "z9"
