@@ -79,11 +79,15 @@ def output_root(spark: SparkSession, data_dir: str) -> str:
     """Folder that holds the tables written from the inputs in ``data_dir``.
 
     ``portolan.output.dir`` wins when set; otherwise a folder under the
-    checkpoint folder. The folder name is derived from the input folder so
-    that runs over different inputs never share tables.
+    configured ``spark.checkpoint.dir``. That is the folder as configured,
+    not the context's checkpoint folder, which Spark names anew for every
+    application: tables, merge versions and stream checkpoints must be found
+    again when an application restarts. The folder name is derived from the
+    input folder so that runs over different inputs never share tables.
     """
     base = spark.conf.get(OUTPUT_CONF, None)
     if not base:
-        base = os.path.join(checkpoint_dir(spark), "portolan-output")
+        configured = spark.conf.get(CHECKPOINT_CONF, None) or spark.sparkContext.getConf().get(CHECKPOINT_CONF, None)
+        base = os.path.join(configured or checkpoint_dir(spark), "portolan-output")
     tag = hashlib.sha1(os.path.abspath(data_dir).encode()).hexdigest()[:12]
     return os.path.join(base, tag)

@@ -23,3 +23,41 @@ def test_merging_the_same_delivery_again_changes_nothing(spark, small_dir, tmp_p
     second = _rows(reports.upsert_arrival_corrections(spark, small_dir, table_dir=table))
     assert first == second
     assert len({r[0] for r in first}) == len(first)
+
+
+class _Conf:
+    def __init__(self, values):
+        self.values = values
+
+    def get(self, key, default=None):
+        return self.values.get(key, default)
+
+
+class _Context:
+    def __init__(self, values):
+        self._conf = _Conf(values)
+
+    def getConf(self):
+        return self._conf
+
+    def getCheckpointDir(self):
+        # Spark adds a fresh folder per application under the configured one.
+        return "/shared/checkpoints/0f3c-per-application"
+
+
+class _Session:
+    """A stand-in session holding only the settings output_root reads."""
+
+    def __init__(self, values):
+        self.conf = _Conf({})
+        self.sparkContext = _Context(values)
+
+
+def test_output_root_is_the_same_for_every_application():
+    from portolan.session import output_root
+
+    spark = _Session({"spark.checkpoint.dir": "/shared/checkpoints"})
+    root = output_root(spark, "/data/raw")
+    assert root.startswith("/shared/checkpoints/portolan-output/")
+    assert root == output_root(_Session({"spark.checkpoint.dir": "/shared/checkpoints"}), "/data/raw")
+    assert root != output_root(spark, "/data/other")
