@@ -15,6 +15,8 @@ from collections.abc import Sequence
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
+from portolan.operators.relational import broadcast_if_bounded
+
 # Code-list names used in the files.
 COUNTRY_FORMAT = "i94cntyl"
 PORT_FORMAT = "$i94prtl"
@@ -182,7 +184,7 @@ def current_code_book(entries: DataFrame, files: DataFrame) -> DataFrame:
     id); within that file the lowest ``pos`` wins. Codes dropped later keep
     their last label. An aggregate per code, not a window.
     """
-    dated = entries.join(F.broadcast(files.select("file_id", "received_at")), "file_id")
+    dated = entries.join(broadcast_if_bounded(files.select("file_id", "received_at")), "file_id")
     pick = F.struct("received_at", "file_id", (-F.col("pos")).alias("neg_pos"))
     best = dated.groupBy("format", "code").agg(
         F.max_by(F.struct("label", "file_id"), pick).alias("_best")
@@ -199,7 +201,7 @@ def code_book_diff(entries: DataFrame, files: DataFrame) -> DataFrame:
     ``pos``), then a file's list meets its predecessor's in one outer join.
     """
     order = file_order(files).where(F.col("prev_file_id").isNotNull()).select("file_id", "prev_file_id")
-    order = F.broadcast(order)
+    order = broadcast_if_bounded(order)
     firsts = first_entry_per_code(entries)
     current = firsts.join(order.select("file_id"), "file_id").withColumnRenamed("label", "new_label")
     previous = (
@@ -226,7 +228,7 @@ def port_label_history(entries: DataFrame, files: DataFrame) -> DataFrame:
     first_file_id)``; ``valid_to`` is NULL while the latest file has the code.
     A per-code window over at most one row per file.
     """
-    order = F.broadcast(file_order(files))
+    order = broadcast_if_bounded(file_order(files))
     ports = first_entry_per_code(entries.where(F.col("format") == PORT_FORMAT))
     seq = ports.join(order, "file_id").select(
         F.col("code").alias("port_code"), "label", "seq", "file_id", "received_at"

@@ -89,7 +89,7 @@ def top_citizenship_countries(arrivals: DataFrame, code_book: DataFrame, k: int
         "rank": F.row_number().over(order).cast("int"), "_code": integer_text("cit"),
     })
     countries = code_labels(code_book, COUNTRY_FORMAT, "country")
-    out = ranked.join(F.broadcast(countries), ranked["_code"] == countries["code"], "left")
+    out = ranked.join(broadcast_if_bounded(countries), ranked["_code"] == countries["code"], "left")
     return out.select("rank", "cit", "country", F.col("arrivals").cast("bigint")).orderBy("rank")
 
 
