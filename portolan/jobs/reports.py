@@ -2,13 +2,15 @@
 
 from __future__ import annotations
 
+from pyspark import StorageLevel
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
 from portolan.jobs import inputs
 from portolan.jobs.staging import STAGED_CTES
 from portolan.plans import reports
 from portolan.session import output_root
-from portolan.sources.files import committed_versions, sink_parquet
+from portolan.sources.files import numbered_folders, sink_parquet
 from portolan.specs import IMMIGRATION
 
 _W = f"WITH {STAGED_CTES}"
@@ -386,25 +388,61 @@ def temperature_yearly_trend(spark: SparkSession, data_dir: str) -> DataFrame:
     return reports.temperature_yearly_trend(inputs.temperature(spark, data_dir))
 
 
-def merge_latest_filings(spark: SparkSession, table_dir: str, delivery: DataFrame) -> DataFrame:
+# Record ids per range of the merged arrival table. Ids are handed out in
+# arrival order, so a monthly delivery falls into a few neighbouring ranges.
+ID_RANGE_WIDTH = 1_000_000
+
+
+def id_range(width: int = ID_RANGE_WIDTH):
+    """The range a record id falls in; -1 for a missing or NaN id."""
+    cicid = F.nanvl(F.col("cicid"), F.lit(None).cast("double"))
+    return F.coalesce(F.floor(cicid / F.lit(width)).cast("bigint"), F.lit(-1).cast("bigint"))
+
+
+def current_range_folders(spark: SparkSession, table_dir: str) -> dict[int, str]:
+    """Folder of the current copy of every range: the latest committed merge that wrote it."""
+    latest = {}
+    for m in numbered_folders(spark, table_dir, "merge"):
+        merge_dir = f"{table_dir.rstrip('/')}/merge={m}"
+        for r in numbered_folders(spark, merge_dir, "id_range", committed=False):
+            latest[r] = f"{merge_dir}/id_range={r}"
+    return latest
+
+
+def read_current_ranges(spark: SparkSession, table_dir: str,
+                        ranges: set[int] | None = None) -> DataFrame | None:
+    """The current rows of ``ranges`` (all ranges if None), or None if there are none."""
+    folders = current_range_folders(spark, table_dir)
+    chosen = [f for r, f in sorted(folders.items()) if ranges is None or r in ranges]
+    return spark.read.parquet(*chosen) if chosen else None
+
+
+def merge_latest_filings(spark: SparkSession, table_dir: str, delivery: DataFrame,
+                         range_width: int = ID_RANGE_WIDTH) -> DataFrame:
     """Merge ``delivery`` into the table at ``table_dir``: one current row per record id.
 
-    The table is kept as numbered versions (``version=N``). A merge reads the
-    newest complete version, combines it with the delivery under the
-    latest-filing rule and writes the next version; a version is complete
-    once its write has committed. The rule picks the same row whatever the
-    order of deliveries, so merging a delivery again, or after an
-    interrupted run, gives the same rows.
+    The table is split into record-id ranges and kept copy-on-write: a merge
+    reads only the current copies of the ranges the delivery touches,
+    combines them with the delivery under the latest-filing rule and writes
+    those ranges, and only those, into a new numbered merge folder. Ranges
+    the delivery does not touch are neither read nor shuffled nor written.
+    The current table is the latest committed copy of every range; a merge
+    that did not commit is ignored, and the next one takes a fresh number.
+    The rule picks the same row whatever the order of deliveries, so merging
+    a delivery again, or after an interrupted run, gives the same rows.
     """
-    versions = committed_versions(spark, table_dir)
-    combined = delivery
-    if versions:
-        combined = spark.read.parquet(f"{table_dir}/version={versions[-1]}").unionByName(delivery)
-    merged = reports.latest_filing_per_record(combined)
-    nxt = (versions[-1] + 1) if versions else 0
-    path = f"{table_dir}/version={nxt}"
-    sink_parquet(merged, path)
-    return spark.read.parquet(path)
+    delivery = delivery.persist(StorageLevel.MEMORY_AND_DISK)
+    try:
+        touched = {r[0] for r in delivery.select(id_range(range_width).alias("r")).distinct().collect()}
+        current = read_current_ranges(spark, table_dir, touched)
+        combined = delivery if current is None else current.unionByName(delivery)
+        merged = reports.latest_filing_per_record(combined).withColumn("id_range", id_range(range_width))
+        nxt = max(numbered_folders(spark, table_dir, "merge", committed=False), default=-1) + 1
+        sink_parquet(merged, f"{table_dir.rstrip('/')}/merge={nxt}", partition_by=["id_range"])
+    finally:
+        delivery.unpersist()
+    current = read_current_ranges(spark, table_dir)
+    return current if current is not None else spark.createDataFrame([], delivery.schema)
 
 
 def upsert_arrival_corrections(spark: SparkSession, data_dir: str,

@@ -122,16 +122,22 @@ def is_committed(spark: SparkSession, path: str) -> bool:
     return path_exists(spark, f"{path.rstrip('/')}/_SUCCESS")
 
 
-def committed_versions(spark: SparkSession, table_dir: str) -> list[int]:
-    """Sorted numbers N of the ``version=N`` folders under ``table_dir`` whose write completed."""
+def numbered_folders(spark: SparkSession, table_dir: str, prefix: str,
+                     committed: bool = True) -> list[int]:
+    """Sorted numbers N of the ``prefix=N`` folders directly under ``table_dir``.
+
+    With ``committed``, only folders whose write completed count. This lists
+    folder names only; no data is read.
+    """
     fs, hpath = _hadoop_path(spark, table_dir)
     if not fs.exists(hpath):
         return []
     found = []
     for status in fs.listStatus(hpath):
         name = status.getPath().getName()
-        if status.isDirectory() and name.startswith("version="):
+        if status.isDirectory() and name.startswith(f"{prefix}="):
             suffix = name.split("=", 1)[1]
-            if suffix.isdigit() and is_committed(spark, f"{table_dir.rstrip('/')}/{name}"):
+            if suffix.lstrip("-").isdigit() and (
+                    not committed or is_committed(spark, f"{table_dir.rstrip('/')}/{name}")):
                 found.append(int(suffix))
     return sorted(found)

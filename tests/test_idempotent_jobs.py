@@ -1,4 +1,7 @@
-from portolan.jobs import reports, staging
+from pyspark.sql import functions as F
+
+from portolan.jobs import inputs, reports, staging
+from portolan.plans import reports as report_plans
 from tests.compare import normalise
 
 
@@ -25,6 +28,46 @@ def test_merging_the_same_delivery_again_changes_nothing(spark, small_dir, tmp_p
     assert len({r[0] for r in first}) == len(first)
 
 
+def _months(arrivals, months):
+    return arrivals.where(F.col("month").isin(months))
+
+
+def test_merges_in_either_order_equal_one_merge_of_everything(spark, small_dir, tmp_path):
+    arrivals = inputs.arrivals(spark, small_dir)
+    spring, autumn = _months(arrivals, [1.0, 2.0, 3.0, 4.0, 5.0, 6.0]), _months(arrivals, [7.0, 8.0, 9.0, 10.0, 11.0, 12.0])
+    one, two = str(tmp_path / "one"), str(tmp_path / "two")
+    reports.merge_latest_filings(spark, one, spring, range_width=500)
+    forward = _rows(reports.merge_latest_filings(spark, one, autumn, range_width=500))
+    reports.merge_latest_filings(spark, two, autumn, range_width=500)
+    backward = _rows(reports.merge_latest_filings(spark, two, spring, range_width=500))
+    assert forward == backward == _rows(report_plans.latest_filing_per_record(arrivals))
+
+
+def test_a_merge_writes_only_the_ranges_it_touches(spark, small_dir, tmp_path):
+    arrivals = inputs.arrivals(spark, small_dir)
+    table = str(tmp_path / "current")
+    reports.merge_latest_filings(spark, table, arrivals, range_width=500)
+    december = _months(arrivals, [12.0])
+    touched = {r[0] for r in december.select(reports.id_range(500)).distinct().collect()}
+    all_ranges = set(reports.current_range_folders(spark, table))
+    assert touched and touched < all_ranges
+    after = _rows(reports.merge_latest_filings(spark, table, december, range_width=500))
+    written = {int(p.name.split("=", 1)[1]) for p in (tmp_path / "current" / "merge=1").glob("id_range=*")}
+    assert written == touched
+    assert after == _rows(report_plans.latest_filing_per_record(arrivals))
+
+
+def test_an_unfinished_merge_is_ignored(spark, small_dir, tmp_path):
+    arrivals = inputs.arrivals(spark, small_dir)
+    table = tmp_path / "current"
+    first = _rows(reports.merge_latest_filings(spark, str(table), arrivals, range_width=500))
+    # A merge that stopped before it committed: a folder without its completion marker.
+    (table / "merge=1" / "id_range=0").mkdir(parents=True)
+    again = _rows(reports.merge_latest_filings(spark, str(table), arrivals, range_width=500))
+    assert first == again
+    assert (table / "merge=2" / "_SUCCESS").exists()
+
+
 class _Conf:
     def __init__(self, values):
         self.values = values
