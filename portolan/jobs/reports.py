@@ -157,12 +157,31 @@ SELECT cit, count(*) AS arrivals,
 FROM immigration WHERE cit IS NOT NULL GROUP BY cit
 """
 
+STATE_PURPOSE_MIX_SQL = f"""{_W},
+c AS (SELECT addr, count(*) AS arrivals, count(*) FILTER (WHERE visa = 1) AS business,
+             count(*) FILTER (WHERE visa = 2) AS pleasure, count(*) FILTER (WHERE visa = 3) AS student
+      FROM immigration WHERE addr IS NOT NULL GROUP BY addr)
+SELECT addr, arrivals, business, pleasure, student, business / arrivals AS business_share,
+       pleasure / arrivals AS pleasure_share, student / arrivals AS student_share
+FROM c
+"""
+
 STAY_LENGTH_BY_VISA_SQL = f"""{_W}
 SELECT visatype, count(*) AS stays, avg(stay) AS mean_days,
        quantile_cont(stay, 0.5) AS median_days, max(stay) AS max_days
 FROM {_STAYS} s GROUP BY visatype
 """
 
+STAY_LENGTH_BANDS_SQL = f"""{_W}
+SELECT CASE WHEN arrdate IS NULL OR depdate IS NULL OR depdate < arrdate THEN 'unknown'
+            WHEN depdate - arrdate <= 3 THEN '0-3' WHEN depdate - arrdate <= 7 THEN '4-7'
+            WHEN depdate - arrdate <= 14 THEN '8-14' WHEN depdate - arrdate <= 30 THEN '15-30'
+            WHEN depdate - arrdate <= 90 THEN '31-90' WHEN depdate - arrdate <= 180 THEN '91-180'
+            ELSE '181+' END AS band,
+       visa, count(*) AS arrivals
+FROM immigration GROUP BY 1, 2
+"""
+
 STAY_QUANTILES_BY_CITIZENSHIP_SQL = f"""{_W}
 SELECT cit, count(*) AS stays, quantile_cont(stay, 0.5) AS median_days, quantile_cont(stay, 0.9) AS p90_days,
        max(stay) AS max_days
@@ -353,6 +372,16 @@ def stay_length_by_visa(spark: SparkSession, data_dir: str) -> DataFrame:
     return reports.stay_length_by_visa(_arrivals(spark, data_dir))
 
 
+def stay_length_bands(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Arrivals per length-of-stay band and purpose category."""
+    return reports.stay_length_bands(_arrivals(spark, data_dir))
+
+
+def state_purpose_mix(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Per destination state, arrivals of each purpose category and their shares."""
+    return reports.state_purpose_mix(_arrivals(spark, data_dir))
+
+
 def stay_quantiles_by_citizenship(spark: SparkSession, data_dir: str) -> DataFrame:
     """Exact median and 90th percentile length of stay per citizenship country."""
     return reports.stay_quantiles_by_citizenship(_arrivals(spark, data_dir))

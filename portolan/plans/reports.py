@@ -308,6 +308,27 @@ def stay_length_by_visa(arrivals: DataFrame) -> DataFrame:
     )
 
 
+def stay_band(arrdate: Column, depdate: Column) -> Column:
+    """Length-of-stay band in days; 'unknown' without a departure on or after arrival."""
+    days = F.datediff(depdate, arrdate)
+    return (
+        F.when(arrdate.isNull() | depdate.isNull() | (days < 0), "unknown")
+        .when(days <= 3, "0-3")
+        .when(days <= 7, "4-7")
+        .when(days <= 14, "8-14")
+        .when(days <= 30, "15-30")
+        .when(days <= 90, "31-90")
+        .when(days <= 180, "91-180")
+        .otherwise("181+")
+    )
+
+
+def stay_length_bands(arrivals: DataFrame) -> DataFrame:
+    """Arrivals per length-of-stay band and purpose category."""
+    band = stay_band(F.col("arrdate"), F.col("depdate")).alias("band")
+    return arrivals.groupBy(band, "visa").agg(_n("arrivals"))
+
+
 def stay_quantiles_by_citizenship(arrivals: DataFrame) -> DataFrame:
     """Exact median and 90th percentile stay per citizenship country.
 
@@ -345,6 +366,19 @@ def visa_purpose_conflicts(arrivals: DataFrame) -> DataFrame:
                       conflicting.alias("conflicting"), (conflicting / F.col("arrivals")).alias("conflict_share"))
 
 
+def state_purpose_mix(arrivals: DataFrame) -> DataFrame:
+    """Per destination state, arrivals of each purpose category and their shares.
+
+    One aggregate with a conditional count per category, so a state holding
+    a quarter of all arrivals is combined inside each task.
+    """
+    cats = {"business": 1.0, "pleasure": 2.0, "student": 3.0}
+    agg = arrivals.where(F.col("addr").isNotNull()).groupBy("addr").agg(
+        _n("arrivals"), *[F.count_if(F.col("visa") == v).cast("bigint").alias(k) for k, v in cats.items()])
+    return agg.select("addr", "arrivals", *cats,
+                      *[(F.col(k) / F.col("arrivals")).alias(f"{k}_share") for k in cats])
+
+
 def state_population_summary(demographics: DataFrame) -> DataFrame:
     """Population figures per state, each city counted once with its largest figures."""
     cities = demographics.groupBy("city", "state_code").agg(

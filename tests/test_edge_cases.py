@@ -225,3 +225,16 @@ def test_weekday_is_iso_and_share_is_per_mode(spark):
             raw_arrival(cicid=3.0, i94mode=None, arrdate=20547.0), raw_arrival(cicid=4.0, arrdate=None)]
     out = {(r.weekday, r.mode): (r.arrivals, r.share) for r in reports.arrivals_by_weekday(staged(spark, rows)).collect()}
     assert out == {(5, 1.0): (1, 0.5), (7, 1.0): (1, 0.5), (7, None): (1, 1.0)}
+
+
+def test_stay_bands_at_their_edges(spark):
+    from portolan.plans import reports
+
+    base = 20545.0
+    stays = {1.0: 3, 2.0: 4, 3.0: 7, 4.0: 8, 5.0: 30, 6.0: 31, 7.0: 180, 8.0: 181}
+    rows = [raw_arrival(cicid=i, depdate=base + d) for i, d in stays.items()]
+    rows += [raw_arrival(cicid=9.0, depdate=base - 1), raw_arrival(cicid=10.0, depdate=None),
+             raw_arrival(cicid=11.0, depdate=0.0)]
+    out = {r.band: r.arrivals for r in reports.stay_length_bands(staged(spark, rows)).collect()}
+    assert out == {"0-3": 1, "4-7": 2, "8-14": 1, "15-30": 1, "31-90": 1, "91-180": 1, "181+": 1,
+                   "unknown": 3}
