@@ -122,3 +122,32 @@ def test_forecast_covers_every_port(spark, small_dir):
     ports = inputs.arrivals(spark, small_dir).where("port is not null").select("port").distinct().count()
     assert fc.count() == 3 * ports
     assert fc.where("forecast < 0").count() == 0
+
+
+def test_forecast_matches_a_least_squares_fit_per_port(spark, small_dir):
+    import numpy as np
+
+    monthly = (inputs.arrivals(spark, small_dir).where("port is not null")
+               .selectExpr("port", "cast(year as int) * 12 + cast(month as int) - 1 as t")
+               .groupBy("port", "t").count().toPandas())
+    last = int(monthly["t"].max())
+    expected = {}
+    for port, g in monthly.groupby("port"):
+        first = int(g["t"].min())
+        ts = np.arange(first, last + 1)
+        ys = np.zeros(len(ts))
+        ys[g["t"].to_numpy() - first] = g["count"].to_numpy()
+        if len(ts) > 1:
+            b, a = np.polyfit(ts - first, ys, 1)
+            a -= b * first
+        else:
+            b, a = 0.0, ys[0]
+        for h in (1, 2, 3):
+            t = last + h
+            expected[(port, t // 12, t % 12 + 1)] = (max(a + b * t, 0.0), len(ts))
+    got = {(r.port, r.year, r.month): (r.forecast, r.history_months)
+           for r in learning.forecast_monthly_arrivals(spark, small_dir).collect()}
+    assert set(got) == set(expected)
+    for key, (value, months) in expected.items():
+        assert got[key][1] == months
+        assert abs(got[key][0] - value) <= 1e-6 * max(1.0, abs(value))
