@@ -151,3 +151,33 @@ def test_forecast_matches_a_least_squares_fit_per_port(spark, small_dir):
     for key, (value, months) in expected.items():
         assert got[key][1] == months
         assert abs(got[key][0] - value) <= 1e-6 * max(1.0, abs(value))
+
+
+def test_climate_clusters_split_warm_from_cold_cities(spark):
+    import datetime
+
+    from portolan.plans import learning as learning_plans
+
+    # Made-up monthly means: three warm and three cold cities, one of them missing July.
+    rows = []
+    for city, base in [("Warm A", 25.0), ("Warm B", 26.0), ("Warm C", 24.5),
+                       ("Cold A", -5.0), ("Cold B", -6.0), ("Cold C", -4.0)]:
+        for month in range(1, 13):
+            if city == "Cold C" and month == 7:
+                continue
+            swing = 8.0 * math.sin((month - 4) * math.pi / 6)
+            for year in (2000, 2001):
+                rows.append((datetime.date(year, month, 1), base + swing + (year - 2000), 0.5, city,
+                             "United States", "1N", "1W"))
+    rows.append((datetime.date(2002, 1, 1), None, None, "Warm A", "United States", "1N", "1W"))
+    schema = ("timestamp date, average_temperature double, average_temperature_uncertainty double, "
+              "city string, country string, latitude string, longitude string")
+    out = {r.city: r for r in learning_plans.city_climate_clusters(spark.createDataFrame(rows, schema), k=2).collect()}
+    assert set(out) == {"Warm A", "Warm B", "Warm C", "Cold A", "Cold B", "Cold C"}
+    warm = {out[c].cluster for c in out if c.startswith("Warm")}
+    cold = {out[c].cluster for c in out if c.startswith("Cold")}
+    assert len(warm) == 1 and len(cold) == 1 and warm != cold
+    assert out["Cold C"].months_observed == 11 and out["Warm A"].months_observed == 12
+    assert abs(out["Warm B"].annual_mean - 26.5) < 1e-9
+    assert abs(out["Warm B"].warmest_month_mean - (26.5 + 8.0)) < 1e-9
+    assert abs(out["Warm B"].coldest_month_mean - (26.5 - 8.0)) < 1e-9
