@@ -190,11 +190,15 @@ def identity_id(df: DataFrame, order: Sequence[Column], name: str = "id",
     each partition; a small table of per-partition counts (one row per
     partition) gives each partition its offset. No step gathers the rows in
     one task. The sorted rows are checkpointed so the counts and the numbering
-    see the same partitions. Equal rows get consecutive numbers.
+    see the same partitions. Equal rows get consecutive numbers. Rows that tie
+    on ``order`` are ordered by a hash of the whole row, so ties are numbered
+    the same way on every run, and many distinct rows sharing one order key
+    are spread over several range partitions instead of landing in one task.
     """
     spark = df.sparkSession
     checkpoint_dir(spark)
-    sorted_rows = df.orderBy(*order).withColumn("_mid", F.monotonically_increasing_id())
+    tie = F.xxhash64(*[F.col(c) for c in df.columns])
+    sorted_rows = df.orderBy(*order, tie).withColumn("_mid", F.monotonically_increasing_id())
     sorted_rows = sorted_rows.checkpoint(eager=True)
     part = F.shiftright(F.col("_mid"), 33)
     counts = sorted_rows.groupBy(part.alias("_part")).agg(F.count(F.lit(1)).alias("_n"))

@@ -83,3 +83,14 @@ def test_connected_components_settle_on_a_long_chain(spark):
     assert len(got) == 403
     assert all(got[n] == "n0000" for n in path)
     assert got["x1"] == got["x2"] == "x1" and got["z9"] == "z9"
+
+
+def test_identity_id_numbers_a_hot_key_the_same_way_on_any_partitioning(spark):
+    rows = [("hot", i % 37, f"v{i}") for i in range(600)] + [("cold", 1, "x"), (None, 2, "y")]
+    schema = "k string, n int, v string"
+    order = [F.col("k").asc_nulls_first()]
+    one = {r.id: (r.k, r.n, r.v) for r in identity_id(spark.createDataFrame(rows, schema).coalesce(1), order).collect()}
+    many = {r.id: (r.k, r.n, r.v) for r in identity_id(spark.createDataFrame(rows, schema).repartition(9), order).collect()}
+    assert sorted(one) == list(range(602))
+    assert one == many
+    assert one[0] == (None, 2, "y") and one[1] == ("cold", 1, "x")
