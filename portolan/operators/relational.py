@@ -16,10 +16,17 @@ from pyspark.sql.types import DoubleType, FloatType
 
 from portolan.session import checkpoint_dir
 
-# Largest lookup side, in rows, that is hinted as a broadcast. Anything larger
-# is joined by shuffle, and adaptive execution may still broadcast it if its
-# measured size turns out small.
+# Largest lookup side, in rows and in measured bytes of its values, that is
+# hinted as a broadcast. Anything larger is joined by shuffle, and adaptive
+# execution may still broadcast it if its size at run time turns out small.
 DEFAULT_BROADCAST_ROWS = 500_000
+DEFAULT_BROADCAST_BYTES = 64 * 1024 * 1024
+
+# Bytes of one value of a fixed-width type.
+_FIXED_WIDTH = {
+    "boolean": 1, "tinyint": 1, "smallint": 2, "int": 4, "float": 4, "date": 4,
+    "bigint": 8, "double": 8, "timestamp": 8, "timestamp_ntz": 8,
+}
 
 
 def project_columns(df: DataFrame, cols: Sequence[str | tuple[str, str]]) -> DataFrame:
@@ -141,14 +148,39 @@ def preview(df: DataFrame, n: int = 20, order_by: Sequence[Column] | None = None
     return df.orderBy(*order).limit(n)
 
 
-def broadcast_if_bounded(df: DataFrame, max_rows: int = DEFAULT_BROADCAST_ROWS) -> DataFrame:
-    """Hint ``df`` as a broadcast side only when it has at most ``max_rows`` rows.
+def value_bytes(df: DataFrame) -> Column:
+    """Bytes of a row's values: text and binary by length, other values by width.
 
-    The count stops at ``max_rows + 1`` rows, so checking a large table is
-    cheap. A side over the bound is returned unchanged and joins by shuffle.
+    Nested values are measured by the length of their JSON text. Each row
+    also counts 8 bytes of overhead.
+    """
+    total = F.lit(8)
+    for field in df.schema.fields:
+        c = F.col(f"`{field.name}`")
+        kind = field.dataType.simpleString()
+        if kind in ("string", "binary") or kind.startswith(("char", "varchar", "string collate")):
+            total = total + F.coalesce(F.octet_length(c), F.lit(0))
+        elif kind in _FIXED_WIDTH:
+            total = total + F.lit(_FIXED_WIDTH[kind])
+        elif kind.startswith("decimal"):
+            total = total + F.lit(16)
+        else:
+            total = total + F.coalesce(F.octet_length(F.to_json(F.struct(c))), F.lit(0))
+    return total.cast("bigint")
+
+
+def broadcast_if_bounded(df: DataFrame, max_rows: int = DEFAULT_BROADCAST_ROWS,
+                         max_bytes: int = DEFAULT_BROADCAST_BYTES) -> DataFrame:
+    """Hint ``df`` as a broadcast side only when its measured size is within bounds.
+
+    One aggregate counts the rows and the bytes of their values, combined
+    inside each task, so the check reads the side once and moves one row per
+    task. A side with more than ``max_rows`` rows or ``max_bytes`` bytes is
+    returned unchanged and joins by shuffle.
     """
-    n = df.limit(max_rows + 1).count()
-    return F.broadcast(df) if n <= max_rows else df
+    size = df.agg(F.count(F.lit(1)).alias("rows"), F.sum(value_bytes(df)).alias("bytes")).first()
+    fits = size["rows"] <= max_rows and (size["bytes"] or 0) <= max_bytes
+    return F.broadcast(df) if fits else df
 
 
 def one_row_per_key(df: DataFrame, keys: Sequence[str], order: Column | str,

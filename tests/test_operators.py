@@ -94,3 +94,30 @@ def test_identity_id_numbers_a_hot_key_the_same_way_on_any_partitioning(spark):
     assert sorted(one) == list(range(602))
     assert one == many
     assert one[0] == (None, 2, "y") and one[1] == ("cold", 1, "x")
+
+
+def _hinted(df) -> bool:
+    return "strategy=broadcast" in df._jdf.queryExecution().analyzed().toString()
+
+
+def test_value_bytes_measures_text_and_fixed_widths(spark):
+    import datetime
+
+    from portolan.operators.relational import value_bytes
+
+    df = spark.createDataFrame([("abcd", 1, 2.0, datetime.date(2016, 1, 1), [1, 2]), (None, None, None, None, None)],
+                               "s string, i int, d double, day date, xs array<int>")
+    got = [r.b for r in df.select(value_bytes(df).alias("b")).collect()]
+    # 8 overhead + 4 text + 4 int + 8 double + 4 date + len('{"xs":[1,2]}'), then the all-NULL row.
+    assert got == [8 + 4 + 4 + 8 + 4 + 12, 8 + 0 + 4 + 8 + 4 + 2]
+
+
+def test_broadcast_only_within_row_and_byte_bounds(spark):
+    from portolan.operators.relational import broadcast_if_bounded
+
+    df = spark.createDataFrame([("x" * 10,), ("y" * 10,), (None,)], "s string")
+    measured = 3 * 8 + 20
+    assert _hinted(broadcast_if_bounded(df, max_bytes=measured))
+    assert not _hinted(broadcast_if_bounded(df, max_bytes=measured - 1))
+    assert _hinted(broadcast_if_bounded(df, max_rows=3))
+    assert not _hinted(broadcast_if_bounded(df, max_rows=2))
