@@ -15,6 +15,7 @@ occur again.
 
 from __future__ import annotations
 
+from functools import lru_cache
 
 import numpy as np
 import pyarrow as pa
@@ -32,14 +33,16 @@ MATCH_BYTES = 200
 #: Length of the substrings that anchors are chosen from.
 ANCHOR_BYTES = 50
 #: Pieces in one index on average, and the most different pieces of one anchor that go into an index.
-GROUP_PIECES = 4000
+GROUP_PIECES = 1000
 ANCHOR_PIECES = 4000
 
-_BASE = np.uint64(0x9E3779B97F4A7C15)
+_BASE = 0x9E3779B97F4A7C15
 _SPANS = "array<struct<first:bigint,end:bigint>>"
 
 
-def _powers(n: int, base: np.uint64) -> np.ndarray:
+@lru_cache(maxsize=4)
+def _powers(n: int, base: int) -> np.ndarray:
+    """``base ** 0`` to ``base ** (n - 1)``, modulo 2 ** 64."""
     out = np.full(n, base, np.uint64)
     out[0] = 1
     return np.multiply.accumulate(out)
@@ -47,9 +50,11 @@ def _powers(n: int, base: np.uint64) -> np.ndarray:
 
 def substring_hashes(data: np.ndarray, size: int) -> np.ndarray:
     """A well-mixed 64-bit hash of each ``size`` consecutive bytes."""
-    inverse = np.uint64(pow(int(_BASE), -1, 1 << 64))
-    total = np.concatenate(([np.uint64(0)], np.cumsum((data.astype(np.uint64) + np.uint64(1)) * _powers(len(data), _BASE))))
-    out = (total[size:] - total[:-size]) * _powers(len(data) - size + 1, inverse)
+    room = 1 << len(data).bit_length()
+    total = np.zeros(len(data) + 1, np.uint64)
+    np.cumsum((data + np.uint64(1)) * _powers(room, _BASE)[:len(data)], out=total[1:])
+    out = total[size:] - total[:-size]
+    out *= _powers(room, pow(_BASE, -1, 1 << 64))[:len(out)]
     out ^= out >> np.uint64(32)
     out *= np.uint64(0xD6E8FEB86659FD93)
     out ^= out >> np.uint64(32)
@@ -81,11 +86,11 @@ def anchored_pieces(data: np.ndarray, ends: np.ndarray, length: int = MATCH_BYTE
     places = np.arange(len(hashes), dtype=np.uint64)
     lowest = sliding_minimum(hashes >> bits << bits | places, length - ANCHOR_BYTES + 1)
     at = (lowest & ((np.uint64(1) << bits) - np.uint64(1))).astype(np.int64)
-    starts = np.arange(len(at))
-    text = np.searchsorted(ends, starts, side="right")
-    inside = starts + length <= ends[text]
-    new = np.ones(len(at), bool)
-    new[1:] = (at[1:] != at[:-1]) | (text[1:] != text[:-1]) | ~inside[:-1]
+    inside, new = np.ones(len(at), bool), np.ones(len(at), bool)
+    new[1:] = at[1:] != at[:-1]
+    for end in ends[ends < len(data)].tolist():
+        inside[max(0, end - length + 1):end] = False
+        new[end:end + 1] = True
     first = np.flatnonzero(new & inside)
     past = np.append(np.flatnonzero(new | ~inside), len(at))
     count = past[np.searchsorted(past, first, side="right")] - first
@@ -139,16 +144,25 @@ class RunIndex:
         key = np.zeros(n, np.int64)
         for k in range(reach):
             key = key << 9 | np.where(k < self.left, padded[k:k + n], 0)
+        order = np.argsort(key)
+        rank, open_ = np.empty(n, np.int64), np.arange(n)
+        key = key[order]
         while True:
-            order = np.argsort(key, kind="stable")
-            step = np.zeros(n, np.int64)
-            step[1:] = key[order[1:]] != key[order[:-1]]
-            rank = np.empty(n, np.int64)
-            rank[order] = np.cumsum(step) + 1
-            if reach >= self.left.max() or rank.max() == n:
+            # ``open_`` are places in ``order`` that are not settled yet; equal keys share the first place of their group.
+            first = np.ones(len(open_), bool)
+            first[1:] = key[1:] != key[:-1]
+            group = open_[np.maximum.accumulate(np.where(first, np.arange(len(open_)), 0))]
+            rank[order[open_]] = group
+            alone = first & np.append(first[1:], True)
+            open_, group = open_[~alone], group[~alone]
+            here = order[open_]
+            ended = reach >= self.left[here]
+            ahead = np.where(ended, here - n, rank[np.minimum(here + reach, n - 1)])
+            key = group * (2 * n) + ahead + n
+            by = np.argsort(key)
+            order[open_], key = here[by], key[by]
+            if ended.all():
                 return order
-            ahead = np.concatenate((rank[reach:], np.zeros(min(reach, n), np.int64)))[:n]
-            key = rank * (n + 1) + np.where(reach < self.left, ahead, 0)
             reach *= 2
 
     def common_prefix(self, a: np.ndarray, b: np.ndarray) -> np.ndarray:
