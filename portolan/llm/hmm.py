@@ -251,6 +251,8 @@ def baum_welch_pass(encoded: DataFrame, model: Hmm, overall: np.ndarray) -> Hmm:
     schema = "symbol bigint, " + ", ".join(f"{n} double" for n in names)
     sums = (map_batches(encoded.select("codes"), schema, make, text="codes").groupBy("symbol")
             .agg(*[F.sum(n).alias(n) for n in names]).toPandas().set_index("symbol"))
+    if sums.empty:
+        return model
     emissions = np.zeros(model.emit.shape)
     seen = sums.index[sums.index >= 0]
     emissions[seen] = sums.loc[seen]

@@ -27,7 +27,6 @@ from pyspark.sql.pandas.types import to_arrow_schema
 from pyspark.sql.types import LongType, StructField, StructType
 
 from portolan.llm.common import map_batches, type_of, written
-from portolan.operators.relational import broadcast_if_bounded
 
 MATCH_BYTES = 200
 #: Length of the substrings that anchors are chosen from.
@@ -204,7 +203,7 @@ def _with_bytes(docs: DataFrame, pieces: DataFrame, length: int) -> DataFrame:
     cut = F.transform("pieces", lambda p: F.struct(*[p[c].alias(c) for c in rest], F.substring(
         F.col("bytes"), p["first"] + 1, p["count"] + F.lit(length - 1)).alias("data")))
     text = docs.select("doc_id", F.encode("text", "UTF-8").alias("bytes"))
-    return text.join(broadcast_if_bounded(lists), "doc_id").select("doc_id", F.inline(cut))
+    return text.join(lists, "doc_id").select("doc_id", F.inline(cut))
 
 
 def _indexed(pieces: DataFrame, length: int) -> DataFrame:
@@ -306,7 +305,7 @@ def remove_repeats(docs: DataFrame, length: int = MATCH_BYTES) -> DataFrame:
             return [batch["doc_id"], sizes, removed, kept]
         return work
 
-    joined = docs.select("doc_id", "text").join(broadcast_if_bounded(ranges), "doc_id", "left")
+    joined = docs.select("doc_id", "text").join(ranges, "doc_id", "left")
     return map_batches(joined, f"doc_id {type_of(docs, 'doc_id')}, n_bytes bigint, removed {_SPANS}, kept binary", make, text="text")
 
 
