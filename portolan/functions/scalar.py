@@ -14,6 +14,10 @@ from pyspark.sql.types import DoubleType, FloatType
 # Day zero of the day numbers in the arrival records.
 SAS_EPOCH = "1960-01-01"
 
+# What counts as a number or a date in text; Spark's own casts also take '7f' and '1849'.
+NUMBER_TEXT = r"^\s*[+-]?(\d+\.?\d*|\.\d+)([eE][+-]?\d+)?\s*$"
+DATE_TEXT = r"^\s*\d{4}-\d{2}-\d{2}\s*$"
+
 
 def _col(c: Column | str) -> Column:
     return F.col(c) if isinstance(c, str) else c
@@ -40,18 +44,20 @@ def sas_days_to_date(c: Column | str, zero_as_null: bool = True) -> Column:
 
 
 def cast_date(c: Column | str) -> Column:
-    """ISO ``YYYY-MM-DD`` text to a date; unparsable text gives NULL."""
-    return _col(c).try_cast("date")
+    """ISO ``YYYY-MM-DD`` text to a date; any other text gives NULL, also a date with text after it."""
+    c = _col(c)
+    return F.when(c.rlike(DATE_TEXT), c.try_cast("date"))
 
 
 def cast_double(c: Column | str) -> Column:
-    """Decimal text to a double; empty or bad text gives NULL."""
-    return _col(c).try_cast(DoubleType())
+    """Decimal text to a double; empty or bad text gives NULL, also a type suffix as in ``'7f'``."""
+    c = _col(c)
+    return F.when(c.rlike(NUMBER_TEXT), c.try_cast(DoubleType()))
 
 
 def cast_float(c: Column | str) -> Column:
     """Decimal text to a 32-bit float, for parity with 32-bit warehouse columns."""
-    return _col(c).try_cast(FloatType())
+    return cast_double(c).try_cast(FloatType())
 
 
 def cast_int(c: Column | str) -> Column:
@@ -60,8 +66,7 @@ def cast_int(c: Column | str) -> Column:
     ``' 12 '`` and ``'12.7'`` both give 12; ``'x'``, empty text, NaN and
     values outside 32 bits give NULL.
     """
-    as_double = F.nanvl(_col(c).try_cast(DoubleType()), F.lit(None).cast(DoubleType()))
-    return as_double.try_cast("int")
+    return cast_double(c).try_cast("int")
 
 
 def integer_text(c: Column | str) -> Column:

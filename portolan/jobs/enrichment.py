@@ -10,6 +10,7 @@ from portolan.jobs import inputs
 from portolan.jobs.codebook import CURRENT_CODE_BOOK_SQL
 from portolan.jobs.staging import STAGED_CTES
 from portolan.plans import codebook, enrichment
+from portolan.plans.reports import settle
 from portolan.session import output_root
 from portolan.sources.files import sink_parquet
 from portolan.specs import IMMIGRATION
@@ -166,7 +167,7 @@ WHERE NOT EXISTS (SELECT 1 FROM port_locations p WHERE p.port_code = a.iata_code
 
 def _code_book(spark: SparkSession, data_dir: str) -> DataFrame:
     files = inputs.label_files(spark, data_dir)
-    return codebook.current_code_book(codebook.extract_code_lists(files), files)
+    return settle(codebook.current_code_book(codebook.extract_code_lists(files), files))
 
 
 def decode_arrival_codes(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -215,7 +216,8 @@ def arrivals_enriched(spark: SparkSession, data_dir: str, out_dir: str | None =
         inputs.arrivals(spark, data_dir), inputs.ports(spark, data_dir, with_id=False),
         _code_book(spark, data_dir), inputs.demographics(spark, data_dir, with_id=False))
     path = out_dir or f"{output_root(spark, data_dir)}/arrivals_enriched"
-    sink_parquet(enriched, path, partition_by=["year", "month"])
+    # Few files per month, and a month too large for one task still split over several.
+    sink_parquet(enriched.hint("rebalance", "year", "month"), path, partition_by=["year", "month"])
     back = spark.read.parquet(path)
     return back.select(*[
         F.col(c).cast("double").alias(c) if c in ("year", "month") else F.col(c)

@@ -10,7 +10,7 @@ from portolan.jobs import inputs
 from portolan.jobs.staging import STAGED_CTES
 from portolan.plans import reports
 from portolan.session import output_root
-from portolan.sources.files import numbered_folders, sink_parquet
+from portolan.sources.files import is_committed, numbered_folders, sink_parquet
 from portolan.specs import IMMIGRATION
 
 _W = f"WITH {STAGED_CTES}"
@@ -446,6 +446,14 @@ def read_current_ranges(spark: SparkSession, table_dir: str,
     return spark.read.parquet(*chosen) if chosen else None
 
 
+def table_range_width(spark: SparkSession, table_dir: str, wanted: int) -> int:
+    """The range width a merged table was begun with; a new table is begun with ``wanted``."""
+    path = f"{table_dir.rstrip('/')}/range_width"
+    if not is_committed(spark, path):
+        sink_parquet(spark.createDataFrame([(wanted,)], "width int"), path)
+    return spark.read.parquet(path).first()["width"]
+
+
 def merge_latest_filings(spark: SparkSession, table_dir: str, delivery: DataFrame,
                          range_width: int = ID_RANGE_WIDTH) -> DataFrame:
     """Merge ``delivery`` into the table at ``table_dir``: one current row per record id.
@@ -458,14 +466,18 @@ def merge_latest_filings(spark: SparkSession, table_dir: str, delivery: DataFram
     The current table is the latest committed copy of every range; a merge
     that did not commit is ignored, and the next one takes a fresh number.
     The rule picks the same row whatever the order of deliveries, so merging
-    a delivery again, or after an interrupted run, gives the same rows.
+    a delivery again, or after an interrupted run, gives the same rows. A
+    table keeps the ``range_width`` it was begun with.
     """
+    range_width = table_range_width(spark, table_dir, range_width)
     delivery = delivery.persist(StorageLevel.MEMORY_AND_DISK)
     try:
         touched = {r[0] for r in delivery.select(id_range(range_width).alias("r")).distinct().collect()}
         current = read_current_ranges(spark, table_dir, touched)
         combined = delivery if current is None else current.unionByName(delivery)
-        merged = reports.latest_filing_per_record(combined).withColumn("id_range", id_range(range_width))
+        # One shuffle by range: each range is written by one task, as one file.
+        dealt = combined.withColumn("id_range", id_range(range_width)).repartition("id_range")
+        merged = reports.latest_filing_per_record(dealt, ["id_range", "cicid"])
         nxt = max(numbered_folders(spark, table_dir, "merge", committed=False), default=-1) + 1
         sink_parquet(merged, f"{table_dir.rstrip('/')}/merge={nxt}", partition_by=["id_range"])
     finally:

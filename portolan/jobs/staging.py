@@ -16,7 +16,7 @@ from pyspark.sql import functions as F
 from portolan.jobs import inputs
 from portolan.plans import staging
 from portolan.session import output_root
-from portolan.sources.files import sink_parquet, sink_parquet_partition
+from portolan.sources.files import sink_parquet
 from portolan.sources.raw import read_raw
 from portolan.specs import IMMIGRATION, WAREHOUSE_TABLES
 
@@ -195,9 +195,9 @@ def refresh_arrival_month(spark: SparkSession, data_dir: str, year: int = REFRES
                           month: int = REFRESH_MONTH, table_dir: str | None = None) -> DataFrame:
     """Load one monthly delivery into the staged fact, partitioned by year and month.
 
-    Only the ``year``/``month`` partition is replaced (dynamic partition
-    overwrite), so other months stay as they were and a rerun, or a run after
-    an interrupted one, leaves the same partition. The filter on the raw
+    Only the folder of that year and month is replaced, so other months stay
+    as they were, a rerun, or a run after an interrupted one, leaves the same
+    partition, and a delivery without rows empties the month. The filter on the raw
     columns reaches the Parquet scan, and repeats are removed within the month,
     which is exact because year and month are among the compared columns.
     """
@@ -205,7 +205,7 @@ def refresh_arrival_month(spark: SparkSession, data_dir: str, year: int = REFRES
     delivery = raw.where((F.col("i94yr") == year) & (F.col("i94mon") == month))
     staged = staging.build_arrivals(delivery, int_year_month=True)
     path = table_dir or f"{output_root(spark, data_dir)}/monthly/immigration"
-    sink_parquet_partition(staged, path, ["year", "month"])
+    sink_parquet(staged.drop("year", "month"), f"{path}/year={year}/month={month}")
     loaded = spark.read.parquet(path).where((F.col("year") == year) & (F.col("month") == month))
     return loaded.select(
         *[F.col(c).cast("int").alias(c) if c in ("year", "month") else F.col(c)

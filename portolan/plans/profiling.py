@@ -61,11 +61,14 @@ def missing_values(df: DataFrame, table_name: str) -> DataFrame:
 
 
 def sparse_columns(df: DataFrame, threshold: float = SPARSE_THRESHOLD) -> DataFrame:
-    """``(column_name, missing_share, dropped)``: dropped when the share exceeds ``threshold``."""
+    """``(column_name, missing_share, dropped)``: dropped when the share exceeds ``threshold``.
+
+    Without rows nothing is known to be missing: the share is NULL and no column is dropped.
+    """
     counts = missing_values(df, "t")
-    share = F.col("n_missing") / F.col("n_rows")
+    share = F.try_divide("n_missing", "n_rows")
     return counts.select("column_name", share.alias("missing_share"),
-                         (share > threshold).alias("dropped"))
+                         F.coalesce(share > threshold, F.lit(False)).alias("dropped"))
 
 
 def drop_sparse_columns(df: DataFrame, threshold: float = SPARSE_THRESHOLD) -> DataFrame:

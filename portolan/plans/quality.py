@@ -16,6 +16,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from portolan.operators.relational import broadcast_if_bounded
+from portolan.plans.reports import settle
 
 CHECK_SCHEMA = "table_name string, check_name string, observed bigint, passed boolean"
 
@@ -64,7 +65,7 @@ def check_foreign_key(child: DataFrame, child_table: str, child_col: str, parent
 
 def check_widths(df: DataFrame, table: str, widths: Mapping[str, int]) -> DataFrame:
     """Per column with a declared width, non-NULL values longer than it, in one scan."""
-    row = df.agg(*[F.count_if(F.length(c) > w).alias(f"w_{i}") for i, (c, w) in enumerate(widths.items())])
+    row = settle(df.agg(*[F.count_if(F.length(c) > w).alias(f"w_{i}") for i, (c, w) in enumerate(widths.items())]))
     return union_all([_check(row, table, f"width:{c}", F.col(f"w_{i}"))
                       for i, c in enumerate(widths)])
 
@@ -74,10 +75,10 @@ def check_casts(raw: DataFrame, table: str, casts: Mapping[str, tuple[str, Colum
 
     ``casts`` maps a target column to ``(raw column, parsed expression)``.
     """
-    row = raw.agg(*[
+    row = settle(raw.agg(*[
         F.count_if(F.col(src).isNotNull() & parsed.isNull()).alias(f"c_{i}")
         for i, (src, parsed) in enumerate(casts.values())
-    ])
+    ]))
     return union_all([_check(row, table, f"cast:{target}", F.col(f"c_{i}"))
                       for i, target in enumerate(casts)])
 

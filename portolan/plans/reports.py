@@ -9,6 +9,8 @@ port and day, or per port and month.
 
 from __future__ import annotations
 
+from collections.abc import Sequence
+
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
@@ -250,15 +252,16 @@ def port_month_over_month(arrivals: DataFrame) -> DataFrame:
 
     The previous month is found by joining the monthly counts to themselves
     on a month number, so gaps count as 0; the first month of the data's
-    span has no previous month (NULL). The monthly counts (one row per port
-    and month) are checkpointed, and the first month is read from them.
+    span, arrivals without a port included, has no previous month (NULL). The
+    monthly counts (one row per port and month) are checkpointed, and the
+    first month is read from them.
     """
-    monthly = settle(arrivals.where(F.col("port").isNotNull())
-                     .groupBy("port", *_year_month("year")).agg(_n("arrivals"))
+    monthly = settle(arrivals.groupBy("port", *_year_month("year")).agg(_n("arrivals"))
                      .withColumn("_m", F.col("year") * 12 + F.col("month") - 1))
     prev = monthly.select(F.col("port").alias("_p"), (F.col("_m") + 1).alias("_pm"),
                           F.col("arrivals").alias("_prev"))
     first = scalar(monthly, F.min("_m"))
+    monthly = monthly.where(F.col("port").isNotNull())
     joined = monthly.join(prev, (monthly["port"] == prev["_p"]) & (monthly["_m"] == prev["_pm"]), "left")
     prev_arrivals = F.when(F.col("_m") == F.lit(first), F.lit(None)).otherwise(
         F.coalesce(F.col("_prev"), F.lit(0))).cast("bigint")
@@ -431,14 +434,15 @@ def descending_text_key(c: Column) -> Column:
     return F.concat(chars, F.array(F.lit(_TEXT_END)))
 
 
-def latest_filing_per_record(arrivals: DataFrame) -> DataFrame:
+def latest_filing_per_record(arrivals: DataFrame, keys: Sequence[str] = ("cicid",)) -> DataFrame:
     """One row per record id: the latest filing wins.
 
     Latest ``dtadfile`` (as text, NULL oldest), then latest ``depdate`` (NULL
     oldest), then the row with the smallest values column by column (NULLs
     first). All of that is one ordering key, so the choice is a single
     ``min`` per record id: partial aggregation combines rows inside each
-    task, and no record id, however repeated, is sorted as a whole.
+    task, and no record id, however repeated, is sorted as a whole. ``keys``
+    may add columns that follow from the record id.
     """
     cols = arrivals.columns
     key = F.struct(
@@ -448,5 +452,5 @@ def latest_filing_per_record(arrivals: DataFrame) -> DataFrame:
         (-F.unix_date("depdate")).alias("k4"),
         F.struct(*cols).alias("row"),
     )
-    best = arrivals.groupBy("cicid").agg(F.min(key).alias("_best"))
+    best = arrivals.groupBy(*keys).agg(F.min(key).alias("_best"))
     return best.select(*[F.col(f"_best.row.{c}").alias(c) for c in cols])

@@ -75,6 +75,18 @@ def checkpoint_dir(spark: SparkSession) -> str:
     return sc.getCheckpointDir() or folder
 
 
+def qualified_path(spark: SparkSession, path: str) -> str:
+    """``path`` with its scheme and authority, as the file system that holds it names it.
+
+    Paths that name a file system already are the same from any working directory.
+    """
+    if "://" in path:
+        return path.rstrip("/")
+    sc = spark.sparkContext
+    hpath = sc._jvm.org.apache.hadoop.fs.Path(path)
+    return hpath.getFileSystem(sc._jsc.hadoopConfiguration()).makeQualified(hpath).toString()
+
+
 def output_root(spark: SparkSession, data_dir: str) -> str:
     """Folder that holds the tables written from the inputs in ``data_dir``.
 
@@ -89,5 +101,5 @@ def output_root(spark: SparkSession, data_dir: str) -> str:
     if not base:
         configured = spark.conf.get(CHECKPOINT_CONF, None) or spark.sparkContext.getConf().get(CHECKPOINT_CONF, None)
         base = os.path.join(configured or checkpoint_dir(spark), "portolan-output")
-    tag = hashlib.sha1(os.path.abspath(data_dir).encode()).hexdigest()[:12]
+    tag = hashlib.sha1(qualified_path(spark, data_dir).encode()).hexdigest()[:12]
     return os.path.join(base, tag)

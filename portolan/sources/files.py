@@ -15,26 +15,32 @@ def scan_parquet(spark: SparkSession, path: str) -> DataFrame:
     return spark.read.parquet(path)
 
 
-def scan_csv(spark: SparkSession, path: str) -> DataFrame:
+# Quotes inside a quoted value are doubled, as spreadsheets and most tools write them.
+_QUOTES = {"quote": '"', "escape": '"'}
+
+
+def scan_csv(spark: SparkSession, path: str, line_breaks: bool = False) -> DataFrame:
     """Read a comma file with a header; every column is a string.
 
     Values keep surrounding blanks, and an empty first header is named ``_c0``.
+    ``line_breaks`` allows line breaks inside quoted values; each file is then
+    read by a single task.
     """
-    return spark.read.csv(path, header=True, inferSchema=False)
+    return spark.read.csv(path, header=True, inferSchema=False, multiLine=line_breaks, **_QUOTES)
 
 
-def scan_csv_delimited(spark: SparkSession, path: str, sep: str) -> DataFrame:
+def scan_csv_delimited(spark: SparkSession, path: str, sep: str, line_breaks: bool = False) -> DataFrame:
     """Read a file with a header and separator ``sep``; every column is a string."""
-    return spark.read.csv(path, header=True, sep=sep, inferSchema=False)
+    return spark.read.csv(path, header=True, sep=sep, inferSchema=False, multiLine=line_breaks, **_QUOTES)
 
 
-def scan_csv_inferred(spark: SparkSession, path: str, sep: str = ",") -> DataFrame:
+def scan_csv_inferred(spark: SparkSession, path: str, sep: str = ",", line_breaks: bool = False) -> DataFrame:
     """Read a file with a header and let Spark infer column types.
 
     Inference reads the data an extra time; ``plans.profiling.infer_text_types``
     gives the same judgement as a report over text already loaded.
     """
-    return spark.read.csv(path, header=True, sep=sep, inferSchema=True)
+    return spark.read.csv(path, header=True, sep=sep, inferSchema=True, multiLine=line_breaks, **_QUOTES)
 
 
 def scan_text_lines(spark: SparkSession, path: str, start: int = 0,
@@ -90,6 +96,7 @@ def sink_csv(df: DataFrame, path: str, index_column: str | None = None,
     writer = (
         out.write.mode("overwrite")
         .option("header", True)
+        .options(**_QUOTES)
         .option("ignoreLeadingWhiteSpace", False)
         .option("ignoreTrailingWhiteSpace", False)
     )

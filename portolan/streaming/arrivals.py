@@ -5,7 +5,7 @@ whole stream by Spark's streaming deduplication, whose state (one entry per
 distinct record) lives in the checkpoint, so there is no lateness cut-off and
 a restart resumes where the last committed batch ended. Staged rows go to a
 Parquet file sink, which commits each batch exactly once; running counts are
-rewritten from the aggregation state after every batch, which is idempotent
+written from the aggregation state after every batch, which is idempotent
 when a batch is replayed.
 """
 
@@ -16,17 +16,22 @@ from pyspark.sql import functions as F
 from pyspark.sql.types import DoubleType, FloatType
 
 from portolan.plans.staging import arrival_columns, decode_arrivals
-from portolan.sources.files import is_file
+from portolan.sources.files import is_file, numbered_folders
 
 
-def arrival_stream(spark: SparkSession, path: str, files_per_batch: int = 1) -> DataFrame:
-    """A file stream of raw arrival records at ``path``, ``files_per_batch`` files per batch.
+def arrival_stream(spark: SparkSession, path: str, bytes_per_batch: str | None = None) -> DataFrame:
+    """A file stream of raw arrival records at ``path``.
+
+    A batch takes all files that are there, or about ``bytes_per_batch`` of
+    them, such as ``"500g"``, to bound the work that a restart repeats.
 
     ``path`` is a folder (or glob) that deliveries land in, or a single
     Parquet file, in which case its folder is watched for that file name.
     """
     schema = spark.read.parquet(path).schema
-    reader = spark.readStream.schema(schema).option("maxFilesPerTrigger", files_per_batch)
+    reader = spark.readStream.schema(schema)
+    if bytes_per_batch:
+        reader = reader.option("maxBytesPerTrigger", bytes_per_batch)
     if not is_file(spark, path):
         return reader.parquet(path)
     folder, name = path.rstrip("/").rsplit("/", 1)
@@ -66,21 +71,27 @@ def run_running_counts(spark: SparkSession, source: str, keys: list[str], sink:
                        checkpoint: str) -> DataFrame:
     """Keep ``(*keys, arrivals)`` over the deduplicated stream in the table at ``sink``.
 
-    After every batch the complete, current counts replace the table, so the
-    table always matches the committed state and a replayed batch writes the
-    same rows again.
+    After every batch the complete, current counts go to a folder of their
+    own, and the table is the latest one that was finished. Readers never miss
+    it, a stop during a write leaves the one before, and a replayed batch
+    writes its folder again.
     """
     counts = staged_stream(arrival_stream(spark, source)).groupBy(*keys).agg(
         F.count(F.lit(1)).alias("arrivals"))
 
-    def replace_table(batch: DataFrame, batch_id: int) -> None:
-        batch.write.mode("overwrite").parquet(sink)
+    def write_counts(batch: DataFrame, batch_id: int) -> None:
+        batch.write.mode("overwrite").parquet(f"{sink}/batch={batch_id}")
 
     query = (counts.writeStream
              .outputMode("complete")
              .option("checkpointLocation", checkpoint)
-             .foreachBatch(replace_table)
+             .foreachBatch(write_counts)
              .trigger(availableNow=True)
              .start())
     query.awaitTermination()
-    return spark.read.parquet(sink)
+    return latest_counts(spark, sink)
+
+
+def latest_counts(spark: SparkSession, sink: str) -> DataFrame:
+    """The running counts of the last batch that was written in full."""
+    return spark.read.parquet(f"{sink}/batch={numbered_folders(spark, sink, 'batch')[-1]}")

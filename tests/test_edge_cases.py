@@ -238,3 +238,43 @@ def test_stay_bands_at_their_edges(spark):
     out = {r.band: r.arrivals for r in reports.stay_length_bands(staged(spark, rows)).collect()}
     assert out == {"0-3": 1, "4-7": 2, "8-14": 1, "15-30": 1, "31-90": 1, "91-180": 1, "181+": 1,
                    "unknown": 3}
+
+
+def test_text_that_only_begins_like_a_number_or_a_date_gives_null(spark):
+    from portolan.functions import cast_date, cast_double, cast_int
+
+    texts = ["7f", "12d", "0x1", "", " 12 ", "1e3", "-.5", "2016-01-01 junk", "1849", "2016-01-01", "2016-02-30", None]
+    rows = spark.createDataFrame([(t,) for t in texts], "t string").select(
+        "t", cast_double("t").alias("d"), cast_int("t").alias("i"), cast_date("t").cast("string").alias("date")).collect()
+    got = {r.t: (r.d, r.i, r.date) for r in rows}
+    assert got == {"7f": (None,) * 3, "12d": (None,) * 3, "0x1": (None,) * 3, "": (None,) * 3, " 12 ": (12.0, 12, None),
+                   "1e3": (1000.0, 1000, None), "-.5": (-0.5, 0, None), "2016-01-01 junk": (None,) * 3,
+                   "1849": (1849.0, 1849, None), "2016-01-01": (None, None, "2016-01-01"), "2016-02-30": (None,) * 3,
+                   None: (None,) * 3}
+
+
+def test_sparse_columns_of_an_empty_table(spark):
+    from portolan.plans.profiling import drop_sparse_columns, sparse_columns
+
+    empty = spark.createDataFrame([], "a int, b string")
+    assert [tuple(r) for r in sparse_columns(empty).collect()] == [("a", None, False), ("b", None, False)]
+    assert drop_sparse_columns(empty).columns == ["a", "b"]
+
+
+def test_first_month_counts_arrivals_without_a_port(spark):
+    from portolan.plans.reports import port_month_over_month
+
+    rows = [(None, 2016.0, 1.0), ("NYC", 2016.0, 2.0), ("NYC", 2016.0, 3.0), ("NYC", 2016.0, 3.0)]
+    got = port_month_over_month(spark.createDataFrame(rows, "port string, year double, month double")).collect()
+    assert sorted((r.month, r.arrivals, r.prev_arrivals, r.change_share) for r in got) == [(2, 1, 0, None), (3, 2, 1, 1.0)]
+
+
+def test_csv_keeps_quotes_commas_and_line_breaks(spark, tmp_path):
+    from portolan.sources.files import scan_csv, sink_csv
+
+    rows = [("1", 'say ""twice"", "once"'), ("2", "a, b"), ("3", "two\nlines"), ("4", " blanks ")]
+    sink_csv(spark.createDataFrame(rows, "id string, text string").coalesce(1), str(tmp_path / "out"))
+    assert sorted(map(tuple, scan_csv(spark, str(tmp_path / "out"), line_breaks=True).collect())) == rows
+    import csv
+    with open(next((tmp_path / "out").glob("*.csv")), newline="") as file:
+        assert sorted(map(tuple, csv.reader(file)))[:4] == rows

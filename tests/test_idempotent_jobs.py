@@ -100,7 +100,36 @@ def test_output_root_is_the_same_for_every_application():
     from portolan.session import output_root
 
     spark = _Session({"spark.checkpoint.dir": "/shared/checkpoints"})
-    root = output_root(spark, "/data/raw")
+    root = output_root(spark, "s3a://bucket/raw")
     assert root.startswith("/shared/checkpoints/portolan-output/")
-    assert root == output_root(_Session({"spark.checkpoint.dir": "/shared/checkpoints"}), "/data/raw")
-    assert root != output_root(spark, "/data/other")
+    assert root == output_root(_Session({"spark.checkpoint.dir": "/shared/checkpoints"}), "s3a://bucket/raw/")
+    assert root != output_root(spark, "s3a://bucket/other")
+
+
+def test_output_root_does_not_depend_on_the_working_directory(spark, tmp_path, monkeypatch):
+    from portolan.session import output_root
+
+    paths = ["s3a://bucket/raw", "hdfs://name:8020/raw", "/data/raw", "file:///data/raw"]
+    found = []
+    for folder in ("a", "b"):
+        (tmp_path / folder).mkdir()
+        monkeypatch.chdir(tmp_path / folder)
+        found.append([output_root(spark, p) for p in paths])
+    assert found[0] == found[1] and len(set(found[0])) >= 3
+
+
+def test_a_delivery_without_rows_empties_its_month_only(spark, small_dir, tmp_path):
+    table, raw = str(tmp_path / "fact"), spark.read.parquet(f"{small_dir}/arrival_records.parquet")
+    staging.refresh_arrival_month(spark, small_dir, 2016, 7, table_dir=table)
+    august = staging.refresh_arrival_month(spark, small_dir, 2016, 8, table_dir=table).count()
+    raw.where("i94mon = 8").write.parquet(str(tmp_path / "late" / "arrival_records.parquet"))
+    assert staging.refresh_arrival_month(spark, str(tmp_path / "late"), 2016, 7, table_dir=table).count() == 0
+    assert spark.read.parquet(table).count() == august > 0
+
+
+def test_a_merged_table_keeps_the_range_width_it_was_begun_with(spark, small_dir, tmp_path):
+    arrivals, table = inputs.arrivals(spark, small_dir), str(tmp_path / "current")
+    first = _rows(reports.merge_latest_filings(spark, table, arrivals, range_width=500))
+    assert _rows(reports.merge_latest_filings(spark, table, arrivals, range_width=1000)) == first
+    files = list((tmp_path / "current" / "merge=0").glob("id_range=*/*.parquet"))
+    assert len(files) == len(list((tmp_path / "current" / "merge=0").glob("id_range=*")))

@@ -72,14 +72,18 @@ def test_latest_filing_per_record(spark):
 
 
 def test_connected_components_settle_on_a_long_chain(spark):
-    from portolan.operators.graph import connected_components
+    import random
 
-    # A 400-node path whose smallest id sits at one end, plus a separate pair and a lone node.
+    from portolan.operators.graph import connected_components, settle_links
+
+    # A 400-node path with its ids in random order, plus a separate pair and a lone node.
     path = [f"n{i:04d}" for i in range(400)]
+    random.Random(1).shuffle(path)
     links = list(zip(path, path[1:])) + [("x1", "x2")]
     edges = spark.createDataFrame(links, "src string, dst string")
     nodes = spark.createDataFrame([(n,) for n in path + ["x1", "x2", "z9"]], "node string")
-    got = {r.node: r.component for r in connected_components(nodes, edges, max_rounds=15).collect()}
+    got = {r.node: r.component for r in connected_components(nodes, edges).collect()}
+    assert settle_links(edges)[1] <= 15
     assert len(got) == 403
     assert all(got[n] == "n0000" for n in path)
     assert got["x1"] == got["x2"] == "x1" and got["z9"] == "z9"

@@ -41,3 +41,14 @@ def test_running_counts_after_restart(spark, small_dir, tmp_path):
     got = stream.run_running_counts(spark, f"{source}/*", ["addr", "visa"], sink, checkpoint)
     expected = build_arrivals(raw).groupBy("addr", "visa").agg(F.count(F.lit(1)).alias("arrivals"))
     assert _rows(got) == _rows(expected)
+
+
+def test_many_files_drain_in_one_batch_and_an_unfinished_write_is_not_read(spark, small_dir, tmp_path):
+    raw = spark.read.parquet(os.path.join(small_dir, "arrival_records.parquet")).limit(300)
+    source, sink = str(tmp_path / "deliveries"), tmp_path / "counts"
+    raw.repartition(6).write.parquet(source)
+    got = _rows(stream.run_running_counts(spark, source, ["addr"], str(sink), str(tmp_path / "checkpoint")))
+    assert [p.name for p in sink.glob("batch=*")] == ["batch=0"]
+    # A batch that stopped before it was finished: a folder without its completion marker.
+    (sink / "batch=1").mkdir()
+    assert _rows(stream.latest_counts(spark, str(sink))) == got
