@@ -178,6 +178,19 @@ def word_counts(docs: DataFrame) -> DataFrame:
     return map_batches(docs.select("text"), "word binary, n bigint", make, text="text").groupBy("word").agg(F.sum("n").alias("n"))
 
 
+def frequent_words(counts: DataFrame, most: int):
+    """At most ``most`` words in order of frequency.
+
+    A quantile of the counts leaves out rarer words first, so that tasks do
+    not each send their own ``most`` words to the driver.
+    """
+    words = counts.count()
+    least = 0
+    if words > most:
+        least = counts.agg(F.percentile_approx("n", 1 - most / words, 100_000)).first()[0]
+    return counts.where(F.col("n") > least).orderBy(F.desc("n"), "word").limit(most).toPandas()
+
+
 class Vocabulary:
     """Counts and symbols of the most frequent words, in order of their frequency."""
 
@@ -275,9 +288,9 @@ def text_likelihood(docs: DataFrame, passes: int = PASSES) -> DataFrame:
     spark = docs.sparkSession
     share = spark.sparkContext.broadcast
     counts = written(word_counts(docs.where(~held_out())), "word-counts")
-    listed = counts.orderBy(F.desc("n"), "word").limit(LISTED_WORDS).toPandas()
+    listed = frequent_words(counts, LISTED_WORDS)
     known = Vocabulary([bytes(w) for w in listed["word"]], listed["n"].tolist())
-    own = counts.orderBy(F.desc("n"), "word").limit(SYMBOL_WORDS).select("word")
+    own = spark.createDataFrame([(w,) for w in list(known.place)[:known.n_own]], "word binary")
     symbol = F.crc32(F.substring("word", -3, 3)) % SHARED_SYMBOLS
     groups = counts.join(F.broadcast(own), "word", "left_anti").groupBy(symbol.alias("symbol")).agg(
         F.sum("n").alias("n"), F.count(F.lit(1)).alias("words")).collect()
