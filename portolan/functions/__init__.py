@@ -3,33 +3,23 @@
 from portolan.functions.scalar import (
     cast_date,
     cast_double,
-    cast_float,
     cast_int,
-    first_token,
     integer_text,
     is_missing,
-    last_token,
     parse_mmddyyyy,
     parse_yyyymmdd,
     sas_days_to_date,
-    split_key_value,
-    strip_chars,
     title_case,
 )
 
 __all__ = [
     "cast_date",
     "cast_double",
-    "cast_float",
     "cast_int",
-    "first_token",
     "integer_text",
     "is_missing",
-    "last_token",
     "parse_mmddyyyy",
     "parse_yyyymmdd",
     "sas_days_to_date",
-    "split_key_value",
-    "strip_chars",
     "title_case",
 ]

@@ -9,7 +9,7 @@ from __future__ import annotations
 
 from pyspark.sql import Column
 from pyspark.sql import functions as F
-from pyspark.sql.types import DoubleType, FloatType
+from pyspark.sql.types import DoubleType
 
 # Day zero of the day numbers in the arrival records.
 SAS_EPOCH = "1960-01-01"
@@ -55,11 +55,6 @@ def cast_double(c: Column | str) -> Column:
     return F.when(c.rlike(NUMBER_TEXT), c.try_cast(DoubleType()))
 
 
-def cast_float(c: Column | str) -> Column:
-    """Decimal text to a 32-bit float, for parity with 32-bit warehouse columns."""
-    return cast_double(c).try_cast(FloatType())
-
-
 def cast_int(c: Column | str) -> Column:
     """Numeric text to a 32-bit integer, dropping any fraction.
 
@@ -87,27 +82,6 @@ def title_case(c: Column | str) -> Column:
     return F.initcap(_col(c))
 
 
-def strip_chars(c: Column | str, chars: str) -> Column:
-    """Remove any of ``chars`` from both ends."""
-    return F.btrim(_col(c), F.lit(chars))
-
-
-def split_key_value(c: Column | str, sep: str = "=") -> tuple[Column, Column]:
-    """The text before the first ``sep`` and the text after it, up to a next one."""
-    parts = F.split(_col(c), F.lit(sep), -1)
-    return F.get(parts, 0), F.get(parts, 1)
-
-
-def first_token(c: Column | str, sep: str = ",") -> Column:
-    """Text before the first ``sep``; the whole text when there is none."""
-    return F.substring_index(_col(c), sep, 1)
-
-
-def last_token(c: Column | str, sep: str = ",") -> Column:
-    """Text after the last ``sep``; the whole text when there is none."""
-    return F.substring_index(_col(c), sep, -1)
-
-
 def parse_yyyymmdd(c: Column | str) -> Column:
     """``YYYYMMDD`` text to a date; NULL for anything that is not a real date."""
     c = _col(c)

@@ -101,14 +101,17 @@ QUALITY_REPORT_SQL = "\nUNION ALL\n".join(
 QUALITY_REPORT_SQL = f"{_W}\n{QUALITY_REPORT_SQL}"
 
 
-def staged_tables(spark: SparkSession, data_dir: str) -> dict[str, DataFrame]:
-    """The five stage job outputs, lazily, under their warehouse names."""
+def staged_tables(spark: SparkSession, data_dir: str, with_id: bool = False) -> dict[str, DataFrame]:
+    """The five stage job outputs, lazily, under their warehouse names.
+
+    Only key checks look at the row ids of ports and cities; others skip the numbering.
+    """
     return {
         "immigration": inputs.arrivals(spark, data_dir),
-        "port_locations": inputs.ports(spark, data_dir),
+        "port_locations": inputs.ports(spark, data_dir, with_id),
         "airport_code": inputs.airports(spark, data_dir),
         "temperature": inputs.temperature(spark, data_dir),
-        "demographics": inputs.demographics(spark, data_dir),
+        "demographics": inputs.demographics(spark, data_dir, with_id),
     }
 
 
@@ -154,7 +157,7 @@ def check_tables_not_empty(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def check_primary_keys(spark: SparkSession, data_dir: str) -> DataFrame:
     """Whether each declared key of the staged tables is present and unique."""
-    return _primary_keys(staged_tables(spark, data_dir))
+    return _primary_keys(staged_tables(spark, data_dir, with_id=True))
 
 
 def check_foreign_keys(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -183,7 +186,7 @@ def quality_report(spark: SparkSession, data_dir: str, out_dir: str | None = Non
     which five of the checks read, is kept (memory, spilling to disk) while
     the report is written in a single action, then released.
     """
-    tables = staged_tables(spark, data_dir)
+    tables = staged_tables(spark, data_dir, with_id=True)
     tables["immigration"] = tables["immigration"].persist(StorageLevel.MEMORY_AND_DISK)
     try:
         report = quality.union_all([

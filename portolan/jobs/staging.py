@@ -13,7 +13,6 @@ from concurrent.futures import ThreadPoolExecutor
 from pyspark.sql import DataFrame, Observation, SparkSession
 from pyspark.sql import functions as F
 
-from portolan.jobs import inputs
 from portolan.plans import staging
 from portolan.session import output_root
 from portolan.sources.files import sink_parquet
@@ -125,39 +124,36 @@ def staged_dir(spark: SparkSession, data_dir: str, table: str) -> str:
     return f"{output_root(spark, data_dir)}/staged/{table}"
 
 
-def _write_and_read(df: DataFrame, path: str) -> DataFrame:
-    sink_parquet(df, path)
-    return df.sparkSession.read.parquet(path)
+def _stage(spark: SparkSession, data_dir: str, table: str) -> DataFrame:
+    source, builder = staging.BUILDERS[table]
+    path = staged_dir(spark, data_dir, table)
+    sink_parquet(builder(read_raw(spark, data_dir, source)), path)
+    return spark.read.parquet(path)
 
 
 def stage_arrivals(spark: SparkSession, data_dir: str) -> DataFrame:
     """Build the staged arrival fact from raw arrival records and write it."""
-    return _write_and_read(inputs.arrivals(spark, data_dir),
-                           staged_dir(spark, data_dir, "immigration"))
+    return _stage(spark, data_dir, "immigration")
 
 
 def stage_port_locations(spark: SparkSession, data_dir: str) -> DataFrame:
     """Build the staged port dimension from the derived port list and write it."""
-    return _write_and_read(inputs.ports(spark, data_dir),
-                           staged_dir(spark, data_dir, "port_locations"))
+    return _stage(spark, data_dir, "port_locations")
 
 
 def stage_airport_codes(spark: SparkSession, data_dir: str) -> DataFrame:
     """Build the staged airport table and write it."""
-    return _write_and_read(inputs.airports(spark, data_dir),
-                           staged_dir(spark, data_dir, "airport_code"))
+    return _stage(spark, data_dir, "airport_code")
 
 
 def stage_temperature(spark: SparkSession, data_dir: str) -> DataFrame:
     """Build the staged US temperature table and write it."""
-    return _write_and_read(inputs.temperature(spark, data_dir),
-                           staged_dir(spark, data_dir, "temperature"))
+    return _stage(spark, data_dir, "temperature")
 
 
 def stage_demographics(spark: SparkSession, data_dir: str) -> DataFrame:
     """Build the staged demographics table with typed figures and ids and write it."""
-    return _write_and_read(inputs.demographics(spark, data_dir),
-                           staged_dir(spark, data_dir, "demographics"))
+    return _stage(spark, data_dir, "demographics")
 
 
 def _write_one(spark: SparkSession, data_dir: str, out_dir: str, name: str) -> int:

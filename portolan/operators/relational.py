@@ -1,18 +1,15 @@
-"""Relational operators over DataFrames.
+"""Relational operators that Spark has no single call for.
 
-Thin, named wrappers where Spark already has the operator, plus the few
-compositions these jobs need: a size-checked broadcast, reducing a lookup
-table to one row per key, and gap-free row numbering that does not funnel
-all rows through one task.
+A size-checked broadcast, reducing a lookup table to one row per key, and
+gap-free row numbering that does not funnel all rows through one task.
 """
 
 from __future__ import annotations
 
-from collections.abc import Iterable, Mapping, Sequence
+from collections.abc import Mapping, Sequence
 
-from pyspark.sql import Column, DataFrame, Window
+from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
-from pyspark.sql.types import DoubleType, FloatType
 
 from portolan.session import checkpoint_dir
 
@@ -29,123 +26,13 @@ _FIXED_WIDTH = {
 }
 
 
-def project_columns(df: DataFrame, cols: Sequence[str | tuple[str, str]]) -> DataFrame:
-    """Keep the listed columns in order; ``(name, alias)`` pairs rename."""
-    out = [F.col(c) if isinstance(c, str) else F.col(c[0]).alias(c[1]) for c in cols]
-    return df.select(*out)
+def sql_with_ctes(spark: SparkSession, sql: str, tables: Mapping[str, DataFrame]) -> DataFrame:
+    """Run ``sql`` (CTEs, aliases and ordinals allowed) over DataFrames.
 
-
-def drop_columns(df: DataFrame, cols: Iterable[str]) -> DataFrame:
-    return df.drop(*cols)
-
-
-def derive_columns(df: DataFrame, exprs: Mapping[str, Column]) -> DataFrame:
-    """Add columns, or replace existing ones in place, in one projection."""
-    return df.withColumns(dict(exprs))
-
-
-def rename_by_name(df: DataFrame, mapping: Mapping[str, str]) -> DataFrame:
-    return df.withColumnsRenamed(dict(mapping))
-
-
-def rename_by_position(df: DataFrame, names: Sequence[str]) -> DataFrame:
-    if len(names) != len(df.columns):
-        raise ValueError(f"expected {len(df.columns)} names, got {len(names)}")
-    return df.toDF(*names)
-
-
-def filter_equals(df: DataFrame, col: str, value) -> DataFrame:
-    """Rows whose ``col`` equals ``value`` exactly; NULL never matches."""
-    return df.where(F.col(col) == F.lit(value))
-
-
-def filter_greater(df: DataFrame, left: str, right: str) -> DataFrame:
-    return df.where(F.col(left) > F.col(right))
-
-
-def drop_null_subset(df: DataFrame, cols: Sequence[str]) -> DataFrame:
-    return df.na.drop(subset=list(cols))
-
-
-def drop_null_any(df: DataFrame) -> DataFrame:
-    """Drop rows with a NULL in any column or a NaN in a floating-point column."""
-    return df.na.drop(how="any")
-
-
-def double_columns(df: DataFrame) -> list[str]:
-    return [f.name for f in df.schema.fields if isinstance(f.dataType, (DoubleType, FloatType))]
-
-
-def distinct_rows(df: DataFrame) -> DataFrame:
-    """Whole-row duplicates removed; NULL equals NULL and NaN equals NaN.
-
-    The partial aggregate before the shuffle collapses copies inside each
-    task, so even a row repeated millions of times moves once per task.
-    """
-    return df.distinct()
-
-
-def distinct_values(df: DataFrame, col: str) -> DataFrame:
-    return df.select(col).distinct()
-
-
-def count_rows(df: DataFrame) -> DataFrame:
-    return df.agg(F.count(F.lit(1)).alias("count"))
-
-
-def group_count(df: DataFrame, keys: Sequence[str], name: str = "count") -> DataFrame:
-    """Rows per key combination; NULL is a group of its own."""
-    return df.groupBy(*keys).agg(F.count(F.lit(1)).alias(name))
-
-
-def group_avg(df: DataFrame, keys: Sequence[str], col: str, name: str | None = None) -> DataFrame:
-    return df.groupBy(*keys).agg(F.avg(col).alias(name or f"avg_{col}"))
-
-
-def group_sum(df: DataFrame, keys: Sequence[str], col: str, name: str | None = None) -> DataFrame:
-    return df.groupBy(*keys).agg(F.sum(col).alias(name or f"sum_{col}"))
-
-
-def distinct_over_group(df: DataFrame, keys: Sequence[str], aggs: Sequence[Column]) -> DataFrame:
-    """``SELECT DISTINCT`` over a grouped aggregate.
-
-    Every group key is in the output, so the rows are already distinct and
-    the optimizer drops the extra step; kept for queries written that way.
-    """
-    return df.groupBy(*keys).agg(*aggs).distinct()
-
-
-def sql_with_ctes(spark, sql: str, tables: Mapping[str, DataFrame]) -> DataFrame:
-    """Run ``sql`` (CTEs, aliases and ordinals allowed) over DataFrames named in ``tables``.
-
-    Each DataFrame is registered as a temporary view under its name for the
-    time it takes to analyse the query; the result keeps its own resolved
-    plan, so the views are dropped again before it is returned.
+    ``{name}`` in the text stands for the DataFrame of that name in ``tables``.
+    Views of the session stay as they are.
     """
-    made = []
-    try:
-        for name, df in tables.items():
-            df.createOrReplaceTempView(name)
-            made.append(name)
-        return spark.sql(sql)
-    finally:
-        for name in made:
-            spark.catalog.dropTempView(name)
-
-
-def sort_desc(df: DataFrame, col: str) -> DataFrame:
-    return df.orderBy(F.col(col).desc())
-
-
-def top_k(df: DataFrame, order: Sequence[Column], k: int) -> DataFrame:
-    """The first ``k`` rows in ``order``; planned as a per-task top-k merge."""
-    return df.orderBy(*order).limit(k)
-
-
-def preview(df: DataFrame, n: int = 20, order_by: Sequence[Column] | None = None) -> DataFrame:
-    """A repeatable first page: sort by ``order_by`` (all columns by default)."""
-    order = list(order_by) if order_by else [F.col(c).asc_nulls_first() for c in df.columns]
-    return df.orderBy(*order).limit(n)
+    return spark.sql(sql, **tables)
 
 
 def value_bytes(df: DataFrame) -> Column:

@@ -15,7 +15,7 @@ from collections.abc import Sequence
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
-from portolan.operators.relational import broadcast_if_bounded
+from portolan.operators.relational import broadcast_if_bounded, identity_id
 
 # Code-list names used in the files.
 COUNTRY_FORMAT = "i94cntyl"
@@ -161,14 +161,12 @@ def classify_entries(entries: DataFrame) -> DataFrame:
 def file_order(files: DataFrame) -> DataFrame:
     """Files with their sequence number and predecessor, by arrival then id.
 
-    One row per file, so the ordering window runs over file metadata only.
+    ``seq`` counts from 0 without gaps, over any number of files.
     """
-    w = Window.orderBy("received_at", "file_id")
-    return files.select(
-        "file_id", "received_at",
-        F.row_number().over(w).alias("seq"),
-        F.lag("file_id").over(w).alias("prev_file_id"),
-    )
+    order = [F.col("received_at").asc_nulls_first(), F.col("file_id").asc_nulls_first()]
+    numbered = identity_id(files.select("file_id", "received_at"), order, "seq")
+    before = numbered.select((F.col("seq") + 1).alias("seq"), F.col("file_id").alias("prev_file_id"))
+    return numbered.join(before, "seq", "left").select("file_id", "received_at", "seq", "prev_file_id")
 
 
 def first_entry_per_code(entries: DataFrame, keys: Sequence[str] = ("file_id", "format", "code")) -> DataFrame:

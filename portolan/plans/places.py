@@ -6,6 +6,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from portolan.operators.graph import connected_components
+from portolan.operators.relational import broadcast_if_bounded
 
 
 def city_key(c) -> F.Column:
@@ -37,4 +38,4 @@ def city_link_components(ports: DataFrame, airports_raw: DataFrame) -> DataFrame
     nodes, edges = place_graph(ports, airports_raw)
     comps = connected_components(nodes, edges)
     sizes = comps.groupBy("component").agg(F.count(F.lit(1)).alias("size"))
-    return comps.join(sizes, "component").select("node", "component", F.col("size").cast("bigint"))
+    return comps.join(broadcast_if_bounded(sizes), "component").select("node", "component", F.col("size").cast("bigint"))

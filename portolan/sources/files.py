@@ -67,20 +67,6 @@ def sink_parquet(df: DataFrame, path: str, partition_by: list[str] | None = None
     writer.parquet(path)
 
 
-def sink_parquet_partition(df: DataFrame, path: str, partition_by: list[str]) -> None:
-    """Replace only the partitions of ``path`` that ``df`` holds rows for.
-
-    Uses dynamic partition overwrite: other partitions stay as they were,
-    and writing the same rows again gives the same partition.
-    """
-    (
-        df.write.mode("overwrite")
-        .option("partitionOverwriteMode", "dynamic")
-        .partitionBy(*partition_by)
-        .parquet(path)
-    )
-
-
 def sink_csv(df: DataFrame, path: str, index_column: str | None = None,
              partition_by: list[str] | None = None) -> None:
     """Write ``df`` as comma files with a header, keeping blanks in values.

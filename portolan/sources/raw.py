@@ -1,35 +1,38 @@
-"""Access to the raw input tables, one Parquet dataset per table."""
+"""Access to the raw input tables, as Parquet or as the comma files they are published in."""
 
 from __future__ import annotations
 
-from dataclasses import dataclass
+import re
 
 from pyspark.sql import DataFrame, SparkSession
 
-from portolan.specs import RAW_TABLES
+from portolan.sources.files import scan_csv_delimited
+
+#: ``portolan.source.NAME`` names the file or folder of raw table ``NAME``.
+SOURCE_CONF = "portolan.source"
+#: Raw tables whose text files are not separated by commas.
+SEPARATORS = {"city_demographics": ";"}
 
 
 def read_raw(spark: SparkSession, data_dir: str, name: str) -> DataFrame:
-    """Read raw table ``name`` stored as ``NAME.parquet`` under ``data_dir``.
+    """Read raw table ``name``, by default ``NAME.parquet`` under ``data_dir``.
 
     The path may be a single file or a folder of part files, on any file
     system Spark can reach. The read is lazy, so filters and column pruning
-    reach the scan.
+    reach the scan. The setting ``portolan.source.NAME`` puts another path in
+    its place; one that ends in ``.csv`` or ``.csv.gz`` is read as text with a header.
     """
-    return spark.read.parquet(f"{data_dir.rstrip('/')}/{name}.parquet")
-
+    path = spark.conf.get(f"{SOURCE_CONF}.{name}", None) or f"{data_dir.rstrip('/')}/{name}.parquet"
+    if not re.search(r"\.csv(\.gz)?/?$", path):
+        return spark.read.parquet(path)
+    table = scan_csv_delimited(spark, path, SEPARATORS.get(name, ","))
+    return table.toDF(*[column_name(c) for c in table.columns])
 
-@dataclass
-class RawTables:
-    """Lazy handles on the raw tables of one input folder."""
 
-    spark: SparkSession
-    data_dir: str
+def column_name(header: str) -> str:
+    """``Male Population`` and ``Foreign-born`` as ``male_population`` and ``foreign_born``.
 
-    def __getattr__(self, name: str) -> DataFrame:
-        if name in RAW_TABLES:
-            return read_raw(self.spark, self.data_dir, name)
-        raise AttributeError(name)
-
-    def table(self, name: str) -> DataFrame:
-        return read_raw(self.spark, self.data_dir, name)
+    Spark ignores the case of column names, so headers of one word stay as they are.
+    """
+    words = re.split(r"[^0-9A-Za-z_]+", header.strip())
+    return "_".join(words).lower() if len(words) > 1 else words[0]

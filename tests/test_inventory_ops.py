@@ -3,13 +3,7 @@ from pyspark.sql import functions as F
 from portolan.functions import sas_days_to_date
 from portolan.functions.udf import sas_days_to_date_udf
 from portolan.jobs import inputs
-from portolan.operators.relational import (
-    distinct_over_group,
-    drop_null_any,
-    filter_greater,
-    rename_by_position,
-    sql_with_ctes,
-)
+from portolan.operators.relational import sql_with_ctes, surrogate_id
 from portolan.plans import analyses
 
 
@@ -26,22 +20,19 @@ def test_sql_over_named_frames_matches_plan(spark, small_dir):
     arrivals = inputs.arrivals(spark, small_dir)
     ports = inputs.ports(spark, small_dir, with_id=False)
     sql = """
-        WITH per_port AS (SELECT port, count(*) AS n FROM immigration GROUP BY port)
+        WITH per_port AS (SELECT port, count(*) AS n FROM {immigration} GROUP BY port)
         SELECT p.port AS port_of_entry, l.port_city AS city, sum(p.n) AS number_of_tourists
-        FROM per_port p LEFT JOIN port_locations l ON l.port_code = p.port
+        FROM per_port p LEFT JOIN {port_locations} l ON l.port_code = p.port
         GROUP BY 1, 2 ORDER BY 3 DESC, 1 ASC NULLS LAST, 2 ASC NULLS LAST LIMIT 5
     """
+    spark.range(3).createOrReplaceTempView("immigration")
     via_sql = sql_with_ctes(spark, sql, {"immigration": arrivals, "port_locations": ports})
-    assert not spark.catalog.tableExists("immigration")
+    assert spark.table("immigration").count() == 3
+    spark.catalog.dropTempView("immigration")
     expected = analyses.busiest_ports(arrivals, ports)
     assert [tuple(r) for r in via_sql.collect()] == [tuple(r) for r in expected.collect()]
 
 
-def test_small_operators(spark):
-    df = spark.createDataFrame([("a", 1, 2.0), ("a", 3, None), ("b", 5, float("nan")), ("b", 7, 1.0)],
-                               "k string, v int, d double")
-    assert sorted(r.v for r in drop_null_any(df).collect()) == [1, 7]
-    assert filter_greater(df, "v", "d").count() == 1
-    assert rename_by_position(df, ["x", "y", "z"]).columns == ["x", "y", "z"]
-    grouped = distinct_over_group(df, ["k"], [F.sum("v").alias("s")])
-    assert sorted(tuple(r) for r in grouped.collect()) == [("a", 4), ("b", 12)]
+def test_row_ids_are_unique(spark):
+    ids = [r.id for r in surrogate_id(spark.range(100, numPartitions=7).withColumnRenamed("id", "v")).collect()]
+    assert len(set(ids)) == 100
