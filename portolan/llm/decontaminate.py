@@ -23,7 +23,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.types import StringType
 
-from portolan.llm.common import as_bytes, map_batches, type_of
+from portolan.llm.common import as_bytes, map_batches, text_key, type_of
 
 WINDOW_WORDS = 10
 #: Most words in one automaton; about 100 MB in a worker.
@@ -237,11 +237,13 @@ def remove_leaks(docs: DataFrame, items: DataFrame, window: int = WINDOW_WORDS,
                  block_words: int = BLOCK_WORDS) -> DataFrame:
     """``docs`` with every leaked stretch of words cut out of ``text``; all columns stay.
 
-    Text outside those stretches is unchanged. ``doc_id`` must be unique.
+    Text outside those stretches is unchanged. Texts that share an id, or have
+    none, are told apart.
     """
-    leaks = find_leaks(docs, items, window, block_words).where(F.size("spans") > 0).select(
-        F.col("doc_id").alias("_doc"), F.col("spans").alias("_spans"))
-    joined = docs.join(leaks, docs["doc_id"] == leaks["_doc"], "left")
+    keyed = docs.select(text_key(docs).alias("doc_id"), "text")
+    leaks = find_leaks(keyed, items, window, block_words).where(F.size("spans") > 0).select(
+        F.col("doc_id").alias("_doc"), F.col("spans").alias("_spans")).dropDuplicates(["_doc"])
+    joined = docs.join(leaks, text_key(docs) == leaks["_doc"], "left")
     cut = F.when(F.col("_spans").isNull(), docs["text"]).otherwise(_cut(docs["text"], F.col("_spans")))
     return joined.withColumn("text", cut).select(*docs.columns)
 

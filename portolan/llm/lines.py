@@ -18,7 +18,7 @@ import xxhash
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from portolan.llm.common import map_batches, type_of, written
+from portolan.llm.common import map_batches, text_key, type_of, written
 
 MIN_WORDS = 50
 
@@ -71,10 +71,11 @@ def remove_repeated_lines(docs: DataFrame, min_words: int = MIN_WORDS) -> DataFr
     Lines are equal if they are after trimming. The first place, by document
     id and line number, keeps its lines. All columns stay, and an array
     ``removed_lines`` names the deleted lines, numbered from 0. NULL and empty
-    texts stay as they are. ``doc_id`` must be unique.
+    texts stay as they are. Texts that share an id, or have none, are told apart;
+    rows repeated whole are treated alike.
     """
-    ranges = repeated_lines(docs, min_words).withColumnsRenamed({"doc_id": "_doc", "ranges": "_ranges"})
-    joined = docs.join(ranges, docs["doc_id"] == ranges["_doc"], "left")
+    ranges = repeated_lines(docs.select(text_key(docs).alias("doc_id"), "text"), min_words).withColumnsRenamed({"doc_id": "_doc", "ranges": "_ranges"})
+    joined = docs.join(ranges, text_key(docs) == ranges["_doc"], "left")
     numbers = F.array_sort(F.array_distinct(F.flatten(F.transform("_ranges", lambda r: F.sequence(r["first"], r["last"])))))
     gone = F.coalesce(numbers, F.array().cast("array<int>"))
     kept = F.array_join(F.filter(F.split("text", "\n", -1), lambda line, at: ~F.array_contains("removed_lines", at)), "\n")

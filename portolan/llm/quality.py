@@ -147,6 +147,9 @@ def quality_scores(docs: DataFrame, labels: DataFrame) -> DataFrame:
 
 
 def keep_good(docs: DataFrame, labels: DataFrame) -> DataFrame:
-    """The documents predicted to be good; all columns stay."""
+    """The documents predicted to be good; all columns stay.
+
+    Rows that share an id stay if one of them is good. Documents without an id go.
+    """
     good = quality_scores(docs, labels).where("predicted = 1").select("doc_id")
     return docs.join(good, "doc_id", "left_semi").select(*docs.columns)

@@ -178,16 +178,18 @@ def near_duplicates(docs: DataFrame, shingle: int = SHINGLE_WORDS, max_distance:
 
     ``component_id`` is the smallest ``doc_id`` that can be reached over links
     of at most ``max_distance`` bits, the document itself included. NULL and
-    empty texts have fingerprint 0 and are linked like any other.
+    empty texts have fingerprint 0 and are linked like any other. Rows that
+    share an id count as one document. A document without an id links nothing;
+    it gets the group of its fingerprint, or NULL if no other document has it.
     """
     marked = written(fingerprints(docs, shingle), "fingerprints")
-    groups = written(marked.groupBy("simhash").agg(F.min("doc_id").alias("node")), "distinct-fingerprints")
+    groups = written(marked.groupBy("simhash").agg(F.min("doc_id").alias("node")).where("node is not null"), "distinct-fingerprints")
     links = find_links(groups, max_distance)
     first, second = (groups.select(F.col("simhash").alias(end), F.col("node").alias(name))
                      for end, name in (("a", "src"), ("b", "dst")))
     edges = links.join(first, "a").join(second, "b").select("src", "dst")
     owners = connected_components(groups, edges)
-    return (marked.join(groups, "simhash").join(owners, "node")
+    return (marked.join(groups, "simhash", "left").join(owners, "node", "left")
             .select("doc_id", "simhash", F.col("component").alias("component_id")))
 
 
@@ -198,6 +200,9 @@ def near_duplicate_report(docs: DataFrame) -> DataFrame:
 
 
 def keep_one_each(docs: DataFrame, shingle: int = SHINGLE_WORDS, max_distance: int = MAX_DISTANCE) -> DataFrame:
-    """The document with the smallest id of every near-duplicate group; all columns stay."""
+    """The document with the smallest id of every near-duplicate group; all columns stay.
+
+    Rows that share an id stay or go together. Documents without an id go.
+    """
     kept = near_duplicates(docs, shingle, max_distance).where(F.col("doc_id") == F.col("component_id"))
     return docs.join(kept.select("doc_id"), "doc_id", "left_semi").select(*docs.columns)

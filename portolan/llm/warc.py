@@ -18,6 +18,7 @@ import re
 from collections.abc import Iterator
 from datetime import datetime, timezone
 from urllib.parse import quote, unquote
+from uuid import uuid4
 
 import pyarrow as pa
 from pyspark.sql import DataFrame, SparkSession
@@ -62,15 +63,16 @@ def _record(kind: str, headers: list[tuple[str, object]], block: list[bytes | me
 
 def records_of(page_id, url: str | None, payload: memoryview, refers_to, date: str,
                chunk_bytes: int = CHUNK_BYTES) -> Iterator[bytes]:
-    """The WARC records that hold one page."""
-    name = quote(str(page_id), safe="")
+    """The WARC records that hold one page; one without an id gets a random record name."""
+    group = uuid4()
+    name = f"urn:uuid:{group}" if page_id is None else f"urn:page:{quote(str(page_id), safe='')}"
     target = None if url is None else quote(url, safe=":/?#[]@!$&'()*+,;=%~")
     http = (f"HTTP/1.1 200 OK\r\nContent-Type: text/html; charset=UTF-8\r\n"
             f"Content-Length: {len(payload)}\r\n\r\n").encode()
     common = [("WARC-Date", date), ("WARC-Target-URI", target)]
     if refers_to is not None:
         yield _record("revisit", [
-            ("WARC-Record-ID", f"<urn:page:{name}>"), *common, ("WARC-Profile", _REVISIT),
+            ("WARC-Record-ID", f"<{name}>"), *common, ("WARC-Profile", _REVISIT),
             ("WARC-Refers-To", f"<urn:page:{quote(str(refers_to), safe='')}>"),
             ("WARC-Payload-Digest", f"sha256:{hashlib.sha256(payload).hexdigest()}"),
             ("Content-Type", "application/http; msgtype=response")], [http])
@@ -79,38 +81,43 @@ def records_of(page_id, url: str | None, payload: memoryview, refers_to, date: s
     for number, (data, so_far) in enumerate(parts, 1):
         first, last = number == 1, number == len(parts)
         yield _record("response" if first else "continuation", [
-            ("WARC-Record-ID", f"<urn:page:{name}>" if first else f"<urn:page:{name}:{number}>"), *common,
+            ("WARC-Record-ID", f"<{name}>" if first else f"<{name}:{number}>"), *common,
             ("WARC-Payload-Digest", f"sha256:{parts[-1][1]}" if first else None),
             ("WARC-Segment-Number", number if len(parts) > 1 else None),
-            ("WARC-Segment-Origin-ID", None if first else f"<urn:page:{name}>"),
+            ("WARC-Segment-Origin-ID", None if first else f"<{name}>"),
             ("WARC-Segment-Total-Length", len(payload) + len(http) if last and not first else None),
+            ("X-Segment-Group", group if len(parts) > 1 else None),
             ("X-Digest-So-Far", f"sha256:{so_far}"),
             ("Content-Type", "application/http; msgtype=response" if first else None)],
             [http, data] if first else [data])
 
 
 def assign_records(pages: DataFrame, revisit_bytes: int = REVISIT_BYTES) -> DataFrame:
-    """``(page_id, refers_to)`` for the pages whose payload another page already holds.
+    """``(page_id, text_hash, refers_to)`` for the pages whose payload another page already holds.
 
     Of pages with equal payloads of at least ``revisit_bytes`` bytes, the one
     with the smallest id stays in full and the others refer to it.
     """
     payload = F.encode("html", "UTF-8")
-    digests = pages.where(F.octet_length(payload) >= revisit_bytes).select("page_id", F.sha2(payload, 256).alias("digest"))
+    digests = pages.where(F.octet_length(payload) >= revisit_bytes).select(
+        "page_id", F.xxhash64("html").alias("text_hash"), F.sha2(payload, 256).alias("digest"))
     first = (digests.groupBy("digest").agg(F.min("page_id").alias("refers_to"), F.count(F.lit(1)).alias("copies"))
              .where("copies > 1").drop("copies"))
-    return digests.join(first, "digest").where(F.col("page_id") != F.col("refers_to")).select("page_id", "refers_to")
+    return digests.join(first, "digest").where(F.col("page_id") != F.col("refers_to")).select(
+        "page_id", "text_hash", "refers_to").distinct()
 
 
 def write_archives(pages: DataFrame, path: str, chunk_bytes: int = CHUNK_BYTES,
                    revisit_bytes: int = REVISIT_BYTES) -> None:
     """Write ``pages`` (``page_id``, ``url``, ``html``) as compressed WARC files in the new folder ``path``.
 
-    A NULL ``html`` is an empty payload. ``page_id`` must be unique and not NULL.
+    A NULL ``html`` is an empty payload. A page without an id is stored in full.
+    Rows that repeat an id are stored one by one, each with its own payload.
     """
     date = datetime.now(timezone.utc).strftime("%Y-%m-%dT%H:%M:%SZ")
     repeats = broadcast_if_bounded(assign_records(pages, revisit_bytes))
-    full = pages.join(repeats, "page_id", "left").select(
+    full = pages.select("page_id", "url", "html", F.xxhash64("html").alias("text_hash")).join(
+        repeats, ["page_id", "text_hash"], "left").select(
         "page_id", "url", F.coalesce(F.encode("html", "UTF-8"), F.lit(b"")).alias("payload"), "refers_to")
 
     def make():
@@ -137,15 +144,20 @@ def parse_record(value: bytes) -> dict:
     if kind != "continuation":
         http, _, data = data.partition(b"\r\n\r\n")
         total = int(http.rpartition(b" ")[2])
-    page = lambda name: unquote(field[name].removeprefix("<urn:page:").removesuffix(">")) if name in field else None
+
+    def page(name: str) -> str | None:
+        value = field.get(name, "")
+        return unquote(value.removeprefix("<urn:page:").removesuffix(">")) if value.startswith("<urn:page:") else None
+
     number = int(field.get("WARC-Segment-Number", 1))
-    return {"page": page("WARC-Segment-Origin-ID") or page("WARC-Record-ID"), "kind": kind, "chunk": number,
+    name = "WARC-Segment-Origin-ID" if kind == "continuation" else "WARC-Record-ID"
+    return {"page": page(name), "segments": field.get("X-Segment-Group"), "kind": kind, "chunk": number,
             "last": "WARC-Segment-Number" not in field or "WARC-Segment-Total-Length" in field, "data": data,
             "total": total, "refers_to": page("WARC-Refers-To"), "so_far": field.get("X-Digest-So-Far"),
             "digest": field.get("WARC-Payload-Digest")}
 
 
-_CHUNK_TABLE = ("page string, kind string, chunk int, last boolean, data binary, total bigint, refers_to string, "
+_CHUNK_TABLE = ("page string, segments string, kind string, chunk int, last boolean, data binary, total bigint, refers_to string, "
                 "so_far string, digest string")
 
 
@@ -164,7 +176,7 @@ def read_chunks(spark: SparkSession, path: str) -> DataFrame:
 def check_payloads(chunk_rows: DataFrame, id_type: str = "bigint") -> DataFrame:
     """One row per page, after its chunks were read in order against their digests.
 
-    Chunks are sorted by page and number, and only the running digest is kept
+    Chunks are sorted by payload and number, and only the running digest is kept
     from one to the next. A missing chunk or a digest that differs is an error.
     """
     def make():
@@ -176,7 +188,7 @@ def check_payloads(chunk_rows: DataFrame, id_type: str = "bigint") -> DataFrame:
                 if r["chunk"] == 1:
                     state.update(sum=hashlib.sha256(), size=0, next=1, first=r)
                 first = state["first"]
-                if first is None or r["chunk"] != state["next"] or r["page"] != first["page"]:
+                if first is None or r["chunk"] != state["next"] or r["segments"] != first["segments"]:
                     raise ValueError(f"page {r['page']}: chunk {r['chunk']} does not follow the one before")
                 state["sum"].update(r["data"])
                 state["size"] += len(r["data"])
@@ -193,10 +205,10 @@ def check_payloads(chunk_rows: DataFrame, id_type: str = "bigint") -> DataFrame:
         return work
 
     schema = "page string, payload_bytes bigint, payload_digest string, record_type string, refers_to string"
-    whole, cut = F.col("last") & (F.col("chunk") == 1), ["page", "chunk"]
+    whole, cut = F.col("last") & (F.col("chunk") == 1), ["segments", "chunk"]
     # Payloads of one chunk are checked where they are read; only longer ones move.
     rows = map_batches(chunk_rows.where(whole), schema, make).unionByName(
-        map_batches(chunk_rows.where(~whole).repartition("page").sortWithinPartitions(*cut), schema, make))
+        map_batches(chunk_rows.where(~whole).repartition("segments").sortWithinPartitions(*cut), schema, make))
     return rows.select(F.col("page").cast(id_type).alias("page_id"), "payload_bytes", "payload_digest", "record_type",
                        F.col("refers_to").cast(id_type).alias("refers_to"))
 

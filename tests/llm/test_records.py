@@ -22,6 +22,17 @@ def test_archives_round_trip(spark):
     assert warc.archive_round_trip(pages.where("false")).count() == 0
 
 
+def test_pages_without_an_id_and_repeated_rows(spark):
+    long, other = "long page " * 20_000, "other page " * 20_000
+    rows = [(None, None, long), (None, None, other), (None, None, None), (1, "u", long), (1, "u", long), (2, "u", long), (2, "u", long),
+            (2, "v", other), (3, None, other)]
+    pages = spark.createDataFrame(rows, "page_id long, url string, html string").repartition(2)
+    got = sorted(((r.page_id, r.payload_bytes, r.record_type, r.refers_to) for r in warc.archive_round_trip(pages).collect()), key=str)
+    assert got == sorted([(None, len(long), "response", None), (None, len(other), "response", None), (None, 0, "response", None),
+                          *[(1, len(long), "response", None)] * 2, *[(2, len(long), "revisit", 1)] * 2,
+                          (2, len(other), "response", None), (3, len(other), "revisit", 2)], key=str)
+
+
 def test_running_digests():
     data = bytes(range(256)) * 10
     parts = list(warc.chunks(memoryview(data), 1000))

@@ -204,6 +204,26 @@ def test_quality_ranking(spark):
     assert all(got[i][2] == q for i, q, _ in labels)
 
 
+def test_repeated_and_missing_ids(spark):
+    """Made-up documents: a repeated row, an id with two texts, and texts without an id."""
+    words = [" ".join(f"{c}{i}" for i in range(60)) for c in "pqr"]
+    item = spark.createDataFrame([(1, words[1])], "item_id long, text string")
+    rows = [(1, words[0]), (2, f"x\n{words[0]}"), (2, "short"), (3, f"a {words[1]} b"), (3, f"a {words[1]} b"), (3, "c"),
+            (None, f"y\n{words[0]}"), (None, f"d {words[1]}"), (None, words[2])]
+    table = spark.createDataFrame(rows, "doc_id long, text string")
+    texts = lambda df: sorted((tuple(r)[:2] for r in df.collect()), key=str)
+    assert texts(decontaminate.remove_leaks(table, item)) == sorted(
+        [*rows[:3], (3, "a  b"), (3, "a  b"), (3, "c"), rows[6], (None, "d "), rows[8]], key=str)
+    # Rows without an id come first, so theirs is the place that keeps the passage.
+    assert texts(lines.remove_repeated_lines(table)) == sorted(
+        [(1, ""), (2, "x"), *rows[2:]], key=str)
+    groups = simhash.near_duplicates(table)
+    assert groups.count() == len(rows)
+    assert {r.component_id for r in groups.where("doc_id is null").collect()} == {None}
+    apart = table.where("text not like 'x%'")  # that text is a near copy of document 1
+    assert sorted(r.doc_id for r in simhash.keep_one_each(apart).collect()) == [1, 2, 3, 3, 3]
+
+
 def test_empty_tables(spark, nothing):
     definition = open(os.path.join(os.environ["TOKENIZER_DIR"], "word_bpe_49k.json"), encoding="utf-8").read()
     items, labels = spark.createDataFrame([], "item_id long, text string"), spark.createDataFrame([], "doc_id long, quality int")
