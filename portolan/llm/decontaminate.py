@@ -174,26 +174,30 @@ def find_leaks(docs: DataFrame, items: DataFrame, window: int = WINDOW_WORDS,
                block_words: int = BLOCK_WORDS) -> DataFrame:
     """Words of ``docs`` that repeat ``window`` consecutive words of a test item.
 
-    Returns ``(doc_id, n_words, spans, items)`` for every document: ``spans``
+    Returns ``(doc_id, n_words, spans, items, text_hash)`` for every document: ``spans``
     are the leaked stretches as zero-based word positions, both ends included,
     and ``items`` the ids of the items they come from. An item shorter than
     ``window`` counts as one window; an item or a document without words, or
     with NULL text, matches nothing. An item without an id marks words but is
-    not listed. Repeated item ids count as one item.
+    not listed. Repeated item ids count as one item. Documents that share an id,
+    or have none, keep a row each.
     """
-    sc, found, several = docs.sparkSession.sparkContext, None, False
+    sc, found, blocks = docs.sparkSession.sparkContext, None, 0
     schema = (f"doc_id {type_of(docs, 'doc_id')}, n_words bigint, spans {_SPANS}, "
-              f"items array<{type_of(items, 'item_id')}>")
+              f"items array<{type_of(items, 'item_id')}>, text_hash bigint")
+    texts = docs.select("doc_id", "text", F.xxhash64("text").alias("text_hash"))
     for automaton in item_blocks(items, window, block_words):
-        part = map_batches(docs.select("doc_id", "text"), schema, _matcher(sc.broadcast(automaton)), text="text")
+        part = map_batches(texts, schema, _matcher(sc.broadcast(automaton)), text="text")
         found = part if found is None else found.unionByName(part)
-        several = found is not part
-    if not several:
+        blocks += 1
+    if blocks == 1:
         return found
-    return (found.groupBy("doc_id").agg(F.max("n_words").alias("n_words"),
-                                        F.flatten(F.collect_list("spans")).alias("spans"),
-                                        F.array_distinct(F.flatten(F.collect_list("items"))).alias("items"))
-            .withColumn("spans", _merged("spans")))
+    copies = (F.count(F.lit(1)) / blocks).cast("int")  # rows repeated whole
+    return (found.groupBy("doc_id", "text_hash").agg(
+        F.max("n_words").alias("n_words"), F.array_distinct(F.flatten(F.collect_set("spans"))).alias("spans"),
+        F.array_distinct(F.flatten(F.collect_set("items"))).alias("items"), copies.alias("copies"))
+        .withColumn("copies", F.explode(F.array_repeat("copies", F.col("copies"))))
+        .select("doc_id", "n_words", _merged("spans").alias("spans"), "items", "text_hash"))
 
 
 def _merged(name: str) -> F.Column:
@@ -219,7 +223,7 @@ def _matcher(shared):
                 counts.append(len(words))
                 spans.append([{"first": a, "last": b} for a, b in where])
                 items.append([x for x in which if x is not None])
-            return [batch.column("doc_id"), counts, spans, items]
+            return [batch.column("doc_id"), counts, spans, items, batch.column("text_hash")]
         return match
     return make
 
@@ -240,9 +244,8 @@ def remove_leaks(docs: DataFrame, items: DataFrame, window: int = WINDOW_WORDS,
     Text outside those stretches is unchanged. Texts that share an id, or have
     none, are told apart.
     """
-    keyed = docs.select(text_key(docs).alias("doc_id"), "text")
-    leaks = find_leaks(keyed, items, window, block_words).where(F.size("spans") > 0).select(
-        F.col("doc_id").alias("_doc"), F.col("spans").alias("_spans")).dropDuplicates(["_doc"])
+    leaks = find_leaks(docs, items, window, block_words).where(F.size("spans") > 0).select(
+        F.struct("doc_id", "text_hash").alias("_doc"), F.col("spans").alias("_spans")).dropDuplicates(["_doc"])
     joined = docs.join(leaks, text_key(docs) == leaks["_doc"], "left")
     cut = F.when(F.col("_spans").isNull(), docs["text"]).otherwise(_cut(docs["text"], F.col("_spans")))
     return joined.withColumn("text", cut).select(*docs.columns)

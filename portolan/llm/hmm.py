@@ -273,8 +273,8 @@ def baum_welch_pass(encoded: DataFrame, model: Hmm, overall: np.ndarray) -> Hmm:
 
 
 def held_out(doc_id: str = "doc_id") -> Column:
-    """Whether a document is kept out of training: a seventh, by the CRC-32 of its id as text."""
-    return F.crc32(F.col(doc_id).cast("string").cast("binary")) % 7 == 2
+    """Whether a document is kept out of training: a seventh, by the CRC-32 of its id as text. One without an id is not."""
+    return F.coalesce(F.crc32(F.col(doc_id).cast("string").cast("binary")) % 7 == 2, F.lit(False))
 
 
 def text_likelihood(docs: DataFrame, passes: int = PASSES) -> DataFrame:
@@ -283,7 +283,7 @@ def text_likelihood(docs: DataFrame, passes: int = PASSES) -> DataFrame:
     Returns ``(doc_id, held_out, n_tokens, n_known, train_tokens, base_score,
     score)``. ``base_score`` is the unigram model with one added to each
     count, ``score`` the hidden Markov model. A NULL or empty text is the end
-    token alone. ``doc_id`` must be unique.
+    token alone. Rows that share an id, or have none, are scored one by one.
     """
     spark = docs.sparkSession
     share = spark.sparkContext.broadcast
@@ -300,7 +300,8 @@ def text_likelihood(docs: DataFrame, passes: int = PASSES) -> DataFrame:
     n_tokens = int(known.counts[:known.n_own].sum() + tokens.sum())
     n_words = known.n_own + int(kinds.sum())
 
-    encoded = written(encode(docs, share(known), share((tokens, kinds)), n_tokens, n_words), "encoded")
+    encoded = written(encode(docs, share(known), share((tokens, kinds)), n_tokens, n_words)
+                      .withColumn("row", F.monotonically_increasing_id()), "encoded")
     overall = np.concatenate((known.counts[:known.n_own], tokens)) + 1.0
     overall /= overall.sum()
     train = encoded.where(~held_out()).select("doc_id", "codes")
@@ -318,20 +319,20 @@ def _scores(encoded: DataFrame, counts: DataFrame, model, shared_totals, n_token
             return [*(batch[c] for c in plain), pa.array(found)]
         return work
 
-    plain = ["doc_id", "n_tokens", "n_known", "base", "split"]
+    plain = ["row", "doc_id", "n_tokens", "n_known", "base", "split"]
     kind = type_of(encoded, "doc_id")
-    symbols = map_batches(encoded.select(*plain, "codes"), f"doc_id {kind}, n_tokens bigint, n_known bigint, base double, "
+    symbols = map_batches(encoded.select(*plain, "codes"), f"row bigint, doc_id {kind}, n_tokens bigint, n_known bigint, base double, "
                           "split double, path double", make, text="codes")
     tokens, kinds = shared_totals.value
     below = F.element_at(F.lit([float(x) for x in np.log10(tokens + kinds + 1)]),
                          (F.crc32(F.substring("word", -3, 3)) % SHARED_SYMBOLS + 1).cast("int"))
-    rare = encoded.select("doc_id", F.explode("rest").alias("word")).join(counts, "word", "left")
+    rare = encoded.select("row", F.explode("rest").alias("word")).join(counts, "word", "left")
     times = F.log10(F.coalesce("n", F.lit(0)) + 1)
-    rest = rare.groupBy("doc_id").agg(
+    rest = rare.groupBy("row").agg(
         F.count("n").alias("rare_known"), F.sum(times - float(np.log10(n_tokens + n_words + 1))).alias("rare_base"),
         F.sum(times - below).alias("rare_split"))
     none = F.lit(0)
-    return symbols.join(rest, "doc_id", "left").select(
+    return symbols.join(rest, "row", "left").select(
         "doc_id", held_out().alias("held_out"), "n_tokens", (F.col("n_known") + F.coalesce("rare_known", none)).alias("n_known"),
         F.lit(n_tokens).cast("bigint").alias("train_tokens"), (F.col("base") + F.coalesce("rare_base", none)).alias("base_score"),
         (F.col("path") + F.col("split") + F.coalesce("rare_split", none)).alias("score"))

@@ -20,7 +20,7 @@ from pyspark.ml.functions import array_to_vector
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from portolan.llm.common import as_bytes, map_batches, type_of, written
+from portolan.llm.common import as_bytes, map_batches, text_key, type_of, written
 
 #: Score that the quantile cut is mapped to.
 CUT_SCORE = 0.3
@@ -55,13 +55,14 @@ def features_of(text: bytes) -> np.ndarray:
 
 
 def text_features(docs: DataFrame) -> DataFrame:
-    """``(doc_id, features)`` for every whole text."""
+    """``(doc_id, text_hash, features)`` for every whole text."""
     def make():
         def work(batch: pa.RecordBatch) -> list:
-            return [batch["doc_id"], [features_of(t) for t in as_bytes(batch["text"])]]
+            return [batch["doc_id"], batch["text_hash"], [features_of(t) for t in as_bytes(batch["text"])]]
         return work
 
-    return map_batches(docs.select("doc_id", "text"), f"doc_id {type_of(docs, 'doc_id')}, features array<double>", make, text="text")
+    schema = f"doc_id {type_of(docs, 'doc_id')}, text_hash bigint, features array<double>"
+    return map_batches(docs.select("doc_id", F.xxhash64("text").alias("text_hash"), "text"), schema, make, text="text")
 
 
 @dataclass
@@ -129,12 +130,12 @@ def quantile_cut(scored: DataFrame, counts: dict[int, int]) -> float:
 
 
 def held_out(doc_id: str = "doc_id") -> Column:
-    """Whether a document is kept out of training: a fifth, by the CRC-32 of its id as text."""
-    return F.crc32(F.col(doc_id).cast("string").cast("binary")) % 5 == 0
+    """Whether a document is kept out of training: a fifth, by the CRC-32 of its id as text. One without an id is not."""
+    return F.coalesce(F.crc32(F.col(doc_id).cast("string").cast("binary")) % 5 == 0, F.lit(False))
 
 
 def quality_scores(docs: DataFrame, labels: DataFrame) -> DataFrame:
-    """``(doc_id, held_out, score, predicted)``: learn from the labels that are not held out, score every whole text.
+    """``(doc_id, held_out, score, predicted, text_hash)``: learn from the labels that are not held out, score every whole text.
 
     ``score`` runs from 0 to 1, higher for better texts; ``predicted`` is 1
     from ``CUT_SCORE`` on. Empty and NULL texts have all features 0 and are
@@ -142,14 +143,15 @@ def quality_scores(docs: DataFrame, labels: DataFrame) -> DataFrame:
     """
     features = written(text_features(docs), "features")
     ranking = fit_ranking(features, labels.where(~held_out()))
-    return features.select("doc_id", held_out().alias("held_out"), ranking.score().alias("score")).withColumn(
-        "predicted", (F.col("score") >= CUT_SCORE).cast("int"))
+    score = ranking.score()
+    return features.select("doc_id", held_out().alias("held_out"), score.alias("score"),
+                           (score >= CUT_SCORE).cast("int").alias("predicted"), "text_hash")
 
 
 def keep_good(docs: DataFrame, labels: DataFrame) -> DataFrame:
     """The documents predicted to be good; all columns stay.
 
-    Rows that share an id stay if one of them is good. Documents without an id go.
+    Each text is judged by itself, also those that share an id or have none.
     """
-    good = quality_scores(docs, labels).where("predicted = 1").select("doc_id")
-    return docs.join(good, "doc_id", "left_semi").select(*docs.columns)
+    good = quality_scores(docs, labels).where("predicted = 1").select(F.struct("doc_id", "text_hash").alias("_doc"))
+    return docs.join(good, text_key(docs) == good["_doc"], "left_semi").select(*docs.columns)

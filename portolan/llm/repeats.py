@@ -26,7 +26,7 @@ from pyspark.sql import functions as F
 from pyspark.sql.pandas.types import to_arrow_schema
 from pyspark.sql.types import LongType, StructField, StructType
 
-from portolan.llm.common import map_batches, type_of, written
+from portolan.llm.common import map_batches, text_key, type_of, written
 
 MATCH_BYTES = 200
 #: Length of the substrings that anchors are chosen from.
@@ -282,10 +282,12 @@ def remove_repeats(docs: DataFrame, length: int = MATCH_BYTES) -> DataFrame:
     Texts are UTF-8 bytes, NULL being empty; matches never cross documents.
     All strings are judged on the input, so no copy stays. Returns
     ``(doc_id, n_bytes, removed, kept)``: ``removed`` holds the maximal runs
-    as ``(first, end)`` and ``kept`` the remaining bytes. ``doc_id`` must be
-    unique.
+    as ``(first, end)`` and ``kept`` the remaining bytes. Texts that share an
+    id, or have none, are told apart; rows repeated whole are copies of each
+    other.
     """
-    ranges = repeated_ranges(docs, length).groupBy("doc_id").agg(
+    texts = docs.select(text_key(docs).alias("doc_id"), "text")
+    ranges = repeated_ranges(texts, length).groupBy("doc_id").agg(
         F.array_sort(F.collect_set(F.struct("first", "end"))).alias("ranges"))
 
     def make():
@@ -302,10 +304,10 @@ def remove_repeats(docs: DataFrame, length: int = MATCH_BYTES) -> DataFrame:
                 removed.append(runs)
                 kept.append(b"".join(text[a:b] for a, b in zip(borders[::2], borders[1::2])))
                 sizes.append(len(text))
-            return [batch["doc_id"], sizes, removed, kept]
+            return [pc.struct_field(batch["doc_id"], "doc_id"), sizes, removed, kept]
         return work
 
-    joined = docs.select("doc_id", "text").join(ranges, "doc_id", "left")
+    joined = texts.join(ranges, "doc_id", "left")
     return map_batches(joined, f"doc_id {type_of(docs, 'doc_id')}, n_bytes bigint, removed {_SPANS}, kept binary", make, text="text")
 
 

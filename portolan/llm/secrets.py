@@ -84,7 +84,8 @@ def find_secrets(docs: DataFrame, labels: DataFrame, path: str = "source", thres
     ``labels`` names findings of ``docs`` by ``doc_id`` and ``position`` and
     says whether each is a ``secret``; without any, nothing can be ruled out
     and every candidate counts as a secret. Returns ``(doc_id, position,
-    value, probability, secret)``. ``doc_id`` must be unique.
+    value, probability, secret)``. A label counts for every document that has
+    its id; documents without an id are scanned, but cannot be labelled.
     """
     found = written(candidates(docs, path), "candidates")
     described = describe(found, dictionary(found))

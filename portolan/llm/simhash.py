@@ -22,7 +22,7 @@ import xxhash
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from portolan.llm.common import as_bytes, map_batches, type_of, written
+from portolan.llm.common import as_bytes, map_batches, text_key, type_of, written
 from portolan.operators.graph import connected_components
 
 SHINGLE_WORDS = 3
@@ -202,7 +202,20 @@ def near_duplicate_report(docs: DataFrame) -> DataFrame:
 def keep_one_each(docs: DataFrame, shingle: int = SHINGLE_WORDS, max_distance: int = MAX_DISTANCE) -> DataFrame:
     """The document with the smallest id of every near-duplicate group; all columns stay.
 
-    Rows that share an id stay or go together. Documents without an id go.
+    Texts that share an id, or have none, are told apart. A text without an id
+    stays only if no text of its group has one. Of rows that repeat both id and
+    text, one stays.
     """
-    kept = near_duplicates(docs, shingle, max_distance).where(F.col("doc_id") == F.col("component_id"))
-    return docs.join(kept.select("doc_id"), "doc_id", "left_semi").select(*docs.columns)
+    key = F.struct(docs["doc_id"].isNull().alias("unnamed"), text_key(docs).alias("key"))
+    groups = near_duplicates(docs.select(key.alias("doc_id"), "text"), shingle, max_distance)
+    kept = written(groups.where(F.col("doc_id") == F.col("component_id")).groupBy(F.col("doc_id.key").alias("_doc"))
+                   .agg(F.count(F.lit(1)).alias("_rows")), "kept-documents")
+
+    def rows(which: str) -> DataFrame:
+        some = kept.where(which)
+        return docs.join(some, text_key(docs) == some["_doc"], "left_semi").select(*docs.columns)
+
+    repeated = "_rows > 1"
+    if kept.where(repeated).isEmpty():
+        return rows("true")
+    return rows("_rows = 1").unionByName(rows(repeated).dropDuplicates(["doc_id", "text"]))

@@ -220,8 +220,42 @@ def test_repeated_and_missing_ids(spark):
     groups = simhash.near_duplicates(table)
     assert groups.count() == len(rows)
     assert {r.component_id for r in groups.where("doc_id is null").collect()} == {None}
-    apart = table.where("text not like 'x%'")  # that text is a near copy of document 1
-    assert sorted(r.doc_id for r in simhash.keep_one_each(apart).collect()) == [1, 2, 3, 3, 3]
+    marks = {r: simhash.fingerprint(r[1].encode()) for r in rows}
+    near = lambda r, q: (marks[r] ^ marks[q]).bit_count() <= simhash.MAX_DISTANCE
+    order = lambda r: (r[0] is None, r[0] or 0)
+    apart = {r for r in marks if not any(near(r, q) for q in marks if q != r)}
+    kept = texts(simhash.keep_one_each(table))
+    assert len(kept) == len(set(kept)) and apart <= set(kept) and {(1, words[0]), (3, "c")} <= set(kept)
+    assert all(any(near(r, k) and order(k) <= order(r) for k in kept) for r in marks)
+
+
+def test_texts_without_unique_ids_are_judged_one_by_one(spark):
+    """Made-up documents: ids that are missing or repeated must not change what a text gets."""
+    pick = random.Random(8)
+    words = ["".join(pick.choice("abcde") for _ in range(6)) for _ in range(400)]
+    rows = [" ".join(pick.choices(words, k=60)) for _ in range(12)]
+    rows += [f"{rows[0]} {rows[1]}", rows[2], rows[2]]
+    plain = removal(list(enumerate(rows)), repeats.MATCH_BYTES)
+    ids = [None, None, 7, 7, None, 5, 5, 5, 8, 9, None, 10, 7, 11, 11]
+    table = spark.createDataFrame(list(zip(ids, rows)), "doc_id long, text string").repartition(3)
+    got = sorted((tuple(r) for r in repeats.repeat_report(table).collect()), key=str)
+    assert got == sorted(((i, *plain[k]) for k, i in enumerate(ids)), key=str)
+
+    scores = hmm.text_likelihood(table).collect()
+    train = Counter(w for i, t in zip(ids, rows) if i is None or zlib.crc32(str(i).encode()) % 7 != 2 for w in hmm.tokens_of(t.encode()))
+    size = sum(train.values())
+    want = sorted(sum(math.log10((train[w] + 1) / (size + len(train) + 1)) for w in hmm.tokens_of(t.encode())) for t in rows)
+    assert sorted(r.base_score for r in scores) == pytest.approx(want)
+
+    labels = spark.createDataFrame([(7, 1), (5, 0)], "doc_id long, quality int")
+    assert quality.quality_scores(table, labels).count() == len(rows)
+    unranked = quality.keep_good(table, labels.where("false"))  # without labels every document passes
+    assert sorted(r.text for r in unranked.collect()) == sorted(rows)
+
+    items = spark.createDataFrame([(1, rows[3]), (2, rows[4])], "item_id long, text string")
+    one, several = (sorted((r.doc_id or 0, r.text_hash, r.n_words, str(r.spans), sorted(r["items"])) for r in
+                           decontaminate.find_leaks(table, items, block_words=n).collect()) for n in (1000, 60))
+    assert one == several and len(one) == len(rows)
 
 
 def test_empty_tables(spark, nothing):
