@@ -2,7 +2,6 @@
 
 from __future__ import annotations
 
-from pyspark import StorageLevel
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -12,7 +11,7 @@ from portolan.jobs.staging import STAGED_CTES
 from portolan.plans import codebook, enrichment
 from portolan.plans.reports import settle
 from portolan.session import output_root
-from portolan.sources.files import sink_parquet
+from portolan.sources.files import sink_parquet, written
 from portolan.specs import IMMIGRATION
 
 _ARRIVAL_COLS = ", ".join(f'i."{c}"' for c in IMMIGRATION.names)
@@ -194,19 +193,16 @@ def quarantine_bad_arrivals(spark: SparkSession, data_dir: str,
 
     Accepted rows go to ``arrivals`` and quarantined rows, with their
     reason, to ``quarantine`` under the output folder. The classified rows
-    are kept (memory, spilling to disk) for the two writes, so the input is
-    read and deduplicated once.
+    are written once to the shared folder for the two writes, so the input is
+    read and deduplicated once, and a lost executor takes nothing with it.
     """
     classified = enrichment.quarantine_reasons(
         inputs.arrivals(spark, data_dir), inputs.ports(spark, data_dir, with_id=False),
         _code_book(spark, data_dir))
     base = out_dir or f"{output_root(spark, data_dir)}/quarantine_split"
-    classified = classified.persist(StorageLevel.MEMORY_AND_DISK)
-    try:
-        sink_parquet(classified.where(F.col("reason").isNull()).drop("reason"), f"{base}/arrivals")
-        sink_parquet(classified.where(F.col("reason").isNotNull()), f"{base}/quarantine")
-    finally:
-        classified.unpersist()
+    classified = written(classified, "classified")
+    sink_parquet(classified.where(F.col("reason").isNull()).drop("reason"), f"{base}/arrivals")
+    sink_parquet(classified.where(F.col("reason").isNotNull()), f"{base}/quarantine")
     return spark.read.parquet(f"{base}/quarantine")
 
 

@@ -2,7 +2,6 @@
 
 from __future__ import annotations
 
-from pyspark import StorageLevel
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -12,7 +11,7 @@ from portolan.jobs.staging import STAGED_CTES
 from portolan.plans import quality
 from portolan.plans.staging import US_COUNTRY
 from portolan.session import output_root
-from portolan.sources.files import sink_parquet
+from portolan.sources.files import sink_parquet, written
 from portolan.specs import DEMOGRAPHICS, IMMIGRATION, PORT_LOCATIONS
 
 # Documented links: (child table, child column, parent table, parent column).
@@ -183,18 +182,14 @@ def quality_report(spark: SparkSession, data_dir: str, out_dir: str | None = Non
     """All checks in one report, written as a table and returned.
 
     Every check reports; none stops the job. The deduplicated arrival fact,
-    which five of the checks read, is kept (memory, spilling to disk) while
-    the report is written in a single action, then released.
+    which five of the checks read, is written once to the shared folder first.
     """
     tables = staged_tables(spark, data_dir, with_id=True)
-    tables["immigration"] = tables["immigration"].persist(StorageLevel.MEMORY_AND_DISK)
-    try:
-        report = quality.union_all([
-            _not_empty(tables), _primary_keys(tables), _foreign_keys(tables),
-            _column_types(spark, data_dir, tables),
-        ])
-        path = out_dir or f"{output_root(spark, data_dir)}/quality_report"
-        sink_parquet(report, path)
-    finally:
-        tables["immigration"].unpersist()
+    tables["immigration"] = written(tables["immigration"], "arrivals")
+    report = quality.union_all([
+        _not_empty(tables), _primary_keys(tables), _foreign_keys(tables),
+        _column_types(spark, data_dir, tables),
+    ])
+    path = out_dir or f"{output_root(spark, data_dir)}/quality_report"
+    sink_parquet(report, path)
     return spark.read.parquet(path)

@@ -2,7 +2,6 @@
 
 from __future__ import annotations
 
-from pyspark import StorageLevel
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -10,7 +9,7 @@ from portolan.jobs import inputs
 from portolan.jobs.staging import STAGED_CTES
 from portolan.plans import reports
 from portolan.session import output_root
-from portolan.sources.files import is_committed, numbered_folders, sink_parquet
+from portolan.sources.files import is_committed, numbered_folders, sink_parquet, written
 from portolan.specs import IMMIGRATION
 
 _W = f"WITH {STAGED_CTES}"
@@ -470,18 +469,15 @@ def merge_latest_filings(spark: SparkSession, table_dir: str, delivery: DataFram
     table keeps the ``range_width`` it was begun with.
     """
     range_width = table_range_width(spark, table_dir, range_width)
-    delivery = delivery.persist(StorageLevel.MEMORY_AND_DISK)
-    try:
-        touched = {r[0] for r in delivery.select(id_range(range_width).alias("r")).distinct().collect()}
-        current = read_current_ranges(spark, table_dir, touched)
-        combined = delivery if current is None else current.unionByName(delivery)
-        # One shuffle by range: each range is written by one task, as one file.
-        dealt = combined.withColumn("id_range", id_range(range_width)).repartition("id_range")
-        merged = reports.latest_filing_per_record(dealt, ["id_range", "cicid"])
-        nxt = max(numbered_folders(spark, table_dir, "merge", committed=False), default=-1) + 1
-        sink_parquet(merged, f"{table_dir.rstrip('/')}/merge={nxt}", partition_by=["id_range"])
-    finally:
-        delivery.unpersist()
+    delivery = written(delivery, "delivery")
+    touched = {r[0] for r in delivery.select(id_range(range_width).alias("r")).distinct().collect()}
+    current = read_current_ranges(spark, table_dir, touched)
+    combined = delivery if current is None else current.unionByName(delivery)
+    # One shuffle by range: each range is written by one task, as one file.
+    dealt = combined.withColumn("id_range", id_range(range_width)).repartition("id_range")
+    merged = reports.latest_filing_per_record(dealt, ["id_range", "cicid"])
+    nxt = max(numbered_folders(spark, table_dir, "merge", committed=False), default=-1) + 1
+    sink_parquet(merged, f"{table_dir.rstrip('/')}/merge={nxt}", partition_by=["id_range"])
     current = read_current_ranges(spark, table_dir)
     return current if current is not None else spark.createDataFrame([], delivery.schema)
 

@@ -13,12 +13,12 @@ from __future__ import annotations
 import logging
 from collections.abc import Sequence
 
-from pyspark import StorageLevel
 from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 from pyspark.sql.types import DoubleType, FloatType
 
 from portolan.session import checkpoint_dir
+from portolan.sources.files import written
 
 log = logging.getLogger(__name__)
 
@@ -135,23 +135,19 @@ def sorted_weighted_values(long: DataFrame) -> DataFrame:
 
     Values are counted per (column, value) with partial aggregation, so a
     value repeated a billion times is one weighted row before anything is
-    shuffled. The counts are kept (memory, spilling to disk) while they are
+    shuffled. The counts are written once to the shared folder before they are
     range-partitioned and sorted, so the sampling pass and the shuffle do not
-    compute the input twice, and the sorted rows are checkpointed to the
-    shared folder: every later step sees the same partitions, and the input
-    is not needed again.
+    compute the input twice, and the sorted rows are checkpointed there too:
+    every later step sees the same partitions, and the input is not needed
+    again.
     """
     checkpoint_dir(long.sparkSession)
     weighted = long.groupBy("column_name", "value").agg(F.count(F.lit(1)).alias("_w"))
-    weighted = weighted.persist(StorageLevel.MEMORY_AND_DISK)
-    try:
-        return (weighted.repartitionByRange("column_name", "value")
-                .sortWithinPartitions("column_name", "value")
-                .withColumn("_mid", F.monotonically_increasing_id())
-                .withColumn("_part", F.shiftright("_mid", 33))
-                .checkpoint(eager=True))
-    finally:
-        weighted.unpersist()
+    return (written(weighted, "value-counts").repartitionByRange("column_name", "value")
+            .sortWithinPartitions("column_name", "value")
+            .withColumn("_mid", F.monotonically_increasing_id())
+            .withColumn("_part", F.shiftright("_mid", 33))
+            .checkpoint(eager=True))
 
 
 def weighted_quantiles(ordered: DataFrame, probs: Sequence[float], names: Sequence[str]) -> DataFrame:
