@@ -18,7 +18,8 @@ import xxhash
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from portolan.llm.common import map_batches, text_key, type_of, written
+from portolan.llm.common import map_batches, text_key, type_of
+from portolan.sources.files import written
 
 MIN_WORDS = 50
 

@@ -23,7 +23,8 @@ from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 from tokenizers import Tokenizer
 
-from portolan.llm.common import map_batches, type_of, written
+from portolan.llm.common import map_batches, type_of
+from portolan.sources.files import written
 
 CAPACITY = 4096
 END_ID = 1

@@ -26,7 +26,8 @@ from pyspark.sql import functions as F
 from pyspark.sql.pandas.types import to_arrow_schema
 from pyspark.sql.types import LongType, StructField, StructType
 
-from portolan.llm.common import map_batches, text_key, type_of, written
+from portolan.llm.common import map_batches, text_key, type_of
+from portolan.sources.files import written
 
 MATCH_BYTES = 200
 #: Length of the substrings that anchors are chosen from.

@@ -19,8 +19,9 @@ import pyarrow.compute as pc
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from portolan.llm.common import type_of, written
+from portolan.llm.common import type_of
 from portolan.operators.graph import connected_components
+from portolan.sources.files import written
 
 THRESHOLD = 0.98
 #: Vectors in a block; a tile holds two blocks.

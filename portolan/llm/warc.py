@@ -24,8 +24,9 @@ import pyarrow as pa
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from portolan.llm.common import map_batches, scratch_folder, type_of
+from portolan.llm.common import map_batches, type_of
 from portolan.operators.relational import broadcast_if_bounded
+from portolan.sources.files import scratch_folder
 
 CHUNK_BYTES = 1 << 16
 #: Shorter payloads are always stored in full.
