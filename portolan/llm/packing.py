@@ -54,13 +54,17 @@ class WordEncoder(dict):
 
     Each word is encoded when it is first looked up. Plain words, with or
     without punctuation after them, go straight to the tokenizer's merge model
-    if that gives the same ids as the whole tokenizer on a few probes.
+    if that gives the same ids as the whole tokenizer on a few probes. Words
+    with an added token, or with another symbol or a mark before the
+    punctuation, go to the whole tokenizer, which keeps such runs together.
     """
 
     def __init__(self, definition: str):
         super().__init__()
         self.tokenizer = Tokenizer.from_str(definition)
         self.merge, self.letters = self.tokenizer.model.tokenize, _byte_letters()
+        added = [re.escape(t.content) for t in self.tokenizer.get_added_tokens_decoder().values()]
+        self.has_added = re.compile("|".join(added) or "(?!)", re.IGNORECASE).search
         self.direct = False
         self.direct = all(self._plain(w) == self._whole(w) for w in _PROBES)
 
@@ -70,9 +74,11 @@ class WordEncoder(dict):
     def _plain(self, word: str) -> bytes | None:
         stem = word.rstrip(punctuation)
         low = stem.lower()
-        if stem and len(stem) < len(word):
+        if not low[-1:].isalnum() or not (stem.isascii() or is_normalized("NFC", stem)) or self.has_added(word):
+            return None
+        if len(stem) < len(word):
             return self[stem] + self[word[len(stem):]]
-        if not low.isalpha() or "Σ" in stem or not (stem.isascii() or is_normalized("NFC", stem)):
+        if not low.isalpha() or "Σ" in stem:
             return None
         if not low.isascii():
             low = "".join(map(self.letters.__getitem__, low.encode()))

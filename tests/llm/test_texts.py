@@ -157,6 +157,18 @@ def test_packing(docs, texts):
     assert len(places) <= -(-sum(total.values()) // 64) + 1
 
 
+@pytest.mark.parametrize("text", [
+    "He said “yes”. Then “no”, “why”?", "only 5€, or 7£.", "well done 🎉! 👍🏽.", "यह हिन्दी, और की।, भी.", "end<|endoftext|> <|endoftext|>. <|startoftext|>!",
+    "cafe\u0301, İ. \u0958, x²; ΟΔΟΣ. it's. (a) ...", "½, Ⅷ. 漢字, ไม่."])
+def test_word_ids_are_those_of_the_whole_text(text):
+    """Made-up texts whose words end in symbols, marks or added tokens before the punctuation."""
+    definition = open(os.path.join(os.environ["TOKENIZER_DIR"], "word_bpe_49k.json"), encoding="utf-8").read()
+    encoder = packing.WordEncoder(definition)
+    assert encoder.direct
+    want = encoder.tokenizer.encode(text, add_special_tokens=False).ids
+    assert np.frombuffer(encoder.encode(text, b""), "<u4").tolist() == want
+
+
 def test_forward_recursion_and_expected_counts():
     random_ = np.random.default_rng(1)
     states, symbols = 3, 6
