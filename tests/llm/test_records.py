@@ -83,3 +83,20 @@ def test_secret_forest(spark):
     assert got == {i: i % 2 == 1 for i in range(120)}
     assert all(r.secret for r in secrets.find_secrets(docs, marks.where("false")).collect())
     assert secrets.find_secrets(docs.where("false"), marks.where("false")).count() == 0
+
+
+def test_every_value_of_a_word_is_a_candidate(spark):
+    """Made-up keys behind a path, long JSON names and other values of the same word."""
+    key, other = hashlib.sha1(b"a").hexdigest(), hashlib.sha1(b"b").hexdigest()
+    rows = [(1, f"see https://host.example.com/reports/2024/summary?token={key} now", "p"),
+            (2, f'{{"a_rather_long_setting_name":"{key}","x":1,"the_second_setting_name":"{other}"}}', "p"), (3, f"{key},é,{other}", None)]
+    docs = spark.createDataFrame(rows, "doc_id long, text string, source string")
+    found = {(r.doc_id, r.position, r.run): (r.value, r.before, r.after) for r in secrets.candidates(docs).collect()}
+    assert found == {
+        (1, 1, 0): ("com/reports/2024/summary", " see https://host.example.", "?token="),
+        (1, 1, 1): (key, "com/reports/2024/summary?token=", "now"),
+        (2, 0, 0): ("a_rather_long_setting_name", '  {"', '":"'), (2, 0, 1): (key, 'a_rather_long_setting_name":"', '","x":1,"'),
+        (2, 0, 2): ("the_second_setting_name", f'{key}","x":1,"', '":"'), (2, 0, 3): (other, 'the_second_setting_name":"', ""),
+        (3, 0, 0): (key, "  ", ",é,"), (3, 0, 1): (other, f"{key},é,", "")}
+    marks = spark.createDataFrame([(1, 1, 0, 0), (1, 1, 1, 1), (2, 0, 0, 0), (2, 0, 1, 1)], "doc_id long, position int, run int, secret int")
+    assert secrets.find_secrets(docs, marks).count() == len(found)
