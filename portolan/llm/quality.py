@@ -46,11 +46,10 @@ def features_of(text: bytes) -> np.ndarray:
         return out
     shares = np.bincount(_CLASS_OF[np.frombuffer(text, np.uint8)], minlength=len(_CLASSES) + 1) / len(text)
     n, lines = len(words), text.split(b"\n")
-    some = words[:: max(1, n // 500)]
     out[:len(shares)] = shares
     out[len(shares):] = [
         len(set(words)) / n ** 0.9, sum(map(eq, words, words[1:])) / n, min(len(text) / n, 40) / 10, log(n) / 10,
-        sum(w.isupper() for w in some) / len(some), sum(not w.rstrip(b".,").isalnum() and w.isascii() for w in some) / len(some),
+        sum(map(bytes.isupper, words)) / n, sum(not w.rstrip(b".,").isalnum() and w.isascii() for w in words) / n,
         len(set(lines)) / len(lines), min(n / len(lines), 200) / 100]
     return out
 

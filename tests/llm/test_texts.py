@@ -201,6 +201,12 @@ def test_text_likelihood(docs, texts):
         assert base_score == pytest.approx(base) and score < 0
 
 
+def test_word_shares_count_every_word():
+    """A regular text of 2,000 words: every other one is upper-case, every fourth one odd."""
+    upper, odd = quality.features_of(b"one TWO th-ree FOUR " * 500)[-4:-2]
+    assert (upper, odd) == (0.5, 0.25)
+
+
 def test_quality_ranking(spark):
     """Invented clean and shouted texts; held-out ones must be told apart."""
     pick = random.Random(2)
