@@ -6,10 +6,11 @@ import os
 
 from pyspark.sql import DataFrame, SparkSession
 
-from portolan.llm import decontaminate, hmm, lines, packing, quality, repeats, simhash, vectors, warc
+from portolan.llm import alignment, decontaminate, hmm, lines, packing, quality, repeats, simhash, vectors, warc, whitening
 from portolan.llm.common import read_table
 
 TOKENIZER_FILE = "word_bpe_49k.json"
+BYTE_TOKENIZER_FILE, PIECE_MODEL_FILE = "byte_bpe_50k.json", "piece_bpe_32k.model"
 
 
 def tokenizer_definition(folder: str | None = None, name: str = TOKENIZER_FILE) -> str:
@@ -18,6 +19,12 @@ def tokenizer_definition(folder: str | None = None, name: str = TOKENIZER_FILE)
         return file.read()
 
 
+def tokenizer_model(folder: str | None = None, name: str = PIECE_MODEL_FILE) -> bytes:
+    """A piece model file, from ``folder`` or else the one that ``TOKENIZER_DIR`` names."""
+    with open(os.path.join(folder or os.environ["TOKENIZER_DIR"], name), "rb") as file:
+        return file.read()
+
+
 def quality_scores(spark: SparkSession, data_dir: str) -> DataFrame:
     return quality.quality_scores(read_table(spark, data_dir, "documents"), read_table(spark, data_dir, "labels"))
 
@@ -52,3 +59,14 @@ def packed_sequences(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def near_duplicate_vectors(spark: SparkSession, data_dir: str) -> DataFrame:
     return vectors.near_duplicate_vectors(read_table(spark, data_dir, "embeddings"))
+
+
+def tokenizer_alignment(spark: SparkSession, data_dir: str) -> DataFrame:
+    return alignment.align_tokenizers(read_table(spark, data_dir, "documents"), tokenizer_definition(name=BYTE_TOKENIZER_FILE),
+                                      tokenizer_model())
+
+
+def whitened_vectors(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Deviations as 64-bit numbers; NULL where one is larger."""
+    white = whitening.whiten(read_table(spark, data_dir, "embeddings"))
+    return white.withColumn("deviation", white["deviation"].try_cast("bigint"))
