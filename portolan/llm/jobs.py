@@ -5,8 +5,9 @@ from __future__ import annotations
 import os
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
-from portolan.llm import alignment, decontaminate, hmm, lines, packing, quality, repeats, simhash, vectors, warc, whitening
+from portolan.llm import alignment, decontaminate, hmm, lines, neighbours, packing, quality, repeats, simhash, vectors, warc, whitening
 from portolan.llm.common import read_table
 
 TOKENIZER_FILE = "word_bpe_49k.json"
@@ -70,3 +71,8 @@ def whitened_vectors(spark: SparkSession, data_dir: str) -> DataFrame:
     """Deviations as 64-bit numbers; NULL where one is larger."""
     white = whitening.whiten(read_table(spark, data_dir, "embeddings"))
     return white.withColumn("deviation", white["deviation"].try_cast("bigint"))
+
+
+def nearest_vectors(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The ten nearest rows of every row whose id is divisible by 100."""
+    return neighbours.nearest_neighbours(read_table(spark, data_dir, "embeddings"), F.col("vec_id") % 100 == 0)
