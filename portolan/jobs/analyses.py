@@ -5,36 +5,52 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 
 from portolan.jobs import inputs
-from portolan.jobs.staging import STAGED_CTES
-from portolan.plans import analyses
+from portolan.jobs.reports import STATE_POPULATION_SUMMARY_SQL
+from portolan.jobs.staging import STAGE_ARRIVALS_SQL, STAGED_CTES
+from portolan.plans import analyses, reports
 
 
-def _top_ports_sql(where: str) -> str:
+def _top_ports_sql(kept: str = "true") -> str:
     return f"""
-WITH {STAGED_CTES}
-SELECT port AS port_of_entry, port_city AS city, count(*) AS number_of_tourists
-FROM immigration i LEFT JOIN port_locations pl ON pl.port_code = i.port
-{where}
-GROUP BY 1, 2
-ORDER BY 3 DESC, 1 ASC NULLS LAST, 2 ASC NULLS LAST
+WITH {STAGED_CTES},
+counted AS (SELECT port, count(*) AS n FROM immigration WHERE {kept} GROUP BY port)
+SELECT counted.port AS port_of_entry, port_city AS city, CAST(sum(n) AS BIGINT) AS number_of_tourists
+FROM counted LEFT JOIN port_locations ON port_code = counted.port
+GROUP BY ALL
+ORDER BY number_of_tourists DESC, port_of_entry NULLS LAST, city NULLS LAST
 LIMIT 5
 """
 
 
-TOP_PORTS_SQL = _top_ports_sql("")
-TOP_PORTS_F1_SQL = _top_ports_sql("WHERE visatype = 'F1'")
-TOP_BUSINESS_PORTS_SQL = _top_ports_sql("WHERE visa = 1")
+TOP_PORTS_SQL = _top_ports_sql()
+TOP_PORTS_F1_SQL = _top_ports_sql("visatype = 'F1'")
+TOP_BUSINESS_PORTS_SQL = _top_ports_sql("visa = 1")
 
 STATE_ARRIVALS_VS_FOREIGN_BORN_SQL = f"""
 WITH {STAGED_CTES},
-demo AS (SELECT state_code, avg(foreign_born) AS avg_foreign_born,
-                sum(foreign_born) AS sum_foreign_born
-         FROM demographics GROUP BY 1),
-top_state AS (SELECT addr, count(*) AS num_tourists FROM immigration GROUP BY 1)
-SELECT ts.addr, ts.num_tourists, de.avg_foreign_born
-FROM top_state ts LEFT JOIN demo de ON de.state_code = ts.addr
-WHERE de.sum_foreign_born > de.avg_foreign_born
-ORDER BY 2 DESC, 1 ASC NULLS LAST
+born AS (SELECT state_code, avg(foreign_born) AS mean FROM demographics
+         GROUP BY state_code HAVING sum(foreign_born) > avg(foreign_born))
+SELECT addr, count(*) AS num_tourists, any_value(mean) AS avg_foreign_born
+FROM immigration JOIN born ON state_code = addr
+GROUP BY addr ORDER BY num_tourists DESC, addr
+"""
+
+_PURPOSE_COUNTS = ", ".join(
+    f"count(*) {f'FILTER (visa = {visa})' if visa else ''} AS {name}_n" for name, visa in analyses.PURPOSES.items())
+_PURPOSE_ROWS = " UNION ALL ".join(
+    f"SELECT '{name}' AS purpose, coalesce({name}_n, 0) AS n, foreign_born AS f, total_population AS t FROM joined" for name in analyses.PURPOSES)
+_CORRELATED = lambda a, b: f"CASE WHEN min({a}) < max({a}) AND min({b}) < max({b}) THEN corr({a}, {b}) END"
+
+FOREIGN_BORN_RELATIONSHIP_SQL = f"""
+WITH counted AS (SELECT addr, {_PURPOSE_COUNTS} FROM ({STAGE_ARRIVALS_SQL}) s GROUP BY addr),
+joined AS (SELECT * FROM ({STATE_POPULATION_SUMMARY_SQL}) p LEFT JOIN counted ON addr = state_code
+           WHERE total_population > 0 AND foreign_born IS NOT NULL),
+ranked AS (SELECT *, rank() OVER (PARTITION BY purpose ORDER BY n) + (count(*) OVER (PARTITION BY purpose, n) - 1) / 2 AS rn,
+                  rank() OVER (PARTITION BY purpose ORDER BY f) + (count(*) OVER (PARTITION BY purpose, f) - 1) / 2 AS rf
+           FROM ({_PURPOSE_ROWS}) r)
+SELECT purpose, count(*) AS states, CAST(sum(n) AS BIGINT) AS arrivals, {_CORRELATED('n', 'f')} AS count_correlation,
+       {_CORRELATED('rn', 'rf')} AS rank_correlation, {_CORRELATED('n / t', 'f / t')} AS share_correlation
+FROM ranked GROUP BY purpose
 """
 
 ARRIVAL_SEASONALITY_SQL = f"""
@@ -107,3 +123,9 @@ def city_arrivals_vs_foreign_born(spark: SparkSession, data_dir: str) -> DataFra
     return analyses.city_arrivals_vs_foreign_born(inputs.arrivals(spark, data_dir),
                                                   inputs.ports(spark, data_dir, with_id=False),
                                                   inputs.demographics(spark, data_dir, with_id=False))
+
+
+def foreign_born_relationship(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Whether states with more foreign-born residents draw more visitors, per purpose."""
+    states = reports.state_population_summary(inputs.demographics(spark, data_dir, with_id=False))
+    return analyses.foreign_born_relationship(inputs.arrivals(spark, data_dir), states)

@@ -7,11 +7,12 @@ from pyspark.sql import functions as F
 
 from portolan.jobs import inputs
 from portolan.jobs.codebook import CURRENT_CODE_BOOK_SQL
+from portolan.jobs.reports import UPSERT_ARRIVAL_CORRECTIONS_SQL
 from portolan.jobs.staging import STAGED_CTES
 from portolan.plans import codebook, enrichment
-from portolan.plans.reports import settle
+from portolan.plans.reports import latest_filing_per_record, settle
 from portolan.session import output_root
-from portolan.sources.files import sink_parquet, written
+from portolan.sources.files import sink_parquet, stored, written
 from portolan.specs import IMMIGRATION
 
 _ARRIVAL_COLS = ", ".join(f'i."{c}"' for c in IMMIGRATION.names)
@@ -164,6 +165,42 @@ WHERE NOT EXISTS (SELECT 1 FROM port_locations p WHERE p.port_code = a.iata_code
 """
 
 
+_DATE = lambda c, fmt: f"CAST(try_strptime(CASE WHEN regexp_matches({c}, '^[0-9]{{8}}$') THEN {c} END, '{fmt}') AS DATE)"
+_LISTED = lambda code, fmt: f"{code} IN (SELECT code FROM ok WHERE format = '{fmt}')"
+
+CONFORM_ARRIVALS_SQL = f"""
+WITH ok AS (SELECT b.format, b.code FROM ({CURRENT_CODE_BOOK_SQL}) b
+            WHERE NOT (starts_with(label, 'INVALID') OR starts_with(label, 'Collapsed')
+                       OR (starts_with(label, 'No ') AND contains(label, 'Code (')))),
+u AS (SELECT *, upper(trim(port, ' ')) AS p, upper(trim(addr, ' ')) AS a,
+             CASE WHEN depdate < arrdate THEN NULL ELSE depdate END AS left_on FROM ({UPSERT_ARRIVAL_CORRECTIONS_SQL}) c)
+SELECT cicid, CASE WHEN {_LISTED('p', '$i94prtl')} THEN p END AS port,
+       CASE WHEN a IS NULL THEN NULL WHEN {_LISTED('a', 'i94addrl')} THEN a ELSE '99' END AS addr,
+       CASE WHEN {_LISTED(_int_text('cit'), 'i94cntyl')} THEN cit END AS cit,
+       CASE WHEN {_LISTED(_int_text('res'), 'i94cntyl')} THEN res END AS res,
+       arrdate, left_on AS depdate, CAST(left_on - arrdate AS INTEGER) AS stay_days,
+       CASE WHEN NOT isnan(bir) AND bir >= 0 THEN bir END AS age,
+       {_DATE('dtadfile', '%Y%m%d')} AS filed_on, {_DATE('dtaddto', '%m%d%Y')} AS admitted_until, visa, visatype
+FROM u
+"""
+
+_NAME = lambda c: f"lower(trim(replace({c}, '''''', ''''), ' '))"
+_LARGEST = " ".join(f"WHEN '{kind}' THEN {i}" for i, kind in enumerate(enrichment.AIRPORT_SIZES))
+_BARE_STATE = "regexp_replace(port_state, '[ ]*[(][^()]*[)][ ]*$', '')"
+
+PORT_AIRPORT_CROSSWALK_SQL = f"""
+WITH {STAGED_CTES},
+c AS (SELECT id, ident, a.iata_code, row_number() OVER (PARTITION BY id ORDER BY CASE type {_LARGEST} ELSE 9 END, ident) AS place,
+             count(*) OVER (PARTITION BY id) AS airports
+      FROM port_locations p JOIN airport_codes a
+        ON {_NAME('municipality')} = {_NAME('port_city')} AND starts_with(iso_region, 'US-')
+       AND {_NAME('substr(iso_region, 4)')} = {_NAME(_BARE_STATE)}
+      WHERE type <> 'closed')
+SELECT p.id, port_code, coalesce(airports, 0) AS airports, ident AS airport_ident, iata_code AS airport_iata_code
+FROM port_locations p LEFT JOIN c ON c.id = p.id AND place = 1
+"""
+
+
 def _code_book(spark: SparkSession, data_dir: str) -> DataFrame:
     files = inputs.label_files(spark, data_dir)
     return settle(codebook.current_code_book(codebook.extract_code_lists(files), files))
@@ -214,11 +251,7 @@ def arrivals_enriched(spark: SparkSession, data_dir: str, out_dir: str | None =
     path = out_dir or f"{output_root(spark, data_dir)}/arrivals_enriched"
     # Few files per month, and a month too large for one task still split over several.
     sink_parquet(enriched.hint("rebalance", "year", "month"), path, partition_by=["year", "month"])
-    back = spark.read.parquet(path)
-    return back.select(*[
-        F.col(c).cast("double").alias(c) if c in ("year", "month") else F.col(c)
-        for c in enriched.columns
-    ])
+    return spark.read.schema(enriched.schema).parquet(path).select(*enriched.columns)
 
 
 def arrivals_with_airport(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -276,3 +309,15 @@ def port_airport_orphans(spark: SparkSession, data_dir: str) -> DataFrame:
     """Ports without a same-code airport and coded airports without a same-code port."""
     return enrichment.port_airport_orphans(inputs.ports(spark, data_dir, with_id=False),
                                            inputs.airports(spark, data_dir))
+
+
+def conform_arrivals(spark: SparkSession, data_dir: str, out_dir: str | None = None) -> DataFrame:
+    """The analysis-ready arrival table: one current row per record, with repaired codes and parsed dates."""
+    current = latest_filing_per_record(inputs.arrivals(spark, data_dir))
+    return stored(enrichment.conform_arrivals(current, _code_book(spark, data_dir)),
+                  out_dir or f"{output_root(spark, data_dir)}/conformed_arrivals")
+
+
+def port_airport_crosswalk(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Each port's airport by city and state."""
+    return enrichment.port_airport_crosswalk(inputs.ports(spark, data_dir), inputs.raw(spark, data_dir, "airport_codes"))

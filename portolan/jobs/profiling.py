@@ -86,12 +86,12 @@ RAW_SCHEMA_REPORT_SQL = "\nUNION ALL\n".join(
 
 def _type_sql(table: str, position: int, col: str) -> str:
     v = f'"{col}"'
-    is_int = f"regexp_full_match({v}, '{INT_PATTERN[1:-1]}')"
+    is_int = f"regexp_full_match({v}, '{INT_PATTERN[1:-2]}')"
     counts = {
         "int": f"{is_int} AND TRY_CAST({v} AS INTEGER) IS NOT NULL",
         "bigint": f"{is_int} AND TRY_CAST({v} AS BIGINT) IS NOT NULL",
-        "double": f"regexp_full_match({v}, '{DECIMAL_PATTERN[1:-1]}') AND TRY_CAST({v} AS DOUBLE) IS NOT NULL",
-        "date": f"regexp_full_match({v}, '{DATE_PATTERN[1:-1]}') AND TRY_CAST({v} AS DATE) IS NOT NULL",
+        "double": f"regexp_full_match({v}, '{DECIMAL_PATTERN[1:-2]}') AND TRY_CAST({v} AS DOUBLE) IS NOT NULL",
+        "date": f"regexp_full_match({v}, '{DATE_PATTERN[1:-2]}') AND TRY_CAST({v} AS DATE) IS NOT NULL",
     }
     nn = f"count({v})"
     cases = " ".join(f"WHEN count(*) FILTER (WHERE {cond}) = {nn} THEN '{k}'" for k, cond in counts.items())

@@ -473,9 +473,9 @@ def merge_latest_filings(spark: SparkSession, table_dir: str, delivery: DataFram
     touched = {r[0] for r in delivery.select(id_range(range_width).alias("r")).distinct().collect()}
     current = read_current_ranges(spark, table_dir, touched)
     combined = delivery if current is None else current.unionByName(delivery)
-    # One shuffle by range: each range is written by one task, as one file.
-    dealt = combined.withColumn("id_range", id_range(range_width)).repartition("id_range")
-    merged = reports.latest_filing_per_record(dealt, ["id_range", "cicid"])
+    # Rows are cut to one per record before they are dealt by range, so many rows under one id, or none, move as one.
+    latest = reports.latest_filing_per_record(combined)
+    merged = latest.withColumn("id_range", id_range(range_width)).repartition("id_range")
     nxt = max(numbered_folders(spark, table_dir, "merge", committed=False), default=-1) + 1
     sink_parquet(merged, f"{table_dir.rstrip('/')}/merge={nxt}", partition_by=["id_range"])
     current = read_current_ranges(spark, table_dir)

@@ -155,3 +155,48 @@ def city_arrivals_vs_foreign_born(arrivals: DataFrame, ports: DataFrame,
     return by_city.join(foreign, ["city", "state_code"], "inner").select(
         "city", "state_code", "arrivals", "foreign_born"
     )
+
+
+#: Purpose categories whose arrivals are related to a state's population; None is all of them.
+PURPOSES = {"all": None, "business": 1.0, "pleasure": 2.0, "student": 3.0}
+
+
+def _correlation(a: str, b: str) -> Column:
+    """Pearson correlation; NULL with fewer than two rows or a constant side."""
+    varied = (F.min(a) < F.max(a)) & (F.min(b) < F.max(b))
+    found = F.try_divide(F.covar_pop(a, b), F.stddev_pop(a) * F.stddev_pop(b))
+    return F.when(varied, F.greatest(F.lit(-1.0), F.least(F.lit(1.0), found)))
+
+
+def _mean_rank(value: str) -> Column:
+    """Rank within the purpose; equal values share the mean of their ranks."""
+    ties = F.count(F.lit(1)).over(Window.partitionBy("purpose", value))
+    return F.rank().over(Window.partitionBy("purpose").orderBy(value)) + (ties - 1) / 2
+
+
+def foreign_born_relationship(arrivals: DataFrame, states: DataFrame) -> DataFrame:
+    """Whether states with more foreign-born residents draw more visitors, per purpose.
+
+    ``states`` has population figures per ``state_code``; those without
+    residents or a foreign-born figure are left out. Returns one row per
+    purpose with correlations over the states: of counts, of their ranks and
+    of shares in the population. Arrivals are counted per state and purpose
+    first, so ranks are taken over one row per state.
+    """
+    counts = arrivals.groupBy("addr").agg(*[
+        F.count(F.lit(1) if visa is None else F.when(F.col("visa") == visa, 1)).alias(name) for name, visa in PURPOSES.items()])
+    known = states.where((F.col("total_population") > 0) & F.col("foreign_born").isNotNull())
+    joined = known.join(counts, F.col("state_code") == F.col("addr"), "left")
+    each = joined.select("total_population", "foreign_born", F.inline(F.array(*[
+        F.struct(F.lit(name).alias("purpose"), F.coalesce(name, F.lit(0)).alias("arrivals")) for name in PURPOSES])))
+    ranked = each.withColumns({
+        "arrivals_rank": _mean_rank("arrivals"), "foreign_rank": _mean_rank("foreign_born"),
+        "arrivals_share": F.col("arrivals") / F.col("total_population"), "foreign_share": F.col("foreign_born") / F.col("total_population")})
+    found = ranked.groupBy("purpose").agg(
+        _count("states"), F.sum("arrivals").alias("arrivals"), _correlation("arrivals", "foreign_born").alias("count_correlation"),
+        _correlation("arrivals_rank", "foreign_rank").alias("rank_correlation"),
+        _correlation("arrivals_share", "foreign_share").alias("share_correlation"))
+    purposes = arrivals.sparkSession.createDataFrame([(name,) for name in PURPOSES], "purpose string")
+    none = lambda c: F.coalesce(c, F.lit(0)).cast("bigint").alias(c)
+    return purposes.join(found, "purpose", "left").select(
+        "purpose", none("states"), none("arrivals"), "count_correlation", "rank_correlation", "share_correlation")

@@ -11,20 +11,25 @@ anything else.
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from portolan.functions import integer_text
+from portolan.functions import integer_text, parse_mmddyyyy, parse_yyyymmdd
 from portolan.operators.relational import broadcast_if_bounded, lookup_join, one_row_per_key
 from portolan.plans.analyses import first_port_row
 from portolan.plans.codebook import (
     COUNTRY_FORMAT,
     MODE_FORMAT,
     OTHER_STATE,
+    PORT_FORMAT,
     STATE_FORMAT,
     VISA_LABELS,
+    classify_entries,
 )
 
+#: Airport types from largest to smallest; any other type comes last.
+AIRPORT_SIZES = ("large_airport", "medium_airport", "small_airport")
+
 
 def code_labels(code_book: DataFrame, fmt: str, name: str) -> DataFrame:
     """``(code, name)`` for one code list of a current code book."""
@@ -226,3 +231,51 @@ def port_airport_orphans(ports: DataFrame, airports: DataFrame) -> DataFrame:
         F.lit("airport_without_port").alias("kind"), F.col("iata_code").alias("code"),
         F.col("ident"), F.col("municipality").alias("place"),
     ))
+
+
+def conform_arrivals(current: DataFrame, code_book: DataFrame) -> DataFrame:
+    """Current arrival records with repaired codes and parsed dates, one row each.
+
+    A code counts only if the code book lists it with a valid label. Ports and
+    states are compared in upper case without surrounding blanks. An unlisted
+    port or country becomes NULL, an unlisted state the catch-all code. A
+    departure before the arrival and an impossible age become NULL.
+    """
+    valid = classify_entries(code_book).where(F.col("status") == "valid")
+    listed = lambda fmt: valid.where(F.col("format") == fmt).select("code", F.col("code").alias("ok")).distinct()
+    tidy = lambda c: F.upper(F.btrim(F.col(c)))
+    out = current.withColumns({"_port": tidy("port"), "_addr": tidy("addr"), "_cit": integer_text("cit"), "_res": integer_text("res")})
+    for key, fmt in (("_port", PORT_FORMAT), ("_addr", STATE_FORMAT), ("_cit", COUNTRY_FORMAT), ("_res", COUNTRY_FORMAT)):
+        out = lookup_join(out, listed(fmt).withColumnRenamed("ok", f"{key}_ok"), key, "code")
+    depdate = F.when(F.col("arrdate").isNull() | (F.col("depdate") >= F.col("arrdate")), F.col("depdate"))
+    return out.select(
+        "cicid", F.col("_port_ok").alias("port"),
+        F.when(F.col("addr").isNotNull(), F.coalesce("_addr_ok", F.lit(OTHER_STATE))).alias("addr"),
+        F.when(F.col("_cit_ok").isNotNull(), F.col("cit")).alias("cit"), F.when(F.col("_res_ok").isNotNull(), F.col("res")).alias("res"),
+        "arrdate", depdate.alias("depdate"), F.datediff(depdate, "arrdate").alias("stay_days"),
+        F.when(~F.isnan("bir") & (F.col("bir") >= 0), F.col("bir")).alias("age"),
+        parse_yyyymmdd("dtadfile").alias("filed_on"), parse_mmddyyyy("dtaddto").alias("admitted_until"), "visa", "visatype")
+
+
+def _place_name(c: Column) -> Column:
+    """A place name as it is compared: lower case, no surrounding blanks, doubled apostrophes as one."""
+    return F.lower(F.btrim(F.replace(c, F.lit("''"), F.lit("'"))))
+
+
+def port_airport_crosswalk(ports: DataFrame, airports: DataFrame) -> DataFrame:
+    """Each port with the airports of its city and state, since the two code systems differ.
+
+    ``ports`` are staged ports, ``airports`` raw rows. Airports are reduced to
+    one row per place before the join: how many are open there, and the
+    largest of them, the lowest ident among equals.
+    """
+    size = F.coalesce(F.array_position(F.lit(list(AIRPORT_SIZES)), F.col("type")), F.lit(0))
+    rank = F.when(size == 0, len(AIRPORT_SIZES) + 1).otherwise(size)
+    open_ones = airports.where((F.col("type") != "closed") & F.col("iso_region").startswith("US-") & F.col("municipality").isNotNull())
+    places = open_ones.groupBy(_place_name(F.col("municipality")).alias("city"), _place_name(F.substring("iso_region", 4, 100)).alias("state")).agg(
+        F.count(F.lit(1)).alias("airports"), F.min_by(F.struct("ident", "iata_code"), F.struct(rank, "ident")).alias("best"))
+    bare_state = F.regexp_replace("port_state", r"\s*\([^()]*\)\s*$", "")
+    placed = ports.withColumns({"_city": _place_name(F.col("port_city")), "_state": _place_name(bare_state)})
+    return lookup_join(placed, places, ["_city", "_state"], ["city", "state"]).select(
+        "id", "port_code", F.coalesce("airports", F.lit(0)).cast("bigint").alias("airports"),
+        F.col("best.ident").alias("airport_ident"), F.col("best.iata_code").alias("airport_iata_code"))

@@ -26,9 +26,9 @@ log = logging.getLogger(__name__)
 SPARSE_THRESHOLD = 0.6
 
 # Order in which a text column's values are tried as types.
-INT_PATTERN = r"^[+-]?[0-9]+$"
-DECIMAL_PATTERN = r"^[+-]?([0-9]+\.?[0-9]*|\.[0-9]+)([eE][+-]?[0-9]+)?$"
-DATE_PATTERN = r"^[0-9]{4}-[0-9]{2}-[0-9]{2}$"
+INT_PATTERN = r"^[+-]?[0-9]+\z"
+DECIMAL_PATTERN = r"^[+-]?([0-9]+\.?[0-9]*|\.[0-9]+)([eE][+-]?[0-9]+)?\z"
+DATE_PATTERN = r"^[0-9]{4}-[0-9]{2}-[0-9]{2}\z"
 
 
 def _is_float(df: DataFrame, name: str) -> bool:
@@ -276,3 +276,10 @@ def report_counts(df: DataFrame, kept: DataFrame, label: str) -> tuple[int, int]
     after = kept.count()
     log.info("%s: %d rows before, %d after, %d removed", label, before, after, before - after)
     return before, after
+
+
+def filled_and_distinct(table: DataFrame, name: str) -> DataFrame:
+    """``(table_name, column_name, n_rows, n_filled, n_distinct)`` for every column, NULLs not counted as values."""
+    figures = [F.struct(F.lit(name).alias("table_name"), F.lit(c).alias("column_name"), F.count(F.lit(1)).alias("n_rows"),
+                        F.count(c).alias("n_filled"), F.count_distinct(c).alias("n_distinct")) for c in table.columns]
+    return table.agg(F.array(*figures).alias("figures")).select(F.inline("figures"))

@@ -9,8 +9,6 @@ port and day, or per port and month.
 
 from __future__ import annotations
 
-from collections.abc import Sequence
-
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
@@ -189,13 +187,13 @@ def duplicate_arrival_report(raw: DataFrame) -> DataFrame:
     """
     copies = raw.groupBy(*raw.columns).agg(_n("copies"))
     per_id = copies.groupBy("cicid").agg(F.sum("copies").alias("rows"), _n("versions"))
+    total = lambda c: F.coalesce(F.sum(c), F.lit(0)).cast("bigint")
     return per_id.agg(
-        F.sum("rows").cast("bigint").alias("total_rows"),
-        F.sum("versions").cast("bigint").alias("distinct_rows"),
-        (F.sum("rows") - F.sum("versions")).cast("bigint").alias("repeat_rows"),
+        total("rows").alias("total_rows"),
+        total("versions").alias("distinct_rows"),
+        total(F.col("rows") - F.col("versions")).alias("repeat_rows"),
         F.count_if(F.col("versions") >= 2).cast("bigint").alias("conflicting_ids"),
-        F.coalesce(F.sum(F.when(F.col("versions") >= 2, F.col("versions"))), F.lit(0))
-        .cast("bigint").alias("conflicting_rows"),
+        total(F.when(F.col("versions") >= 2, F.col("versions"))).alias("conflicting_rows"),
     )
 
 
@@ -434,15 +432,14 @@ def descending_text_key(c: Column) -> Column:
     return F.concat(chars, F.array(F.lit(_TEXT_END)))
 
 
-def latest_filing_per_record(arrivals: DataFrame, keys: Sequence[str] = ("cicid",)) -> DataFrame:
+def latest_filing_per_record(arrivals: DataFrame) -> DataFrame:
     """One row per record id: the latest filing wins.
 
     Latest ``dtadfile`` (as text, NULL oldest), then latest ``depdate`` (NULL
     oldest), then the row with the smallest values column by column (NULLs
     first). All of that is one ordering key, so the choice is a single
     ``min`` per record id: partial aggregation combines rows inside each
-    task, and no record id, however repeated, is sorted as a whole. ``keys``
-    may add columns that follow from the record id.
+    task, and no record id, however repeated, is sorted as a whole.
     """
     cols = arrivals.columns
     key = F.struct(
@@ -452,5 +449,5 @@ def latest_filing_per_record(arrivals: DataFrame, keys: Sequence[str] = ("cicid"
         (-F.unix_date("depdate")).alias("k4"),
         F.struct(*cols).alias("row"),
     )
-    best = arrivals.groupBy(*keys).agg(F.min(key).alias("_best"))
+    best = arrivals.groupBy("cicid").agg(F.min(key).alias("_best"))
     return best.select(*[F.col(f"_best.row.{c}").alias(c) for c in cols])

@@ -20,6 +20,11 @@ def qualified(database: str, spec: TableSpec) -> str:
     return f"`{database}`.`{spec.name}`"
 
 
+def definition(spec: TableSpec) -> str:
+    """``name type`` of every column, in table order."""
+    return ", ".join(f"{c.name} {f'varchar({c.width})' if c.width else c.dtype.simpleString()}" for c in spec.columns)
+
+
 def ensure_database(spark: SparkSession, database: str, location: str) -> None:
     spark.sql(f"CREATE DATABASE IF NOT EXISTS `{database}` LOCATION '{location}'")
 

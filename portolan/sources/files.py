@@ -21,6 +21,8 @@ def scan_parquet(spark: SparkSession, path: str) -> DataFrame:
 
 # Quotes inside a quoted value are doubled, as spreadsheets and most tools write them.
 _QUOTES = {"quote": '"', "escape": '"'}
+# What a quoted empty field is read as, to tell it from a missing one.
+_EMPTY = "\x00empty"
 
 
 def scan_csv(spark: SparkSession, path: str, line_breaks: bool = False) -> DataFrame:
@@ -33,9 +35,19 @@ def scan_csv(spark: SparkSession, path: str, line_breaks: bool = False) -> DataF
     return spark.read.csv(path, header=True, inferSchema=False, multiLine=line_breaks, **_QUOTES)
 
 
-def scan_csv_delimited(spark: SparkSession, path: str, sep: str, line_breaks: bool = False) -> DataFrame:
-    """Read a file with a header and separator ``sep``; every column is a string."""
-    return spark.read.csv(path, header=True, sep=sep, inferSchema=False, multiLine=line_breaks, **_QUOTES)
+def scan_csv_delimited(spark: SparkSession, path: str, sep: str, line_breaks: bool = False,
+                       keep_empty: bool = False) -> DataFrame:
+    """Read a file with a header and separator ``sep``; every column is a string.
+
+    An empty field is NULL. So is a quoted empty field, unless ``keep_empty``
+    makes it empty text.
+    """
+    table = spark.read.csv(path, header=True, sep=sep, inferSchema=False, multiLine=line_breaks,
+                           **_QUOTES, **({"emptyValue": _EMPTY} if keep_empty else {}))
+    if not keep_empty:
+        return table
+    names = [f"_c{i}" if c == _EMPTY else c for i, c in enumerate(table.columns)]
+    return table.toDF(*names).select(*[F.when(F.col(f"`{c}`") == _EMPTY, "").otherwise(F.col(f"`{c}`")).alias(c) for c in names])
 
 
 def scan_csv_inferred(spark: SparkSession, path: str, sep: str = ",", line_breaks: bool = False) -> DataFrame:
@@ -71,6 +83,13 @@ def sink_parquet(df: DataFrame, path: str, partition_by: list[str] | None = None
     writer.parquet(path)
 
 
+def stored(df: DataFrame, path: str) -> DataFrame:
+    """Replace the table at ``path`` with ``df`` and read it back, also when it has no rows."""
+    schema = df.schema
+    sink_parquet(df, path)
+    return df.sparkSession.read.schema(schema).parquet(path)
+
+
 def scratch_folder(spark: SparkSession, name: str) -> str:
     """A new folder of this run under the shared checkpoint folder."""
     return f"{checkpoint_dir(spark).rstrip('/')}/{name}-{uuid.uuid4().hex}"
@@ -88,12 +107,13 @@ def written(df: DataFrame, name: str) -> DataFrame:
 
 
 def sink_csv(df: DataFrame, path: str, index_column: str | None = None,
-             partition_by: list[str] | None = None) -> None:
-    """Write ``df`` as comma files with a header, keeping blanks in values.
+             partition_by: list[str] | None = None, sep: str = ",") -> None:
+    """Write ``df`` as text files with a header, keeping blanks in values.
 
     ``index_column``, when given, is written first under the header ``_c0``,
     the name a reader gives the unnamed row index of such a file.
-    ``partition_by`` writes one folder of files per value.
+    ``partition_by`` writes one folder of files per value. NULL becomes an
+    empty field, empty text a quoted one.
     """
     out = df
     if index_column:
@@ -102,6 +122,7 @@ def sink_csv(df: DataFrame, path: str, index_column: str | None = None,
     writer = (
         out.write.mode("overwrite")
         .option("header", True)
+        .option("sep", sep)
         .options(**_QUOTES)
         .option("ignoreLeadingWhiteSpace", False)
         .option("ignoreTrailingWhiteSpace", False)

@@ -8,7 +8,7 @@ import pytest
 from tests.compare import compare
 
 MODULES = ["staging", "analyses", "codebook", "enrichment", "reports", "profiling", "quality",
-           "warehouse", "streaming"]
+           "warehouse", "streaming", "places", "visits", "published"]
 
 
 def _cases():
