@@ -15,6 +15,7 @@ from pyspark.ml.functions import vector_to_array
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from portolan.operators.models import detached
 from portolan.sources.files import written
 
 MIN_LENGTH = 16
@@ -85,8 +86,8 @@ def describe(found: DataFrame, known: list[str]) -> DataFrame:
 def train_filter(described: DataFrame, labels: DataFrame) -> RandomForestClassificationModel:
     """Fit the forest on ``labels`` (``doc_id``, ``position``, ``run``, ``secret`` 0 or 1) of described candidates."""
     known = described.join(labels.where("secret in (0, 1)"), ["doc_id", "position", "run"])
-    return RandomForestClassifier(labelCol="secret", featuresCol="features", numTrees=30, maxDepth=6, seed=11).fit(
-        known.select("features", F.col("secret").cast("double")))
+    forest = RandomForestClassifier(labelCol="secret", featuresCol="features", numTrees=30, maxDepth=6, seed=11)
+    return detached(described.sparkSession, forest.fit(known.select("features", F.col("secret").cast("double"))))
 
 
 def find_secrets(docs: DataFrame, labels: DataFrame, path: str = "source", threshold: float = 0.5) -> DataFrame:
