@@ -36,6 +36,8 @@ ANCHOR_BYTES = 50
 GROUP_PIECES = 1000
 ANCHOR_PIECES = 4000
 
+#: Bits of a place in a slice. Equal strings must rank their hashes alike in slices of any size, so the width is fixed.
+_PLACE_BITS = 32
 _BASE = 0x9E3779B97F4A7C15
 _SPANS = "array<struct<first:bigint,end:bigint>>"
 
@@ -81,7 +83,7 @@ def anchored_pieces(data: np.ndarray, ends: np.ndarray, length: int = MATCH_BYTE
     """
     if len(data) < length:
         return (np.zeros(0, np.int64),) * 4
-    bits = np.uint64(len(data).bit_length())
+    bits = np.uint64(_PLACE_BITS)
     hashes = substring_hashes(data, ANCHOR_BYTES)
     places = np.arange(len(hashes), dtype=np.uint64)
     lowest = sliding_minimum(hashes >> bits << bits | places, length - ANCHOR_BYTES + 1)
