@@ -8,35 +8,42 @@ plus one term for each rare word. The first comes from an exact, scaled forward
 recursion. The second comes from a join with the counts, which may be of any
 size.
 
-Training is Baum-Welch: tasks compute expected counts over their documents,
+Training starts from clusters of all training documents, one for each state.
+Then comes Baum-Welch: tasks compute expected counts over their documents,
 Spark adds them up by symbol, and only the sums reach the driver.
 """
 
 from __future__ import annotations
 
+import logging
 import zlib
 from collections import Counter
 from dataclasses import dataclass
 from itertools import repeat
 
 import numpy as np
+import pandas as pd
 import pyarrow as pa
+from pyspark.ml.clustering import KMeans
+from pyspark.ml.functions import array_to_vector
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from portolan.llm.common import as_bytes, map_batches, type_of
 from portolan.sources.files import written
 
+log = logging.getLogger(__name__)
+
 STATES = 6
 #: Words with a symbol of their own, and symbols shared by the other words.
 SYMBOL_WORDS = 16_000
 SHARED_SYMBOLS = 1024
 #: Words whose counts travel with the tasks; rarer ones are joined.
 LISTED_WORDS = 200_000
-#: Passes over all training documents, after starting values from a few of them.
-PASSES = 2
-START_DOCUMENTS = 400
-START_PASSES = 15
+#: Training ends when a pass finds that the one before gained less than this per token (log10), or after so many passes.
+SETTLED, PASSES = 0.05, 10
+#: Groups of symbols whose shares describe a document, and small clusters for each state, when documents are sorted into first states.
+PROFILE, CLUSTERS_PER_STATE = 64, 8
 
 #: The end of a text; no word is empty.
 END = b""
@@ -113,9 +120,9 @@ class Blocks:
         out[self.by_size] = total
         return (out, product, entering) if keep else out
 
-    def expected_counts(self, model: Hmm) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
-        """Expected first states, moves and emissions given the sequences."""
-        _, product, entering = self.likelihood(model, keep=True)
+    def expected_counts(self, model: Hmm) -> tuple[np.ndarray, np.ndarray, np.ndarray, float]:
+        """Expected first states, moves and emissions given the sequences, and their natural log likelihood."""
+        found, product, entering = self.likelihood(model, keep=True)
         n, s = len(self.codes), len(model.start)
         leaving, after = np.ones((n, s)), np.ones((len(self.by_size), s))
         for at in reversed(self.steps):
@@ -142,7 +149,7 @@ class Blocks:
                 emissions[:, j] += np.bincount(codes, share[:, j], len(emissions))
             step = seen @ model.move.T
             back[:k] = step / step.sum(axis=1)[:, None]
-        return (first / first.sum(axis=1)[:, None]).sum(axis=0), moves, emissions
+        return (first / first.sum(axis=1)[:, None]).sum(axis=0), moves, emissions, float(found.sum())
 
 
 def estimate(first: np.ndarray, moves: np.ndarray, emissions: np.ndarray, overall: np.ndarray) -> Hmm:
@@ -152,20 +159,6 @@ def estimate(first: np.ndarray, moves: np.ndarray, emissions: np.ndarray, overal
     return Hmm((first + 1) / (first + 1).sum(), (moves + 1) / (moves + 1).sum(axis=1)[:, None], emit)
 
 
-def starting_model(sequences: list[np.ndarray], overall: np.ndarray, states: int = STATES, passes: int = START_PASSES) -> Hmm:
-    """Starting values: Baum-Welch from random emissions on a few sequences."""
-    random = np.random.default_rng(7)
-    emit = overall[:, None] * random.gamma(1.0, size=(len(overall), states)) + 1e-12
-    move = np.full((states, states), 0.1 / max(states - 1, 1))
-    np.fill_diagonal(move, 0.9)
-    model = Hmm(np.full(states, 1 / states), move / move.sum(axis=1)[:, None], emit / emit.sum(axis=0))
-    if sequences:
-        blocks = Blocks(sequences)
-        for _ in range(passes):
-            model = estimate(*blocks.expected_counts(model), overall)
-    return model
-
-
 def word_counts(docs: DataFrame) -> DataFrame:
     """``(word, n)`` over the tokens of all texts; words as bytes, the end included."""
     def make():
@@ -246,31 +239,98 @@ def _sequences(column: pa.Array) -> list[np.ndarray]:
     return [np.frombuffer(b, _CODES).astype(np.int64) for b in column.to_pylist()]
 
 
-def baum_welch_pass(encoded: DataFrame, model: Hmm, overall: np.ndarray) -> Hmm:
-    """One pass over all documents: expected counts per task, added up by symbol.
+def _summed(encoded: DataFrame, width: int, rows_of) -> pd.DataFrame:
+    """Rows of ``width`` numbers per symbol, which ``rows_of`` makes from the sequences of a batch, added up by symbol."""
+    def make():
+        def work(batch: pa.RecordBatch) -> list:
+            symbols, rows = rows_of(_sequences(batch["codes"]))
+            return [symbols, *rows.T.copy()]
+        return work
+
+    names = [f"s{j}" for j in range(width)]
+    sums = map_batches(encoded.select("codes"), "symbol bigint, " + ", ".join(f"{n} double" for n in names), make, text="codes")
+    return sums.groupBy("symbol").agg(*[F.sum(n).alias(n) for n in names]).toPandas().set_index("symbol")
+
+
+def profile(codes: np.ndarray) -> np.ndarray:
+    """Square roots of the shares that the groups of symbols have in a document."""
+    return np.sqrt(np.bincount(codes % PROFILE, minlength=PROFILE) / len(codes))
+
+
+def merged_clusters(centres: np.ndarray, sizes: np.ndarray, groups: int, tries: int = 100) -> np.ndarray:
+    """The group of each small cluster: the best of many weighted k-means runs over the few centres."""
+    draw, best, found = np.random.default_rng(7), np.inf, np.zeros(len(centres), np.int64)
+    for _ in range(tries):
+        middle = centres[draw.choice(len(centres), min(groups, len(centres)), replace=False)]
+        for _ in range(20):
+            far = np.square(centres[:, None] - middle).sum(axis=2)
+            own = far.argmin(axis=1)
+            middle = np.stack([np.average(centres[own == g], axis=0, weights=sizes[own == g]) if sizes[own == g].any() else m
+                               for g, m in enumerate(middle)])
+        if (cost := (sizes * far.min(axis=1)).sum()) < best:
+            best, found = cost, own
+    return found
+
+
+def starting_model(encoded: DataFrame, overall: np.ndarray, states: int = STATES) -> Hmm:
+    """Starting values from all documents: each state emits the words of one cluster of documents."""
+    make = lambda: lambda batch: [[profile(codes) for codes in _sequences(batch["codes"])]]
+    profiles = written(map_batches(encoded.select("codes"), "profile array<float>", make, text="codes"), "profiles")
+    emissions = np.zeros((len(overall), states))
+    if not profiles.isEmpty():
+        points = profiles.select(array_to_vector(F.col("profile").cast("array<double>")).alias("features"))
+        small = KMeans(k=CLUSTERS_PER_STATE * states, seed=7, maxIter=10).fit(points)
+        centres = np.array(small.clusterCenters())
+        state = merged_clusters(centres, np.array(small.summary.clusterSizes), states)
+
+        def counted(sequences: list[np.ndarray]) -> tuple[np.ndarray, np.ndarray]:
+            own = np.zeros((len(overall), states))
+            for codes in sequences:
+                own[:, state[np.square(centres - profile(codes)).sum(axis=1).argmin()]] += np.bincount(codes, minlength=len(own))
+            seen = np.flatnonzero(own.any(axis=1))
+            return seen, own[seen]
+
+        sums = _summed(encoded, states, counted)
+        emissions[sums.index] = sums
+    move = np.full((states, states), 0.1 / max(states - 1, 1))
+    np.fill_diagonal(move, 0.9)
+    return estimate(np.zeros(states), move * 1e6, emissions, overall)
+
+
+def baum_welch_pass(encoded: DataFrame, model: Hmm, overall: np.ndarray) -> tuple[Hmm, float]:
+    """The next model, and the natural log likelihood of all documents under ``model``.
 
-    Rows for the moves and first states travel under negative symbols.
+    Sums that belong to no symbol travel under negative ones: the moves, the
+    first states and the likelihood.
     """
     states, shared = len(model.start), encoded.sparkSession.sparkContext.broadcast(model)
 
-    def make():
-        def work(batch: pa.RecordBatch) -> list:
-            first, moves, emissions = Blocks(_sequences(batch["codes"])).expected_counts(shared.value)
-            seen = np.flatnonzero(emissions.any(axis=1))
-            rows = np.concatenate((emissions[seen], moves, first[None]))
-            return [np.concatenate((seen, -1 - np.arange(states + 1))), *rows.T.copy()]
-        return work
+    def expected(sequences: list[np.ndarray]) -> tuple[np.ndarray, np.ndarray]:
+        first, moves, emissions, found = Blocks(sequences).expected_counts(shared.value)
+        seen = np.flatnonzero(emissions.any(axis=1))
+        return np.concatenate((seen, -1 - np.arange(states + 2))), np.concatenate((emissions[seen], moves, first[None], np.full((1, states), found)))
 
-    names = [f"s{j}" for j in range(states)]
-    schema = "symbol bigint, " + ", ".join(f"{n} double" for n in names)
-    sums = (map_batches(encoded.select("codes"), schema, make, text="codes").groupBy("symbol")
-            .agg(*[F.sum(n).alias(n) for n in names]).toPandas().set_index("symbol"))
+    sums = _summed(encoded, states, expected)
     if sums.empty:
-        return model
+        return model, 0.0
     emissions = np.zeros(model.emit.shape)
     seen = sums.index[sums.index >= 0]
     emissions[seen] = sums.loc[seen]
-    return estimate(sums.loc[-1 - states].to_numpy(), sums.loc[[-1 - j for j in range(states)]].to_numpy(), emissions, overall)
+    moves = sums.loc[[-1 - j for j in range(states)]].to_numpy()
+    return estimate(sums.loc[-1 - states].to_numpy(), moves, emissions, overall), float(sums.loc[-2 - states].iloc[0])
+
+
+def train(encoded: DataFrame, overall: np.ndarray, n_tokens: int, passes: int = PASSES, settled: float = SETTLED) -> Hmm:
+    """Baum-Welch over all documents of ``encoded`` until their likelihood settles."""
+    model, before = starting_model(encoded, overall), -np.inf
+    for number in range(1, passes + 1):
+        model, found = baum_welch_pass(encoded, model, overall)
+        per_token = found / np.log(10) / max(n_tokens, 1)
+        log.info("pass %d: %.4f per token (log10)", number, per_token)
+        if per_token - before < settled:
+            break
+        before = per_token
+    return model
 
 
 def held_out(doc_id: str = "doc_id") -> Column:
@@ -305,11 +365,7 @@ def text_likelihood(docs: DataFrame, passes: int = PASSES) -> DataFrame:
                       .withColumn("row", F.monotonically_increasing_id()), "encoded")
     overall = np.concatenate((known.counts[:known.n_own], tokens)) + 1.0
     overall /= overall.sum()
-    train = encoded.where(~held_out()).select("doc_id", "codes")
-    few = train.orderBy(F.xxhash64("doc_id"), "doc_id").limit(START_DOCUMENTS).select(F.substring("codes", 1, 4000).alias("codes"))
-    model = starting_model([np.frombuffer(bytes(r["codes"]), _CODES).astype(np.int64) for r in few.collect()], overall)
-    for _ in range(passes):
-        model = baum_welch_pass(train, model, overall)
+    model = train(encoded.where(~held_out()), overall, n_tokens, passes)
     return _scores(encoded, counts, share(model), share((tokens, kinds)), n_tokens, n_words)
 
 

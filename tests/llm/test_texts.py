@@ -6,6 +6,7 @@ import os
 import random
 import zlib
 from collections import Counter
+from itertools import product
 
 import numpy as np
 import pytest
@@ -183,7 +184,8 @@ def test_forward_recursion_and_expected_counts():
         want.append(math.log(state.sum()))
     blocks = hmm.Blocks(sequences)
     assert np.allclose(blocks.likelihood(model), want)
-    first, moves, emissions = blocks.expected_counts(model)
+    first, moves, emissions, found = blocks.expected_counts(model)
+    assert found == pytest.approx(sum(want))
     assert np.allclose([first.sum(), moves.sum(), emissions.sum()], [5, 332, 332])
     better = hmm.Hmm(first / first.sum(), moves / moves.sum(axis=1)[:, None], emissions / emissions.sum(axis=0))
     assert blocks.likelihood(better).sum() > sum(want)
@@ -201,6 +203,59 @@ def test_text_likelihood(docs, texts):
         assert base_score == pytest.approx(base) and score < 0
 
 
+def test_scores_equal_a_sum_over_all_state_paths(spark, monkeypatch):
+    """Two states, five words with symbols of their own; all other words split shared symbols by their counts."""
+    texts = {0: "a b a c", 1: "the a b end", 2: "", 3: "c unseen a", 4: "b rare rare a d e f", 5: None, 9: "a d the other"}
+    monkeypatch.setattr(hmm.Vocabulary.__init__, "__defaults__", (5,))
+    random_, models = np.random.default_rng(3), []
+
+    def fixed(encoded, overall, *rest):
+        models.append(hmm.Hmm(random_.dirichlet([1, 1]), random_.dirichlet([1, 1], 2), random_.dirichlet(overall * 50 + 0.1, 2).T.copy()))
+        return models[0]
+
+    monkeypatch.setattr(hmm, "train", fixed)
+    got = by_id(hmm.text_likelihood(spark.createDataFrame(list(texts.items()), "doc_id long, text string")))
+    words = {i: hmm.tokens_of((t or "").encode()) for i, t in texts.items()}
+    counts = Counter(w for i, ws in words.items() if zlib.crc32(str(i).encode()) % 7 != 2 for w in ws)
+    own = sorted(counts, key=lambda w: (-counts[w], w))[:5]
+    groups = {}
+    for w in set(counts) - set(own):
+        groups.setdefault(hmm.shared_symbol(w), []).append(counts[w])
+    for i, ws in words.items():
+        symbols, split = [], 1.0
+        for w in ws:
+            symbols.append(own.index(w) if w in own else 5 + hmm.shared_symbol(w))
+            if w not in own:
+                shared = groups.get(hmm.shared_symbol(w), [])
+                split *= (counts[w] + 1) / (sum(shared) + len(shared) + 1)
+        total = 0.0
+        for path in product((0, 1), repeat=len(ws) + 1):
+            chance = models[0].start[path[0]]
+            for a, b, symbol in zip(path, path[1:], symbols):
+                chance *= models[0].move[a, b] * models[0].emit[symbol, b]
+            total += chance
+        assert got[i][-1] == pytest.approx(math.log10(total * split))
+
+
+def test_training_gains_on_held_out_texts(spark):
+    """Made-up texts in two word orders: the model must beat word frequencies on texts it has not seen."""
+    draw = random.Random(2)
+    make = lambda words: " ".join(draw.choice(words) for _ in range(60))
+    texts = [(i, make(["red", "green", "blue", "grey"] if i % 2 else ["one", "two", "three", "four"])) for i in range(200)]
+    rows = [r for r in hmm.text_likelihood(spark.createDataFrame(texts, "doc_id long, text string")).collect() if r.held_out]
+    assert len(rows) > 10 and all(r.score > r.base_score + 10 for r in rows)
+
+
+def test_pieces_are_the_same_in_slices_of_any_size():
+    text = np.random.default_rng(2).integers(97, 101, 3000).astype(np.uint8)
+    alone = np.array(repeats.anchored_pieces(text, np.array([3000])))
+    for size in (10_000, 3_000_000):
+        others = np.random.default_rng(size).integers(97, 101, size).astype(np.uint8)
+        first, *rest = repeats.anchored_pieces(np.concatenate((others, text)), np.array([size, size + 3000]))
+        own = first >= size
+        assert np.array_equal(np.array([first[own] - size, *(r[own] for r in rest)]), alone)
+
+
 def test_word_shares_count_every_word():
     """A regular text of 2,000 words: every other one is upper-case, every fourth one odd."""
     upper, odd = quality.features_of(b"one TWO th-ree FOUR " * 500)[-4:-2]
