@@ -43,7 +43,7 @@ LISTED_WORDS = 200_000
 #: Training ends when a pass finds that the one before gained less than this per token (log10), or after so many passes.
 SETTLED, PASSES = 0.05, 10
 #: Groups of symbols whose shares describe a document, and small clusters for each state, when documents are sorted into first states.
-PROFILE, CLUSTERS_PER_STATE = 64, 8
+PROFILE, CLUSTERS_PER_STATE = 64, 5
 
 #: The end of a text; no word is empty.
 END = b""
@@ -257,41 +257,46 @@ def profile(codes: np.ndarray) -> np.ndarray:
     return np.sqrt(np.bincount(codes % PROFILE, minlength=PROFILE) / len(codes))
 
 
-def merged_clusters(centres: np.ndarray, sizes: np.ndarray, groups: int, tries: int = 100) -> np.ndarray:
-    """The group of each small cluster: the best of many weighted k-means runs over the few centres."""
-    draw, best, found = np.random.default_rng(7), np.inf, np.zeros(len(centres), np.int64)
-    for _ in range(tries):
-        middle = centres[draw.choice(len(centres), min(groups, len(centres)), replace=False)]
-        for _ in range(20):
-            far = np.square(centres[:, None] - middle).sum(axis=2)
-            own = far.argmin(axis=1)
-            middle = np.stack([np.average(centres[own == g], axis=0, weights=sizes[own == g]) if sizes[own == g].any() else m
-                               for g, m in enumerate(middle)])
-        if (cost := (sizes * far.min(axis=1)).sum()) < best:
-            best, found = cost, own
+def merged_clusters(counts: np.ndarray, groups: int, tries: int = 30) -> np.ndarray:
+    """Symbol counts of ``groups`` groups of clusters (columns), merged so that little likelihood is lost.
+
+    The best of several k-means runs over the clusters counts, with the
+    relative entropy as distance and every word weighing the same.
+    """
+    sizes = counts.sum(axis=0)
+    counts, sizes = counts[:, sizes > 0], sizes[sizes > 0]
+    draw, best, found = np.random.default_rng(7), -np.inf, np.zeros((len(counts), groups))
+    for _ in range(tries if len(sizes) else 0):
+        own = draw.integers(0, groups, len(sizes))
+        for _ in range(15):
+            merged = counts @ np.eye(groups)[own]
+            chance = np.log((merged + 0.1) / (merged + 0.1).sum(axis=0))
+            fit = counts.T @ chance
+            if np.array_equal(own, own := fit.argmax(axis=1)):
+                break
+        if (gain := fit.max(axis=1).sum()) > best:
+            best, found = gain, counts @ np.eye(groups)[own]
     return found
 
 
 def starting_model(encoded: DataFrame, overall: np.ndarray, states: int = STATES) -> Hmm:
-    """Starting values from all documents: each state emits the words of one cluster of documents."""
+    """Starting values from all documents: each state emits the words of one group of similar documents."""
     make = lambda: lambda batch: [[profile(codes) for codes in _sequences(batch["codes"])]]
     profiles = written(map_batches(encoded.select("codes"), "profile array<float>", make, text="codes"), "profiles")
     emissions = np.zeros((len(overall), states))
     if not profiles.isEmpty():
         points = profiles.select(array_to_vector(F.col("profile").cast("array<double>")).alias("features"))
-        small = KMeans(k=CLUSTERS_PER_STATE * states, seed=7, maxIter=10).fit(points)
-        centres = np.array(small.clusterCenters())
-        state = merged_clusters(centres, np.array(small.summary.clusterSizes), states)
+        centres = np.array(KMeans(k=CLUSTERS_PER_STATE * states, seed=7, maxIter=10).fit(points).clusterCenters())
 
         def counted(sequences: list[np.ndarray]) -> tuple[np.ndarray, np.ndarray]:
-            own = np.zeros((len(overall), states))
+            own = np.zeros((len(overall), len(centres)))
             for codes in sequences:
-                own[:, state[np.square(centres - profile(codes)).sum(axis=1).argmin()]] += np.bincount(codes, minlength=len(own))
+                own[:, np.square(centres - profile(codes)).sum(axis=1).argmin()] += np.bincount(codes, minlength=len(own))
             seen = np.flatnonzero(own.any(axis=1))
             return seen, own[seen]
 
-        sums = _summed(encoded, states, counted)
-        emissions[sums.index] = sums
+        sums = _summed(encoded, len(centres), counted)
+        emissions[sums.index] = merged_clusters(sums.to_numpy(), states)
     move = np.full((states, states), 0.1 / max(states - 1, 1))
     np.fill_diagonal(move, 0.9)
     return estimate(np.zeros(states), move * 1e6, emissions, overall)
