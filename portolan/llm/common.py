@@ -71,3 +71,16 @@ def type_of(df: DataFrame, column: str) -> str:
 def text_key(docs: DataFrame) -> Column:
     """The id with a hash of the text: tells rows apart that share an id or have none."""
     return F.struct(docs["doc_id"], F.xxhash64(docs["text"]).alias("text_hash"))
+
+
+def texts_with(docs: DataFrame, found: DataFrame) -> DataFrame:
+    """``docs`` as structs ``row``, each with the columns that ``found`` has for its ``text_key`` (there ``doc_id``), or NULL.
+
+    In a struct, no column of ``docs`` can clash with one of ``found``.
+    """
+    return docs.select(text_key(docs).alias("doc_id"), F.struct("*").alias("row")).join(found, "doc_id", "left")
+
+
+def with_text(joined: DataFrame, docs: DataFrame, text: Column, *more: Column) -> DataFrame:
+    """The columns of ``docs`` from the structs of ``texts_with``, with another ``text``."""
+    return joined.select(*[(text if c == "text" else F.col("row").getField(c)).alias(c) for c in docs.columns], *more)

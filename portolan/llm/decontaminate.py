@@ -23,7 +23,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.types import StringType
 
-from portolan.llm.common import as_bytes, map_batches, text_key, type_of
+from portolan.llm.common import as_bytes, map_batches, texts_with, type_of, with_text
 
 WINDOW_WORDS = 10
 #: Most words in one automaton; about 100 MB in a worker.
@@ -245,10 +245,9 @@ def remove_leaks(docs: DataFrame, items: DataFrame, window: int = WINDOW_WORDS,
     none, are told apart.
     """
     leaks = find_leaks(docs, items, window, block_words).where(F.size("spans") > 0).select(
-        F.struct("doc_id", "text_hash").alias("_doc"), F.col("spans").alias("_spans")).dropDuplicates(["_doc"])
-    joined = docs.join(leaks, text_key(docs) == leaks["_doc"], "left")
-    cut = F.when(F.col("_spans").isNull(), docs["text"]).otherwise(_cut(docs["text"], F.col("_spans")))
-    return joined.withColumn("text", cut).select(*docs.columns)
+        F.struct("doc_id", "text_hash").alias("doc_id"), "spans").dropDuplicates(["doc_id"])
+    text = F.col("row.text")
+    return with_text(texts_with(docs, leaks), docs, F.when(F.col("spans").isNull(), text).otherwise(_cut(text, F.col("spans"))))
 
 
 @F.pandas_udf(StringType())

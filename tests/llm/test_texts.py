@@ -139,6 +139,53 @@ def test_repeated_lines(spark):
                    5: (rows[4][1], []), 6: ("", [0, 1]), 7: (None, []), 8: ("", [])}
 
 
+def repeated_by_force(rows, min_words):
+    """Lines inside any run of enough words that an earlier place, apart from it, holds too."""
+    places, out = {}, {key: set() for key, _ in rows}
+    for key, text in sorted(rows):
+        lines = [(at, line.strip()) for at, line in enumerate(text.split("\n")) if line.strip()]
+        for a in range(len(lines)):
+            for b in range(a, len(lines)):
+                if sum(len(line.split()) for _, line in lines[a:b + 1]) >= min_words:
+                    places.setdefault(tuple(line for _, line in lines[a:b + 1]), []).append((key, lines[a][0], lines[b][0]))
+    for found in places.values():
+        key, _, end = min(found)
+        for other, first, last in found:
+            if other != key or first > end:
+                out[other] |= set(range(first, last + 1))
+    return {key: sorted(gone) for key, gone in out.items()}
+
+
+def test_repeated_lines_equal_a_search_by_force(spark):
+    """Made-up lines of one to four words from a small stock, so that runs repeat, overlap and nest; some are blank."""
+    pick = random.Random(3)
+    stock = [" ".join(pick.choices("abc", k=pick.randint(1, 4))) for _ in range(6)] + [""]
+    rows = [(i, "\n".join(pick.choices(stock, k=pick.randint(0, 25)))) for i in range(60)]
+    rows += [(60, "\n".join(rows[3][1].split("\n") * 3)), (61, "a b\n" * 30)]
+    table = spark.createDataFrame(rows, "doc_id long, text string").repartition(5)
+    want = repeated_by_force(rows, 12)
+    got = by_id(lines.remove_repeated_lines(table, 12))
+    assert {key: value[1] for key, value in got.items()} == want and sum(map(len, want.values())) > 100
+    for key, text in rows:
+        assert got[key][0] == "\n".join(line for at, line in enumerate(text.split("\n")) if at not in want[key])
+
+
+def test_very_long_texts_of_blank_and_short_lines():
+    assert lines.selected_lines("\n" * 300_000) == {}
+    found = lines.selected_lines("x\n" + "\n" * 200_000 + "y\n" * 60_000)
+    assert max(last for _, around in found.values() for _, _, last in around) == 260_000
+
+
+def test_columns_with_clashing_names_stay(spark):
+    passage = " ".join(f"w{i}" for i in range(60))
+    names = ["doc_id", "text", "removed_lines", "row", "gone", "ranges", "spans", "_doc"]
+    table = spark.createDataFrame([(i, passage, *"abcdef") for i in (1, 2)], "doc_id long, " + ", ".join(f"{n} string" for n in names[1:]))
+    item = spark.createDataFrame([(1, passage)], "item_id long, text string")
+    for result, first in ((lines.remove_repeated_lines(table), passage), (decontaminate.remove_leaks(table, item), "")):
+        assert result.columns == names
+        assert sorted(map(tuple, result.collect())) == [(1, first, *"abcdef"), (2, "", *"abcdef")]
+
+
 def test_packing(docs, texts):
     definition = open(os.path.join(os.environ["TOKENIZER_DIR"], "word_bpe_49k.json"), encoding="utf-8").read()
     from tokenizers import Tokenizer
