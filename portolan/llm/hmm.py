@@ -90,7 +90,8 @@ class Blocks:
         self.size = size[order]
         codes = np.zeros((len(owner), _BLOCK), np.int64)
         codes[np.arange(_BLOCK) < size[:, None]] = np.concatenate(sequences)
-        self.codes = codes[order]
+        #: One row for each place in a block; as in all arrays below, the blocks lie along the last axis.
+        self.codes = codes[order].T.copy()
         self.live = [int(np.searchsorted(-self.size, -t)) for t in range(_BLOCK)]
         first = (np.cumsum(counts) - counts)[self.by_size]
         #: For each step, the block that each sequence still running is in.
@@ -98,23 +99,24 @@ class Blocks:
 
     def likelihood(self, model: Hmm, keep: bool = False):
         """Natural log likelihood of each sequence; with ``keep``, also the block products and the states entering each block."""
-        n, s = len(self.codes), len(model.start)
-        product, scale = np.broadcast_to(np.eye(s), (n, s, s)).copy(), np.zeros(n)
+        n, s = self.codes.shape[1], len(model.start)
+        emit, move = model.emit.T.copy(), model.move.T.copy()
+        product, scale = np.repeat(np.eye(s)[:, :, None], n, axis=2), np.zeros(n)  # state after, state before, block
         for t, k in enumerate(self.live):
-            part = (product[:k].reshape(-1, s) @ model.move).reshape(k, s, s)
-            product[:k] = part * model.emit[self.codes[:k, t]][:, None, :]
+            part = (move @ product[:, :, :k].reshape(s, -1)).reshape(s, s, k)
+            np.multiply(part, emit[:, None, self.codes[t, :k]], out=product[:, :, :k])
             if t % 8 == 7 or t == _BLOCK - 1:
-                top = product.max(axis=(1, 2))
-                product /= top[:, None, None]
+                top = product.max(axis=(0, 1))
+                product /= top
                 scale += np.log(top)
-        state = np.broadcast_to(model.start, (len(self.by_size), s)).copy()
-        total, entering = np.zeros(len(self.by_size)), np.empty((n, s))
+        state = np.repeat(model.start[:, None], len(self.by_size), axis=1)
+        total, entering = np.zeros(len(self.by_size)), np.empty((s, n))
         for at in self.steps:
             k = len(at)
-            entering[at] = state[:k]
-            state[:k] = np.einsum("ki,kij->kj", state[:k], product[at])
-            top = state[:k].sum(axis=1)
-            state[:k] /= top[:, None]
+            entering[:, at] = state[:, :k]
+            state[:, :k] = np.einsum("ik,jik->jk", state[:, :k], product[:, :, at])
+            top = state[:, :k].sum(axis=0)
+            state[:, :k] /= top
             total[:k] += np.log(top) + scale[at]
         out = np.empty_like(total)
         out[self.by_size] = total
@@ -123,33 +125,38 @@ class Blocks:
     def expected_counts(self, model: Hmm) -> tuple[np.ndarray, np.ndarray, np.ndarray, float]:
         """Expected first states, moves and emissions given the sequences, and their natural log likelihood."""
         found, product, entering = self.likelihood(model, keep=True)
-        n, s = len(self.codes), len(model.start)
-        leaving, after = np.ones((n, s)), np.ones((len(self.by_size), s))
+        n, s = self.codes.shape[1], len(model.start)
+        emit, move = model.emit.T.copy(), model.move.T.copy()
+        back, after = np.ones((s, n)), np.ones((s, len(self.by_size)))
         for at in reversed(self.steps):
-            leaving[at] = after[:len(at)]
-            before = np.einsum("kij,kj->ki", product[at], after[:len(at)])
-            after[:len(at)] = before / before.sum(axis=1)[:, None]
-        first = after * model.start
-        ahead = np.empty((_BLOCK + 1, n, s))
+            back[:, at] = after[:, :len(at)]
+            before = np.einsum("jik,jk->ik", product[:, :, at], after[:, :len(at)])
+            after[:, :len(at)] = before / before.sum(axis=0)
+        first = after * model.start[:, None]
+        # Any scale will do from one place to the next, as long as nothing gets too small; ``sums`` keeps that of ``ahead``.
+        ahead, sums = np.zeros((_BLOCK + 1, s, n)), np.ones((_BLOCK, n))
         ahead[0] = entering
         for t, k in enumerate(self.live):
-            ahead[t + 1] = ahead[t]
-            step = (ahead[t, :k] @ model.move) * model.emit[self.codes[:k, t]]
-            ahead[t + 1, :k] = step / step.sum(axis=1)[:, None]
-        moves, emissions, back = np.zeros((s, s)), np.zeros(model.emit.shape), leaving
+            step = np.multiply(move @ ahead[t, :, :k], emit[:, self.codes[t, :k]], out=ahead[t + 1, :, :k])
+            if t % 4 == 3:
+                sums[t, :k] = step.sum(axis=0)
+                step /= sums[t, :k]
+        moves = np.zeros((s, s))
         for t in range(_BLOCK - 1, -1, -1):
             k = self.live[t]
-            codes = self.codes[:k, t]
-            seen = model.emit[codes] * back[:k]
-            weight = ((ahead[t, :k] @ model.move) * seen).sum(axis=1)[:, None]
-            moves += model.move * ((ahead[t, :k] / weight).T @ seen)
-            share = ahead[t + 1, :k] * back[:k]
-            share /= share.sum(axis=1)[:, None]
-            for j in range(s):
-                emissions[:, j] += np.bincount(codes, share[:, j], len(emissions))
-            step = seen @ model.move.T
-            back[:k] = step / step.sum(axis=1)[:, None]
-        return (first / first.sum(axis=1)[:, None]).sum(axis=0), moves, emissions, float(found.sum())
+            share = ahead[t + 1, :, :k]
+            share *= back[:, :k]
+            total = share.sum(axis=0)
+            share /= total
+            seen = emit[:, self.codes[t, :k]] * back[:, :k]
+            moves += model.move * ((ahead[t, :, :k] / (total * sums[t, :k])) @ seen.T)
+            back[:, :k] = model.move @ seen
+            if t % 4 == 0:
+                back[:, :k] /= back[:, :k].sum(axis=0)
+        # The shares of all places have taken the place of ``ahead``; beyond the end of a block they are 0.
+        places = self.codes.ravel()
+        emissions = np.stack([np.bincount(places, ahead[1:, j].ravel(), len(model.emit)) for j in range(s)], axis=1)
+        return (first / first.sum(axis=0)).sum(axis=1), moves, emissions, float(found.sum())
 
 
 def estimate(first: np.ndarray, moves: np.ndarray, emissions: np.ndarray, overall: np.ndarray) -> Hmm:
@@ -286,7 +293,8 @@ def starting_model(encoded: DataFrame, overall: np.ndarray, states: int = STATES
     emissions = np.zeros((len(overall), states))
     if not profiles.isEmpty():
         points = profiles.select(array_to_vector(F.col("profile").cast("array<double>")).alias("features"))
-        centres = np.array(KMeans(k=CLUSTERS_PER_STATE * states, seed=7, maxIter=10).fit(points).clusterCenters())
+        # The row solver also takes fewer different documents than clusters.
+        centres = np.array(KMeans(k=CLUSTERS_PER_STATE * states, seed=7, maxIter=10, solver="row").fit(points).clusterCenters())
 
         def counted(sequences: list[np.ndarray]) -> tuple[np.ndarray, np.ndarray]:
             own = np.zeros((len(overall), len(centres)))
