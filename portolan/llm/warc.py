@@ -15,7 +15,7 @@ from __future__ import annotations
 
 import hashlib
 import re
-from collections.abc import Iterator
+from collections.abc import Iterable, Iterator
 from datetime import datetime, timezone
 from urllib.parse import quote, unquote
 from uuid import uuid4
@@ -24,7 +24,7 @@ import pyarrow as pa
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from portolan.llm.common import map_batches, type_of
+from portolan.llm.common import map_batches, slices, type_of
 from portolan.operators.relational import broadcast_if_bounded
 from portolan.sources.files import scratch_folder
 
@@ -33,6 +33,8 @@ CHUNK_BYTES = 1 << 16
 REVISIT_BYTES = 100
 #: Records in one archive file; each file is compressed as a whole.
 FILE_RECORDS = 20_000
+#: Records that a task holds at a time while it writes, beside the payload they are cut from.
+BATCH_BYTES = 1 << 20
 
 DELIMITER = "WARC/1.1\r\nWARC-Type: "
 _REVISIT = "http://netpreserve.org/warc/1.1/revisit/identical-payload-digest"
@@ -121,18 +123,31 @@ def write_archives(pages: DataFrame, path: str, chunk_bytes: int = CHUNK_BYTES,
         repeats, ["page_id", "text_hash"], "left").select(
         "page_id", "url", F.coalesce(F.encode("html", "UTF-8"), F.lit(b"")).alias("payload"), "refers_to")
 
-    def make():
-        def work(batch: pa.RecordBatch) -> list:
+    def write(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in slices(batches, "payload"):
             rows = zip(batch["page_id"].to_pylist(), batch["url"].to_pylist(), batch["payload"],
                        batch["refers_to"].to_pylist())
-            return [[record for page_id, url, payload, refers_to in rows for record in
-                     records_of(page_id, url, memoryview(payload.as_buffer()), refers_to, date, chunk_bytes)]]
-        return work
+            for part in bounded(record for page_id, url, payload, refers_to in rows for record in
+                                records_of(page_id, url, memoryview(payload.as_buffer()), refers_to, date, chunk_bytes)):
+                yield pa.RecordBatch.from_arrays([pa.array(part, pa.binary())], names=["record"])
 
-    (map_batches(full, "record binary", make, text="payload").select(F.col("record").cast("string"))
+    (full.mapInArrow(write, "record binary").select(F.col("record").cast("string"))
      .write.option("lineSep", "\r\n").option("compression", "gzip").option("maxRecordsPerFile", FILE_RECORDS).text(path))
 
 
+def bounded(records: Iterable[bytes], most: int = BATCH_BYTES) -> Iterator[list[bytes]]:
+    """Lists of consecutive records, each ended by the record that brings it to ``most`` bytes."""
+    part, size = [], 0
+    for record in records:
+        part.append(record)
+        size += len(record)
+        if size >= most:
+            yield part
+            part, size = [], 0
+    if part:
+        yield part
+
+
 def parse_record(value: bytes) -> dict:
     """A record, without its leading ``DELIMITER``, as a row of the chunk table."""
     head, _, rest = value.partition(b"\r\n\r\n")

@@ -40,6 +40,22 @@ def test_running_digests():
     assert [d for _, d in parts] == [hashlib.sha256(data[:n]).hexdigest() for n in (1000, 2000, 2560)]
 
 
+def test_long_payload_is_written_in_bounded_parts():
+    payload = memoryview(b"made-up page " * 500_000)
+    made = []
+
+    def records():
+        for record in warc.records_of(1, "u", payload, None, "2024-01-01T00:00:00Z"):
+            made.append(len(record))
+            yield record
+
+    taken = 0
+    for part in warc.bounded(records()):
+        taken += len(part)
+        assert taken == len(made) and sum(map(len, part)) < warc.BATCH_BYTES + 2 * warc.CHUNK_BYTES
+    assert taken == -(-len(payload) // warc.CHUNK_BYTES)
+
+
 def test_near_duplicate_vectors(spark):
     random = np.random.default_rng(4)
     base = random.normal(size=(12, 8))
