@@ -62,6 +62,16 @@ def decode_arrivals(kept: DataFrame, int_year_month: bool = False) -> DataFrame:
     return kept.select(*exprs)
 
 
+def distinct_records(kept: DataFrame) -> DataFrame:
+    """``kept`` without whole-row repeats (NULL equals NULL, NaN equals NaN).
+
+    Rows are dealt by their values before they are compared. Few records
+    repeat, so looking for repeats before the shuffle as well would hold
+    nearly every row a task reads in its memory and save no traffic.
+    """
+    return kept.repartition(*kept.columns).distinct()
+
+
 def build_arrivals(raw: DataFrame, int_year_month: bool = False) -> DataFrame:
     """Staged arrival fact from raw arrival records.
 
@@ -69,7 +79,7 @@ def build_arrivals(raw: DataFrame, int_year_month: bool = False) -> DataFrame:
     equals NULL, NaN equals NaN), and only then turns the two day numbers
     into dates, so rows that differ only in 0 versus NULL both stay.
     """
-    return decode_arrivals(arrival_columns(raw).distinct(), int_year_month)
+    return decode_arrivals(distinct_records(arrival_columns(raw)), int_year_month)
 
 
 def build_ports(raw: DataFrame, with_id: bool = True) -> DataFrame:

@@ -66,3 +66,10 @@ def test_results_do_not_depend_on_partitioning(spark, small_dir):
             assert narrow == wide
     finally:
         spark.conf.set("spark.sql.shuffle.partitions", before)
+
+
+def test_records_are_dealt_before_repeats_are_looked_for(spark, small_dir):
+    # A task that reads records must not gather all of them in an aggregation first.
+    plan = _plan(inputs.arrivals(spark, small_dir))
+    assert plan.count("Exchange") == 1
+    assert "Aggregate" not in plan.split("Exchange", 1)[1]
