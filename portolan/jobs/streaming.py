@@ -20,7 +20,7 @@ def _source(data_dir: str) -> str:
 
 
 def _folders(spark: SparkSession, data_dir: str, name: str) -> tuple[str, str]:
-    base = f"{output_root(spark, data_dir)}/streams/{name}"
+    base = f"{output_root(spark, data_dir)}/arrival_streams/{name}"
     return f"{base}/table", f"{base}/checkpoint"
 
 

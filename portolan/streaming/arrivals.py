@@ -1,22 +1,24 @@
 """Structured Streaming: stage arrival records as they arrive, and keep running counts.
 
 Arrival records are read as a file stream. Repeats are dropped across the
-whole stream by Spark's streaming deduplication, whose state (one entry per
-distinct record) lives in the checkpoint, so there is no lateness cut-off and
-a restart resumes where the last committed batch ended. Staged rows go to a
-Parquet file sink, which commits each batch exactly once; running counts are
-written from the aggregation state after every batch, which is idempotent
-when a batch is replayed.
+whole stream: every batch adds its new records to a table beside the
+checkpoint's own files and is compared with the records of earlier batches.
+There is no lateness cut-off, a restart resumes where the last committed batch
+ended, and no record is held in memory between batches. All that a batch
+writes goes to folders with its number, so a replayed batch replaces its own
+work and nothing counts twice.
 """
 
 from __future__ import annotations
 
-from pyspark.sql import Column, DataFrame, SparkSession
+from collections.abc import Callable
+
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
-from pyspark.sql.types import DoubleType, FloatType
 
-from portolan.plans.staging import arrival_columns, decode_arrivals
-from portolan.sources.files import is_file, numbered_folders
+from portolan.operators.relational import broadcast_if_bounded
+from portolan.plans.staging import arrival_columns, decode_arrivals, distinct_records
+from portolan.sources.files import is_file, numbered_folders, stored
 
 
 def arrival_stream(spark: SparkSession, path: str, bytes_per_batch: str | None = None) -> DataFrame:
@@ -38,33 +40,52 @@ def arrival_stream(spark: SparkSession, path: str, bytes_per_batch: str | None =
     return reader.option("pathGlobFilter", name).parquet(folder)
 
 
-def _canonical(c: Column) -> Column:
-    """One bit pattern per double value: NaN canonical, -0.0 as 0.0, as batch grouping does."""
-    return F.when(F.isnan(c), F.lit(float("nan"))).otherwise(c + F.lit(0.0))
-
+def batch_folders(spark: SparkSession, table_dir: str, before: int | None = None) -> list[str]:
+    """Folders of the finished batches of a table, oldest first, up to but not including batch ``before``."""
+    return [f"{table_dir}/batch={n}" for n in numbered_folders(spark, table_dir, "batch") if before is None or n < before]
 
-def staged_stream(raw_stream: DataFrame) -> DataFrame:
-    """Staged arrivals from a raw arrival stream, repeats dropped across the whole stream."""
-    kept = arrival_columns(raw_stream)
-    floats = {f.name for f in kept.schema.fields if isinstance(f.dataType, (DoubleType, FloatType))}
-    kept = kept.select(*[_canonical(F.col(c)).alias(c) if c in floats else F.col(c) for c in kept.columns])
-    return decode_arrivals(kept.dropDuplicates())
 
+def new_records(batch: DataFrame, batch_id: int, records_dir: str) -> DataFrame:
+    """The records of ``batch`` that no earlier batch held, once each, added to the table at ``records_dir``.
 
-def run_staging(spark: SparkSession, source: str, sink: str, checkpoint: str) -> DataFrame:
-    """Drain the source into the staged fact table at ``sink``; return the table.
-
-    ``availableNow`` processes everything present, in batches, and stops;
-    run it again later to pick up new files.
+    Earlier records are first cut to those whose hash occurs in the batch;
+    whole records are then compared, so equal hashes alone drop nothing.
     """
-    query = (staged_stream(arrival_stream(spark, source)).writeStream
-             .format("parquet")
+    spark = batch.sparkSession
+    kept = arrival_columns(batch)
+    earlier = batch_folders(spark, records_dir, before=batch_id)
+    if not earlier:
+        fresh = distinct_records(kept)
+    else:
+        row_hash = F.xxhash64(*kept.columns).alias("row_hash")
+        hashes = broadcast_if_bounded(kept.select(row_hash).distinct())
+        known = spark.read.schema(kept.schema).parquet(*earlier).select("*", row_hash).join(hashes, "row_hash", "left_semi")
+        both = kept.withColumn("known", F.lit(False)).unionByName(known.drop("row_hash").withColumn("known", F.lit(True)))
+        fresh = both.groupBy(*kept.columns).agg(F.max("known").alias("known")).where(~F.col("known")).drop("known")
+    return stored(fresh, f"{records_dir}/batch={batch_id}")
+
+
+def drain(spark: SparkSession, source: str, checkpoint: str, write: Callable[[DataFrame, int], None]) -> None:
+    """Give the staged new records of every waiting batch to ``write``, with the batch's number, and stop.
+
+    ``availableNow`` processes everything present; run it again later to pick
+    up new files.
+    """
+    def take(batch: DataFrame, batch_id: int) -> None:
+        write(decode_arrivals(new_records(batch, batch_id, f"{checkpoint}/records")), batch_id)
+
+    query = (arrival_stream(spark, source).writeStream
              .option("checkpointLocation", checkpoint)
-             .outputMode("append")
+             .foreachBatch(take)
              .trigger(availableNow=True)
-             .start(sink))
+             .start())
     query.awaitTermination()
-    return spark.read.parquet(sink)
+
+
+def run_staging(spark: SparkSession, source: str, sink: str, checkpoint: str) -> DataFrame:
+    """Drain the source into the staged fact table at ``sink``; return the table."""
+    drain(spark, source, checkpoint, lambda staged, batch_id: staged.write.mode("overwrite").parquet(f"{sink}/batch={batch_id}"))
+    return spark.read.parquet(*batch_folders(spark, sink))
 
 
 def run_running_counts(spark: SparkSession, source: str, keys: list[str], sink: str,
@@ -76,22 +97,18 @@ def run_running_counts(spark: SparkSession, source: str, keys: list[str], sink:
     it, a stop during a write leaves the one before, and a replayed batch
     writes its folder again.
     """
-    counts = staged_stream(arrival_stream(spark, source)).groupBy(*keys).agg(
-        F.count(F.lit(1)).alias("arrivals"))
-
-    def write_counts(batch: DataFrame, batch_id: int) -> None:
-        batch.write.mode("overwrite").parquet(f"{sink}/batch={batch_id}")
-
-    query = (counts.writeStream
-             .outputMode("complete")
-             .option("checkpointLocation", checkpoint)
-             .foreachBatch(write_counts)
-             .trigger(availableNow=True)
-             .start())
-    query.awaitTermination()
+    def write_counts(staged: DataFrame, batch_id: int) -> None:
+        counts = staged.groupBy(*keys).agg(F.count(F.lit(1)).alias("arrivals"))
+        before = batch_folders(spark, sink, before=batch_id)
+        if before:
+            so_far = staged.sparkSession.read.schema(counts.schema).parquet(before[-1])
+            counts = so_far.unionByName(counts).groupBy(*keys).agg(F.sum("arrivals").alias("arrivals"))
+        counts.write.mode("overwrite").parquet(f"{sink}/batch={batch_id}")
+
+    drain(spark, source, checkpoint, write_counts)
     return latest_counts(spark, sink)
 
 
 def latest_counts(spark: SparkSession, sink: str) -> DataFrame:
     """The running counts of the last batch that was written in full."""
-    return spark.read.parquet(f"{sink}/batch={numbered_folders(spark, sink, 'batch')[-1]}")
+    return spark.read.parquet(batch_folders(spark, sink)[-1])

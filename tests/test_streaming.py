@@ -52,3 +52,18 @@ def test_many_files_drain_in_one_batch_and_an_unfinished_write_is_not_read(spark
     # A batch that stopped before it was finished: a folder without its completion marker.
     (sink / "batch=1").mkdir()
     assert _rows(stream.latest_counts(spark, str(sink))) == got
+
+
+def test_a_replayed_batch_counts_once_and_state_stays_out_of_memory(spark, small_dir, tmp_path):
+    raw = spark.read.parquet(os.path.join(small_dir, "arrival_records.parquet")).limit(400)
+    source, sink, checkpoint = str(tmp_path / "deliveries"), str(tmp_path / "counts"), tmp_path / "checkpoint"
+    raw.limit(200).coalesce(1).write.parquet(f"{source}/d1")
+    stream.run_running_counts(spark, f"{source}/*", ["port"], sink, str(checkpoint))
+    raw.coalesce(1).write.parquet(f"{source}/d2")
+    got = _rows(stream.run_running_counts(spark, f"{source}/*", ["port"], sink, str(checkpoint)))
+    # As after a stop between the write of the second batch and its commit.
+    for name in ("1", ".1.crc"):
+        (checkpoint / "commits" / name).unlink(missing_ok=True)
+    assert _rows(stream.run_running_counts(spark, f"{source}/*", ["port"], sink, str(checkpoint))) == got
+    assert got == _rows(build_arrivals(raw).groupBy("port").agg(F.count(F.lit(1)).alias("arrivals")))
+    assert not (checkpoint / "state").exists()
