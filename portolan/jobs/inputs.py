@@ -41,6 +41,24 @@ def arrivals(spark: SparkSession, data_dir: str) -> DataFrame:
     return _table(spark, data_dir, "immigration")
 
 
+def filings(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Staged arrivals with their repeats, for jobs that pick one row per record id anyway."""
+    staged = _staged(spark, "immigration")
+    if staged is not None:
+        return staged
+    return staging.decode_arrivals(staging.arrival_columns(read_raw(spark, data_dir, "arrival_records")))
+
+
+def arrivals_by_month(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Staged arrivals whose partitions each hold records of few months, ready to be written by month."""
+    staged = _staged(spark, "immigration")
+    if staged is not None:
+        return staged.repartitionByRange("year", "month", "cicid")
+    kept = staging.arrival_columns(read_raw(spark, data_dir, "arrival_records"))
+    # Equal records lie in the same range, so the deal by month serves the deduplication too.
+    return staging.decode_arrivals(kept.repartitionByRange("i94yr", "i94mon", "cicid").distinct())
+
+
 def ports(spark: SparkSession, data_dir: str, with_id: bool = True) -> DataFrame:
     if with_id:
         return _table(spark, data_dir, "port_locations")

@@ -9,7 +9,7 @@ from portolan.jobs import inputs
 from portolan.jobs.staging import STAGED_CTES
 from portolan.plans import reports
 from portolan.session import output_root
-from portolan.sources.files import is_committed, numbered_folders, sink_parquet, written
+from portolan.sources.files import is_committed, numbered_folders, sink_parquet
 from portolan.specs import IMMIGRATION
 
 _W = f"WITH {STAGED_CTES}"
@@ -466,16 +466,16 @@ def merge_latest_filings(spark: SparkSession, table_dir: str, delivery: DataFram
     that did not commit is ignored, and the next one takes a fresh number.
     The rule picks the same row whatever the order of deliveries, so merging
     a delivery again, or after an interrupted run, gives the same rows. A
-    table keeps the ``range_width`` it was begun with.
+    table keeps the ``range_width`` it was begun with. ``delivery`` is read
+    more than once and may hold repeats.
     """
     range_width = table_range_width(spark, table_dir, range_width)
-    delivery = written(delivery, "delivery")
     touched = {r[0] for r in delivery.select(id_range(range_width).alias("r")).distinct().collect()}
     current = read_current_ranges(spark, table_dir, touched)
     combined = delivery if current is None else current.unionByName(delivery)
-    # Rows are cut to one per record before they are dealt by range, so many rows under one id, or none, move as one.
-    latest = reports.latest_filing_per_record(combined)
-    merged = latest.withColumn("id_range", id_range(range_width)).repartition("id_range")
+    # One deal, in id order, both brings the filings of an id together and keeps the files of a range few.
+    dealt = combined.withColumns({"id_range": id_range(range_width), "whole_id": F.floor("cicid")}).repartitionByRange("id_range", "whole_id")
+    merged = reports.first_in_filing_order(dealt, "id_range", "whole_id", "cicid").drop("whole_id")
     nxt = max(numbered_folders(spark, table_dir, "merge", committed=False), default=-1) + 1
     sink_parquet(merged, f"{table_dir.rstrip('/')}/merge={nxt}", partition_by=["id_range"])
     current = read_current_ranges(spark, table_dir)
@@ -486,4 +486,4 @@ def upsert_arrival_corrections(spark: SparkSession, data_dir: str,
                                table_dir: str | None = None) -> DataFrame:
     """Merge the staged arrivals into a table with one current row per record id."""
     path = table_dir or f"{output_root(spark, data_dir)}/current_arrivals"
-    return merge_latest_filings(spark, path, _arrivals(spark, data_dir))
+    return merge_latest_filings(spark, path, inputs.filings(spark, data_dir))

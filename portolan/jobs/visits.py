@@ -45,7 +45,7 @@ FROM kept k JOIN raw_rows r ON r.delivery IS NOT DISTINCT FROM k.delivery
 
 def current_arrivals(spark: SparkSession, data_dir: str) -> DataFrame:
     """One current row per arrival record: the latest filing."""
-    return reports.latest_filing_per_record(inputs.arrivals(spark, data_dir))
+    return reports.latest_filing_per_record(inputs.filings(spark, data_dir))
 
 
 def visitors_present_by_day(spark: SparkSession, data_dir: str) -> DataFrame:

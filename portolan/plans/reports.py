@@ -16,9 +16,6 @@ from portolan.functions import parse_mmddyyyy, parse_yyyymmdd
 from portolan.operators.relational import broadcast_if_bounded
 from portolan.session import checkpoint_dir
 
-# Largest code point, plus one: the end marker of a descending text key.
-_TEXT_END = 1114112
-
 
 def _n(name: str) -> Column:
     return F.count(F.lit(1)).alias(name)
@@ -422,32 +419,22 @@ def temperature_yearly_trend(temperature: DataFrame) -> DataFrame:
     return agg.where(F.col("_months") == 12).drop("_months")
 
 
-def descending_text_key(c: Column) -> Column:
-    """A key whose ascending order is the descending code-point order of ``c``.
-
-    Each character becomes its complement and an end marker follows, so a
-    longer text sorts before its own prefix, as it does descending.
-    """
-    chars = F.transform(F.split(c, ""), lambda ch: F.lit(_TEXT_END - 1) - F.ascii(ch))
-    return F.concat(chars, F.array(F.lit(_TEXT_END)))
+def latest_filing_per_record(arrivals: DataFrame) -> DataFrame:
+    """One row per record id: the latest filing wins; repeated rows change nothing."""
+    dealt = arrivals.withColumn("whole_id", F.floor("cicid")).repartition("whole_id")
+    return first_in_filing_order(dealt, "whole_id", "cicid").drop("whole_id")
 
 
-def latest_filing_per_record(arrivals: DataFrame) -> DataFrame:
-    """One row per record id: the latest filing wins.
+def first_in_filing_order(dealt: DataFrame, *keys: str) -> DataFrame:
+    """The latest filing of each key, from rows that were dealt by ``keys``.
 
     Latest ``dtadfile`` (as text, NULL oldest), then latest ``depdate`` (NULL
     oldest), then the row with the smallest values column by column (NULLs
-    first). All of that is one ordering key, so the choice is a single
-    ``min`` per record id: partial aggregation combines rows inside each
-    task, and no record id, however repeated, is sorted as a whole.
+    first). Most ids have one filing, so rows are sorted once, after they
+    were dealt, and not in the tasks that read them. Deal by whole numbers:
+    Spark would deal floating-point keys once more.
     """
-    cols = arrivals.columns
-    key = F.struct(
-        F.col("dtadfile").isNull().alias("k1"),
-        descending_text_key(F.col("dtadfile")).alias("k2"),
-        F.col("depdate").isNull().alias("k3"),
-        (-F.unix_date("depdate")).alias("k4"),
-        F.struct(*cols).alias("row"),
-    )
-    best = arrivals.groupBy("cicid").agg(F.min(key).alias("_best"))
-    return best.select(*[F.col(f"_best.row.{c}").alias(c) for c in cols])
+    values = [F.col(c).asc_nulls_first() for c in dealt.columns if c not in keys]
+    order = [F.col("dtadfile").desc_nulls_last(), F.col("depdate").desc_nulls_last(), *values]
+    place = F.row_number().over(Window.partitionBy(*keys).orderBy(*order))
+    return dealt.withColumn("_place", place).where(F.col("_place") == 1).drop("_place")

@@ -73,3 +73,15 @@ def test_records_are_dealt_before_repeats_are_looked_for(spark, small_dir):
     plan = _plan(inputs.arrivals(spark, small_dir))
     assert plan.count("Exchange") == 1
     assert "Aggregate" not in plan.split("Exchange", 1)[1]
+
+
+def test_latest_filings_need_one_deal_and_no_sort_before_it(spark, small_dir):
+    plan = _plan(report_plans.latest_filing_per_record(inputs.filings(spark, small_dir)))
+    assert plan.count("Exchange") == 1
+    assert "Sort" not in plan.split("Exchange", 1)[1]
+
+
+def test_arrivals_by_month_are_dealt_once(spark, small_dir):
+    by_month = inputs.arrivals_by_month(spark, small_dir)
+    assert _plan(by_month).count("Exchange") == 1
+    assert _rows(by_month) == _rows(inputs.arrivals(spark, small_dir))
