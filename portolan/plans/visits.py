@@ -74,7 +74,8 @@ def delivery_changes(raw: DataFrame) -> DataFrame:
     first. Each record id is new in its first delivery and replaced in later
     ones, so one pass over the ids gives the report of the whole replay.
     """
-    kept = arrival_columns(raw)
+    # Dealt by id once, which every step up to the counts per delivery can use.
+    kept = arrival_columns(raw).repartition("cicid")
     rows = kept.groupBy(*kept.columns).agg(F.count(F.lit(1)).alias("copies"))
     delivery = F.substring("dtadfile", 1, 6).alias("delivery")
     per_id = rows.groupBy(delivery, "cicid").agg(F.sum("copies").alias("delivered"), F.count(F.lit(1)).alias("records"))
