@@ -120,7 +120,7 @@ def estimate_missing_departures(current: DataFrame, held_out: Column | None = No
     nothing to learn from, the estimate is 0 days.
     """
     held_out = F.coalesce(F.pmod("cicid", F.lit(5)) == 0, F.lit(False)) if held_out is None else held_out
-    rows = known_at_arrival(current).withColumn("held", held_out)
+    rows = written(known_at_arrival(current).withColumn("held", held_out), "stays")
     learning = written(rows.where("stay_days is not null and not held").groupBy(*STAY_LEVELS[0], "stay_days").agg(
         F.count(F.lit(1)).alias("stays")), "stay-counts")
     out = rows.where("stay_days is null or held")
