@@ -246,11 +246,10 @@ def quarantine_bad_arrivals(spark: SparkSession, data_dir: str,
 def arrivals_enriched(spark: SparkSession, data_dir: str, out_dir: str | None = None) -> DataFrame:
     """Denormalised arrivals, written partitioned by year and month, read back."""
     enriched = enrichment.enrich_arrivals(
-        inputs.arrivals(spark, data_dir), inputs.ports(spark, data_dir, with_id=False),
+        inputs.arrivals_by_month(spark, data_dir), inputs.ports(spark, data_dir, with_id=False),
         _code_book(spark, data_dir), inputs.demographics(spark, data_dir, with_id=False))
     path = out_dir or f"{output_root(spark, data_dir)}/arrivals_enriched"
-    # Few files per month, and a month too large for one task still split over several.
-    sink_parquet(enriched.hint("rebalance", "year", "month"), path, partition_by=["year", "month"])
+    sink_parquet(enriched, path, partition_by=["year", "month"])
     return spark.read.schema(enriched.schema).parquet(path).select(*enriched.columns)
 
 
@@ -313,7 +312,7 @@ def port_airport_orphans(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def conform_arrivals(spark: SparkSession, data_dir: str, out_dir: str | None = None) -> DataFrame:
     """The analysis-ready arrival table: one current row per record, with repaired codes and parsed dates."""
-    current = latest_filing_per_record(inputs.arrivals(spark, data_dir))
+    current = latest_filing_per_record(inputs.filings(spark, data_dir))
     return stored(enrichment.conform_arrivals(current, _code_book(spark, data_dir)),
                   out_dir or f"{output_root(spark, data_dir)}/conformed_arrivals")
 
