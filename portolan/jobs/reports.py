@@ -486,4 +486,7 @@ def upsert_arrival_corrections(spark: SparkSession, data_dir: str,
                                table_dir: str | None = None) -> DataFrame:
     """Merge the staged arrivals into a table with one current row per record id."""
     path = table_dir or f"{output_root(spark, data_dir)}/current_arrivals"
-    return merge_latest_filings(spark, path, inputs.filings(spark, data_dir))
+    filings = inputs.filings(spark, data_dir)
+    # Adding 0 turns -0.0 into 0.0, as the deduplication of staged arrivals does.
+    plain = {c: F.col(c) + F.lit(0.0) for c, kind in filings.dtypes if kind == "double"}
+    return merge_latest_filings(spark, path, filings.withColumns(plain))

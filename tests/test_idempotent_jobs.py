@@ -133,3 +133,10 @@ def test_a_merged_table_keeps_the_range_width_it_was_begun_with(spark, small_dir
     assert _rows(reports.merge_latest_filings(spark, table, arrivals, range_width=1000)) == first
     files = list((tmp_path / "current" / "merge=0").glob("id_range=*/*.parquet"))
     assert len(files) == len(list((tmp_path / "current" / "merge=0").glob("id_range=*")))
+
+
+def test_merged_filings_hold_no_negative_zero(spark, small_dir, tmp_path):
+    raw = spark.read.parquet(f"{small_dir}/arrival_records.parquet").limit(50)
+    raw.withColumn("i94bir", F.lit(-0.0)).write.parquet(str(tmp_path / "arrival_records.parquet"))
+    got = reports.upsert_arrival_corrections(spark, str(tmp_path), str(tmp_path / "table"))
+    assert {str(r.bir) for r in got.select("bir").collect()} == {"0.0"}
