@@ -25,8 +25,7 @@ def build_session(app_name: str = "portolan", master: str | None = None,
 
     Adaptive execution stays on so that shuffle partitions coalesce, skewed
     join partitions split and small join sides turn into broadcasts at run time.
-    Streaming state lives in RocksDB, off the JVM heap: whole-stream
-    deduplication keeps one entry per distinct record.
+    Streaming state, where a query keeps any, lives in RocksDB, off the JVM heap.
     """
     builder = SparkSession.builder.appName(app_name)
     if master:
