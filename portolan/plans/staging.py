@@ -7,7 +7,9 @@ in ``jobs.staging``.
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame
+from collections.abc import Sequence
+
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from portolan.functions import cast_date, cast_double, cast_int, sas_days_to_date, title_case
@@ -49,8 +51,8 @@ def arrival_columns(raw: DataFrame) -> DataFrame:
     return raw.select(*[src for src, _ in ARRIVAL_RAW_TO_STAGED])
 
 
-def decode_arrivals(kept: DataFrame, int_year_month: bool = False) -> DataFrame:
-    """Rename the kept raw columns and decode both day numbers to dates."""
+def decode_arrivals(kept: DataFrame, int_year_month: bool = False, also: Sequence[Column] = ()) -> DataFrame:
+    """Rename the kept raw columns and decode both day numbers to dates; ``also`` adds columns at the end."""
     exprs = []
     for src, dst in ARRIVAL_RAW_TO_STAGED:
         c = F.col(src)
@@ -59,7 +61,7 @@ def decode_arrivals(kept: DataFrame, int_year_month: bool = False) -> DataFrame:
         elif int_year_month and dst in ("year", "month"):
             c = c.try_cast("int")
         exprs.append(c.alias(dst))
-    return kept.select(*exprs)
+    return kept.select(*exprs, *also)
 
 
 def distinct_records(kept: DataFrame) -> DataFrame:

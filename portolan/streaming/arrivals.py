@@ -1,8 +1,9 @@
 """Structured Streaming: stage arrival records as they arrive, and keep running counts.
 
 Arrival records are read as a file stream. Repeats are dropped across the
-whole stream: every batch adds its new records to a table beside the
-checkpoint's own files and is compared with the records of earlier batches.
+whole stream: every batch is compared with the records of earlier batches. The
+fact table holds them itself; running counts keep them in a table beside the
+checkpoint's own files.
 There is no lateness cut-off, a restart resumes where the last committed batch
 ended, and no record is held in memory between batches. All that a batch
 writes goes to folders with its number, so a replayed batch replaces its own
@@ -19,6 +20,10 @@ from pyspark.sql import functions as F
 from portolan.operators.relational import broadcast_if_bounded
 from portolan.plans.staging import arrival_columns, decode_arrivals, distinct_records
 from portolan.sources.files import is_file, numbered_folders, stored
+from portolan.specs import ARRIVAL_RAW_TO_STAGED, IMMIGRATION
+
+# Day numbers as delivered, kept in the fact table's files beside the dates: a date does not tell 0 from NULL.
+DAY_NUMBERS = {"arrdate": "arrdate_number", "depdate": "depdate_number"}
 
 
 def arrival_stream(spark: SparkSession, path: str, bytes_per_batch: str | None = None) -> DataFrame:
@@ -45,35 +50,28 @@ def batch_folders(spark: SparkSession, table_dir: str, before: int | None = None
     return [f"{table_dir}/batch={n}" for n in numbered_folders(spark, table_dir, "batch") if before is None or n < before]
 
 
-def new_records(batch: DataFrame, batch_id: int, records_dir: str) -> DataFrame:
-    """The records of ``batch`` that no earlier batch held, once each, added to the table at ``records_dir``.
+def new_records(batch: DataFrame, earlier: DataFrame | None) -> DataFrame:
+    """The records of ``batch`` that are not among the ``earlier`` ones, once each.
 
     Earlier records are first cut to those whose hash occurs in the batch;
     whole records are then compared, so equal hashes alone drop nothing.
     """
-    spark = batch.sparkSession
     kept = arrival_columns(batch)
-    earlier = batch_folders(spark, records_dir, before=batch_id)
-    if not earlier:
-        fresh = distinct_records(kept)
-    else:
-        row_hash = F.xxhash64(*kept.columns).alias("row_hash")
-        hashes = broadcast_if_bounded(kept.select(row_hash).distinct())
-        known = spark.read.schema(kept.schema).parquet(*earlier).select("*", row_hash).join(hashes, "row_hash", "left_semi")
-        both = kept.withColumn("known", F.lit(False)).unionByName(known.drop("row_hash").withColumn("known", F.lit(True)))
-        fresh = both.groupBy(*kept.columns).agg(F.max("known").alias("known")).where(~F.col("known")).drop("known")
-    return stored(fresh, f"{records_dir}/batch={batch_id}")
+    if earlier is None:
+        return distinct_records(kept)
+    row_hash = F.xxhash64(*kept.columns).alias("row_hash")
+    hashes = broadcast_if_bounded(kept.select(row_hash).distinct())
+    known = earlier.select("*", row_hash).join(hashes, "row_hash", "left_semi")
+    both = kept.withColumn("known", F.lit(False)).unionByName(known.drop("row_hash").withColumn("known", F.lit(True)))
+    return both.groupBy(*kept.columns).agg(F.max("known").alias("known")).where(~F.col("known")).drop("known")
 
 
-def drain(spark: SparkSession, source: str, checkpoint: str, write: Callable[[DataFrame, int], None]) -> None:
-    """Give the staged new records of every waiting batch to ``write``, with the batch's number, and stop.
+def drain(spark: SparkSession, source: str, checkpoint: str, take: Callable[[DataFrame, int], None]) -> None:
+    """Give the raw records of every waiting batch to ``take``, with the batch's number, and stop.
 
     ``availableNow`` processes everything present; run it again later to pick
     up new files.
     """
-    def take(batch: DataFrame, batch_id: int) -> None:
-        write(decode_arrivals(new_records(batch, batch_id, f"{checkpoint}/records")), batch_id)
-
     query = (arrival_stream(spark, source).writeStream
              .option("checkpointLocation", checkpoint)
              .foreachBatch(take)
@@ -82,10 +80,34 @@ def drain(spark: SparkSession, source: str, checkpoint: str, write: Callable[[Da
     query.awaitTermination()
 
 
+def kept_apart(batch: DataFrame, batch_id: int, checkpoint: str) -> DataFrame:
+    """The staged new records of ``batch``, which are added to the table of records beside the checkpoint."""
+    records = f"{checkpoint}/records"
+    folders = batch_folders(batch.sparkSession, records, before=batch_id)
+    earlier = batch.sparkSession.read.schema(arrival_columns(batch).schema).parquet(*folders) if folders else None
+    return decode_arrivals(stored(new_records(batch, earlier), f"{records}/batch={batch_id}"))
+
+
 def run_staging(spark: SparkSession, source: str, sink: str, checkpoint: str) -> DataFrame:
-    """Drain the source into the staged fact table at ``sink``; return the table."""
-    drain(spark, source, checkpoint, lambda staged, batch_id: staged.write.mode("overwrite").parquet(f"{sink}/batch={batch_id}"))
-    return spark.read.parquet(*batch_folders(spark, sink))
+    """Drain the source into the staged fact table at ``sink``; return the table.
+
+    New records are written once: later batches are compared with the fact
+    table. A stream that began with a table of records of its own goes on with it.
+    """
+    apart = bool(batch_folders(spark, f"{checkpoint}/records"))
+
+    def stage(batch: DataFrame, batch_id: int) -> None:
+        if apart:
+            staged = kept_apart(batch, batch_id, checkpoint)
+        else:
+            folders = batch_folders(spark, sink, before=batch_id)
+            raw = [F.col(DAY_NUMBERS.get(dst, dst)).alias(src) for src, dst in ARRIVAL_RAW_TO_STAGED]
+            earlier = batch.sparkSession.read.parquet(*folders).select(*raw) if folders else None
+            staged = decode_arrivals(new_records(batch, earlier), also=[F.col(c).alias(n) for c, n in DAY_NUMBERS.items()])
+        staged.write.mode("overwrite").parquet(f"{sink}/batch={batch_id}")
+
+    drain(spark, source, checkpoint, stage)
+    return spark.read.parquet(*batch_folders(spark, sink)).select(*IMMIGRATION.names)
 
 
 def run_running_counts(spark: SparkSession, source: str, keys: list[str], sink: str,
@@ -97,7 +119,8 @@ def run_running_counts(spark: SparkSession, source: str, keys: list[str], sink:
     it, a stop during a write leaves the one before, and a replayed batch
     writes its folder again.
     """
-    def write_counts(staged: DataFrame, batch_id: int) -> None:
+    def write_counts(batch: DataFrame, batch_id: int) -> None:
+        staged = kept_apart(batch, batch_id, checkpoint)
         counts = staged.groupBy(*keys).agg(F.count(F.lit(1)).alias("arrivals"))
         before = batch_folders(spark, sink, before=batch_id)
         if before:

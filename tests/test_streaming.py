@@ -67,3 +67,25 @@ def test_a_replayed_batch_counts_once_and_state_stays_out_of_memory(spark, small
     assert _rows(stream.run_running_counts(spark, f"{source}/*", ["port"], sink, str(checkpoint))) == got
     assert got == _rows(build_arrivals(raw).groupBy("port").agg(F.count(F.lit(1)).alias("arrivals")))
     assert not (checkpoint / "state").exists()
+
+
+def test_staged_records_are_written_once_and_compared_as_delivered(spark, small_dir, tmp_path):
+    raw = spark.read.parquet(os.path.join(small_dir, "arrival_records.parquet")).limit(50)
+    source, sink, checkpoint = str(tmp_path / "deliveries"), str(tmp_path / "table"), tmp_path / "checkpoint"
+    # The same records with departure day 0, then without one: both give no date, but they differ.
+    zero, missing = (raw.withColumn("depdate", F.lit(day).cast("double")) for day in (0, None))
+    zero.coalesce(1).write.parquet(f"{source}/d1")
+    stream.run_staging(spark, f"{source}/*", sink, str(checkpoint))
+    zero.unionByName(missing).coalesce(1).write.parquet(f"{source}/d2")
+    got = stream.run_staging(spark, f"{source}/*", sink, str(checkpoint))
+    assert _rows(got) == _rows(build_arrivals(zero.unionByName(missing)))
+    assert not (checkpoint / "records").exists()
+
+
+def test_a_stream_with_records_of_its_own_goes_on_with_them(spark, small_dir, tmp_path):
+    raw = spark.read.parquet(os.path.join(small_dir, "arrival_records.parquet")).limit(60)
+    source, sink, checkpoint = str(tmp_path / "deliveries"), str(tmp_path / "table"), str(tmp_path / "checkpoint")
+    raw.limit(30).coalesce(1).write.parquet(f"{source}/d1")
+    stream.drain(spark, f"{source}/*", checkpoint, lambda batch, n: stream.kept_apart(batch, n, checkpoint).write.parquet(f"{sink}/batch={n}"))
+    raw.coalesce(1).write.parquet(f"{source}/d2")
+    assert _rows(stream.run_staging(spark, f"{source}/*", sink, checkpoint)) == _rows(build_arrivals(raw))
