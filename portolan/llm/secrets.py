@@ -86,7 +86,8 @@ def describe(found: DataFrame, known: list[str]) -> DataFrame:
 def train_filter(described: DataFrame, labels: DataFrame) -> RandomForestClassificationModel:
     """Fit the forest on ``labels`` (``doc_id``, ``position``, ``run``, ``secret`` 0 or 1) of described candidates."""
     known = described.join(labels.where("secret in (0, 1)"), ["doc_id", "position", "run"])
-    forest = RandomForestClassifier(labelCol="secret", featuresCol="features", numTrees=30, maxDepth=6, seed=11)
+    # Most features are hashed words. A third of all at every split lets enough trees see the few that count, such as a keyword.
+    forest = RandomForestClassifier(labelCol="secret", featuresCol="features", numTrees=30, maxDepth=6, seed=11, featureSubsetStrategy="onethird")
     return detached(described.sparkSession, forest.fit(known.select("features", F.col("secret").cast("double"))))
 
 
