Sort only values near a quartile in numeric_summary

Symptom: numeric_summary spilled to disk, because each task counted all distinct values of nearly unique columns while it also held the records it was removing repeats from.
Evidence: 4.6 million arrivals in 6 partitions with a 2 GB heap spilled 975 MB, up to 423 MB in a task; with more memory nothing was spilled, but 529 MB were shuffled at 890 CPU seconds a GB.
Fix: write the numeric columns once, count them by ranges, and merge the values of every range that holds no quartile before values are counted and sorted; moments now take one pass.
Effect: at 1 GB of input CPU 1454 -> 1034 s, shuffle 5.31 -> 3.64 GB, spill 0.00 -> 0.00 GB, read 1.77 -> 2.97 GB, longest task 21 -> 18 s, peak JVM execution memory of a task 873 -> 470 MB; at 6 GB of input CPU 7363 -> 4381 s, shuffle 30.32 -> 21.91 GB, spill 0.19 -> 0.00 GB, read 10.85 -> 17.97 GB, longest task 39 -> 27 s, peak JVM execution memory of a task 1779 -> 940 MB; with hot keys, at 1 GB of input CPU 1375 -> 1026 s, shuffle 5.29 -> 3.62 GB, spill 0.00 -> 0.00 GB, read 1.76 -> 2.97 GB, longest task 22 -> 18 s, peak JVM execution memory of a task 873 -> 470 MB.

@@ -5,12 +5,14 @@ scan, partial aggregation in every task) and only the resulting single row
 is turned into one row per column. Exact quartiles are the exception: they
 need ranked values, so they come from a distributed sort (see
 ``exact_quantiles``) rather than from an aggregate that would hold every
-distinct value of a column in one task.
+distinct value of a column in one task. Only values near a quartile are
+sorted one by one (see ``merge_far_values``).
 """
 
 from __future__ import annotations
 
 import logging
+import math
 from collections.abc import Sequence
 
 from pyspark.sql import Column, DataFrame, SparkSession, Window
@@ -25,6 +27,9 @@ log = logging.getLogger(__name__)
 # Share of missing values above which a column counts as mostly missing.
 SPARSE_THRESHOLD = 0.6
 
+# Share of a column's values on either side of a quantile that are kept apart when it is looked for.
+NEAR_QUANTILE = 0.005
+
 # Order in which a text column's values are tried as types.
 INT_PATTERN = r"^[+-]?[0-9]+\z"
 DECIMAL_PATTERN = r"^[+-]?([0-9]+\.?[0-9]*|\.[0-9]+)([eE][+-]?[0-9]+)?\z"
@@ -130,6 +135,51 @@ def melt(df: DataFrame, cols: Sequence[str]) -> DataFrame:
     return df.select(F.inline(F.array(*structs))).where(F.col("value").isNotNull())
 
 
+def _holds_rank(probs: Sequence[float]) -> Column:
+    """Whether ranks ``_offset`` to ``_offset + _n - 1`` of ``_total`` hold one that a quantile in ``probs`` needs."""
+    positions = [F.lit(p) * (F.col("_total") - 1) for p in probs]
+    needed = F.array(*[F.floor(h) for h in positions], *[F.ceil(h) for h in positions])
+    return F.exists(needed, lambda x: (x >= F.col("_offset")) & (x < F.col("_offset") + F.col("_n")))
+
+
+def _with_offsets(blocks: DataFrame, order: str) -> DataFrame:
+    """Add ``_offset``, the rank at which a block of ``_n`` values starts in its column, and the column's ``_total``."""
+    by_col = Window.partitionBy("column_name")
+    before = by_col.orderBy(order).rowsBetween(Window.unboundedPreceding, -1)
+    return blocks.withColumns({"_offset": F.coalesce(F.sum("_n").over(before), F.lit(0)),
+                               "_total": F.sum("_n").over(by_col)})
+
+
+def _by_range(value: Column, edges: Sequence[float], results: Sequence) -> Column:
+    """The result for the range that ``value`` lies in; range ``i`` ends with ``edges[i]``, the last one has no end."""
+    found = F.when(value.isNull(), None)
+    for edge, result in zip(edges, results):
+        found = found.when(value <= edge, result)
+    return found.otherwise(results[-1])
+
+
+def merge_far_values(df: DataFrame, cols: Sequence[str], probs: Sequence[float], near: float = NEAR_QUANTILE) -> DataFrame:
+    """``cols`` of ``df`` with the same quantiles ``probs`` but few distinct values.
+
+    Approximate quantiles cut each column into ranges, narrow ones around the
+    wanted quantiles and wide ones between them. The values of each range are
+    counted. Where a range holds no wanted rank, all its values become its
+    upper end, which leaves every other value its rank. The counts are exact,
+    so a poor approximation costs time but never changes a quantile.
+    """
+    cuts = sorted({min(max(p + side, 0.0), 1.0) for p in probs for side in (-near, near)})
+    found = df.agg(*[F.percentile_approx(_clean_value(c), cuts, round(2 / near)) for c in cols]).first()
+    edges = {c: sorted(set(values or [])) for c, values in zip(cols, found)}
+    ranges = df.select(*[_by_range(_clean_value(c), edges[c], range(len(edges[c]) + 1)).alias(c) for c in cols])
+    counts = melt(ranges, cols).groupBy("column_name", "value").agg(F.count(F.lit(1)).alias("_n"))
+    wanted = {(r.column_name, r.value) for r in _with_offsets(counts, "value").where(_holds_rank(probs)).collect()}
+    merged = []
+    for c in cols:
+        value, ends = _clean_value(c), [*edges[c], math.inf]
+        merged.append(_by_range(value, edges[c], [value if (c, i) in wanted else end for i, end in enumerate(ends)]).alias(c))
+    return df.select(*merged)
+
+
 def sorted_weighted_values(long: DataFrame) -> DataFrame:
     """``(column_name, value, _w, _mid, _part)``: distinct values with their counts, sorted.
 
@@ -159,17 +209,7 @@ def weighted_quantiles(ordered: DataFrame, probs: Sequence[float], names: Sequen
     their own partition. No task ever holds a whole column.
     """
     blocks = ordered.groupBy("column_name", "_part").agg(F.sum("_w").alias("_n"))
-    by_col = Window.partitionBy("column_name")
-    before = by_col.orderBy("_part").rowsBetween(Window.unboundedPreceding, -1)
-    blocks = blocks.select(
-        "column_name", "_part", "_n",
-        F.coalesce(F.sum("_n").over(before), F.lit(0)).alias("_offset"),
-        F.sum("_n").over(by_col).alias("_total"),
-    )
-    positions = [F.lit(p) * (F.col("_total") - 1) for p in probs]
-    needed = F.array(*[F.floor(h) for h in positions], *[F.ceil(h) for h in positions])
-    blocks = blocks.withColumn("_needed", needed).where(
-        F.exists("_needed", lambda x: (x >= F.col("_offset")) & (x < F.col("_offset") + F.col("_n"))))
+    blocks = _with_offsets(blocks, "_part").where(_holds_rank(probs))
     rows = ordered.join(F.broadcast(blocks.drop("_n")), ["column_name", "_part"])
     in_block = Window.partitionBy("column_name", "_part").orderBy("_mid").rowsBetween(
         Window.unboundedPreceding, -1)
@@ -197,36 +237,40 @@ def exact_quantiles(long: DataFrame, probs: Sequence[float], names: Sequence[str
     return weighted_quantiles(sorted_weighted_values(long), probs, names)
 
 
-def weighted_moments(ordered: DataFrame) -> DataFrame:
-    """Count, mean, sample deviation, min and max per column from weighted values.
+def weighted_moments(weighted: DataFrame) -> DataFrame:
+    """Count, mean, sample deviation, min and max per column from values with a weight ``_w``.
 
-    The deviation takes two passes over the (small) weighted rows: the mean
-    first, then the weighted squared distances from it, which keeps it exact
-    to rounding even for large values such as admission numbers.
+    The values are read once: those of equal weight are summed up around their
+    own mean, and the few rows that gives are combined. That keeps the
+    deviation exact to rounding even for large values such as admission numbers.
     """
-    first = ordered.groupBy("column_name").agg(
-        F.sum("_w").alias("count"),
-        (F.sum(F.col("_w") * F.col("value")) / F.sum("_w")).alias("mean"),
-        F.min("value").alias("min"), F.max("value").alias("max"),
-    )
-    spread = ordered.join(F.broadcast(first.select("column_name", "mean", "count")), "column_name").groupBy(
-        "column_name").agg(
-        F.sum(F.col("_w") * (F.col("value") - F.col("mean")) * (F.col("value") - F.col("mean"))).alias("_ss"),
-        F.first("count").alias("_n"))
-    stddev = F.when(F.col("_n") > 1, F.sqrt(F.col("_ss") / (F.col("_n") - 1)))
-    return first.join(spread.select("column_name", stddev.alias("stddev")), "column_name")
+    alike = weighted.groupBy("column_name", "_w").agg(
+        (F.count(F.lit(1)) * F.col("_w")).alias("_n"), F.avg("value").alias("_mean"), F.var_pop("value").alias("_var"),
+        F.min("value").alias("min"), F.max("value").alias("max"))
+    by_col = Window.partitionBy("column_name")
+    mean = F.sum(F.col("_n") * F.col("_mean")).over(by_col) / F.sum("_n").over(by_col)
+    apart = F.col("_mean") - F.col("mean")
+    squares = F.sum(F.col("_n") * (F.col("_var") + apart * apart))
+    return alike.withColumn("mean", mean).groupBy("column_name").agg(
+        F.sum("_n").alias("count"), F.first("mean").alias("mean"),
+        F.when(F.sum("_n") > 1, F.sqrt(squares / (F.sum("_n") - 1))).alias("stddev"),
+        # Adding zero turns a negative zero into a plain one.
+        (F.min("min") + F.lit(0.0)).alias("min"), (F.max("max") + F.lit(0.0)).alias("max"))
 
 
 def numeric_summary(df: DataFrame, cols: Sequence[str]) -> DataFrame:
     """Exact describe-style summary of ``cols``; NULL and NaN are ignored.
 
-    The input is read once: it is reduced to sorted weighted values, and both
-    the moments and the interpolated quartiles come from those. A column
-    without values has count 0 and NULL statistics.
+    The input is computed once: its ``cols`` are written to the shared folder,
+    and the moments and the interpolated quartiles are read from there. Tasks
+    hold sums, counts and the values near a quartile, not all values of a
+    column. A column without values has count 0 and NULL statistics.
     """
-    ordered = sorted_weighted_values(melt(df, cols))
-    moments = weighted_moments(ordered)
-    quart = weighted_quantiles(ordered, [0.25, 0.5, 0.75], ["q25", "median", "q75"])
+    probs = [0.25, 0.5, 0.75]
+    numbers = written(df.select(*cols), "numeric-columns")
+    moments = weighted_moments(melt(numbers, cols).withColumn("_w", F.lit(1)))
+    ordered = sorted_weighted_values(melt(merge_far_values(numbers, cols, probs), cols))
+    quart = weighted_quantiles(ordered, probs, ["q25", "median", "q75"])
     names = df.sparkSession.createDataFrame([(c, i) for i, c in enumerate(cols)], "column_name string, _pos int")
     joined = F.broadcast(names).join(moments, "column_name", "left").join(quart, "column_name", "left")
     return joined.orderBy("_pos").select(

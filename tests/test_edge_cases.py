@@ -83,6 +83,45 @@ def test_numeric_summary_interpolates_and_skips_nan(spark):
     assert one.stddev is None and one.median == 5.0
 
 
+def _quantile(values, p):
+    ranked, h = sorted(values), p * (len(values) - 1)
+    low = int(h)
+    return ranked[low] + (h - low) * (ranked[min(low + 1, len(ranked) - 1)] - ranked[low])
+
+
+@pytest.mark.parametrize("near", [0.005, 0.05, 0.45])  # the last one finds very poor ranges
+def test_only_values_near_a_quantile_are_kept_apart(spark, near):
+    values = {"unique": [float(7 * i % 4001) ** 2 for i in range(4001)],
+              "hot": [5.0 if i % 5 else float(i) for i in range(4001)],
+              "odd": [float("-inf"), -0.0, 0.0, 1e300, float("inf"), *[None, float("nan")] * 1998],
+              "none": [None] * 4001}
+    cols, probs, names = [*values], [0.25, 0.5, 0.75], ["q25", "median", "q75"]
+    df = spark.createDataFrame([*zip(*values.values())], ", ".join(f"{c} double" for c in cols))
+    weighted = profiling.sorted_weighted_values(profiling.melt(profiling.merge_far_values(df, cols, probs, near), cols))
+    found = {r.column_name: (r.q25, r.median, r.q75) for r in profiling.weighted_quantiles(weighted, probs, names).collect()}
+    assert found == {"odd": (0.0, 0.0, 1e300), **{c: tuple(_quantile(values[c], p) for p in probs) for c in ("unique", "hot")}}
+    if near == 0.005:
+        assert weighted.where("column_name = 'unique'").count() < 200
+
+
+def test_numeric_summary_of_repeated_and_odd_values(spark):
+    df = spark.createDataFrame([(-0.0, 3.0, None), (-0.0, 3.0, None), (2.0, 3.0, None), (None, 3.0, float("nan"))],
+                               "x double, same double, none double")
+    x, same, none = profiling.numeric_summary(df, ["x", "same", "none"]).collect()
+    assert (x["count"], str(x["min"]), x["max"], x.q25, x.median, x.q75) == (3, "0.0", 2.0, 0.0, 0.0, 1.0)
+    assert x.mean == pytest.approx(2 / 3) and x.stddev == pytest.approx((4 / 3) ** 0.5)
+    assert (same["count"], same.mean, same.stddev, same.median) == (4, 3.0, 0.0, 3.0)
+    assert tuple(none) == ("none", 0, *[None] * 7)
+
+
+def test_weighted_moments_count_every_value_as_often_as_its_weight(spark):
+    far = 90_000_000_000.0
+    weighted = spark.createDataFrame([("x", far + 1, 3), ("x", far + 2, 1), ("x", far + 6, 1)], "column_name string, value double, _w int")
+    got = profiling.weighted_moments(weighted).first()
+    assert (got["count"], got.mean, got["min"], got["max"]) == (5, far + 2.2, far + 1, far + 6)
+    assert got.stddev == pytest.approx(4.7 ** 0.5)
+
+
 def test_sparse_columns_threshold(spark):
     df = spark.createDataFrame([(1, None, None), (2, None, None), (3, None, None), (4, 1, None), (5, 1, 1)],
                                "a int, three_missing int, four_missing int")
