Compare deliveries by row hashes in replay_monthly_deliveries

Symptom: replay_monthly_deliveries shuffled every arrival record twice with all its columns, once for the table of current records and once for the report.
Evidence: over 4.6 million records 749 MB were shuffled, 362 MB of them for the report, which only has to know whether two rows of one id and month are equal; its tasks took up to 403 MB of memory.
Fix: the report now shuffles the id, the month and two 64-bit hashes of the whole row; two different rows would have to agree in both hashes (about 1 in 2^128) to count as a repeat.
Effect, together with 1 more commit on this code: at 1 GB of input CPU 1089 -> 852 s, shuffle 7.44 -> 4.76 GB, spill 0.00 -> 0.00 GB, read 1.94 -> 1.94 GB, longest task 18 -> 15 s, peak JVM execution memory of a task 738 -> 1309 MB; at 6 GB of input CPU 4882 -> 4432 s, shuffle 44.75 -> 28.69 GB, spill 0.00 -> 0.00 GB, read 11.67 -> 11.67 GB, longest task 18 -> 20 s, peak JVM execution memory of a task 1376 -> 772 MB; with hot keys, at 1 GB of input CPU 1052 -> 1058 s, shuffle 7.36 -> 4.73 GB, spill 0.00 -> 0.00 GB, read 1.92 -> 1.92 GB, longest task 17 -> 18 s, peak JVM execution memory of a task 738 -> 1309 MB.

@@ -74,11 +74,16 @@ def delivery_changes(raw: DataFrame) -> DataFrame:
     first. Each record id is new in its first delivery and replaced in later
     ones, so one pass over the ids gives the report of the whole replay.
     """
-    # Dealt by id once, which every step up to the counts per delivery can use.
-    kept = arrival_columns(raw).repartition("cicid")
-    rows = kept.groupBy(*kept.columns).agg(F.count(F.lit(1)).alias("copies"))
-    delivery = F.substring("dtadfile", 1, 6).alias("delivery")
-    per_id = rows.groupBy(delivery, "cicid").agg(F.sum("copies").alias("delivered"), F.count(F.lit(1)).alias("records"))
+    kept = arrival_columns(raw)
+    values = [F.col(c) for c in kept.columns]
+    missing = [c.isNull() for c in values]  # hashed too, since a hash passes over NULLs
+    # Dealt by id once, which every step up to the counts per delivery can use. Rows only need to be told apart
+    # within an id and month, so two 64-bit hashes travel in place of all their values. Two different rows would
+    # have to agree in both to count as a repeat, a chance of about 1 in 2^128.
+    dealt = kept.select("cicid", F.substring("dtadfile", 1, 6).alias("delivery"), F.xxhash64(*values, *missing).alias("row"),
+                        F.xxhash64(*missing, *reversed(values)).alias("row_again")).repartition("cicid")
+    rows = dealt.groupBy(*dealt.columns).agg(F.count(F.lit(1)).alias("copies"))
+    per_id = rows.groupBy("delivery", "cicid").agg(F.sum("copies").alias("delivered"), F.count(F.lit(1)).alias("records"))
     # At most one entry per delivery, however often an id repeats; a missing month sorts first.
     in_order = per_id.groupBy("cicid").agg(F.sort_array(F.collect_list(F.struct("delivery", "delivered", "records"))).alias("all"))
     entries = in_order.select(F.posexplode("all").alias("place", "one"))

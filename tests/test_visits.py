@@ -4,6 +4,7 @@ Day 20545 of the arrival records is 1 April 2016.
 """
 
 import datetime
+import re
 from collections import Counter
 
 from portolan.jobs import visits as jobs
@@ -64,6 +65,22 @@ def test_deliveries_in_filing_order(spark):
         [(None, 1, 1, 1, 0, 1), ("2016", 1, 1, 1, 0, 2), ("201604", 3, 2, 2, 0, 4), ("201605", 3, 3, 0, 2, 4)], key=str)
 
 
+def test_rows_of_a_delivery_count_as_one_record_only_if_all_their_values_are_equal(spark):
+    nan = float("nan")
+    filed = [{"entdepa": "D"}, {"entdepd": "D"}, {}, {"depdate": 0.0}, {"depdate": -0.0}, {"depdate": nan}, {"depdate": nan},
+             {"i94bir": 0.0}, {"i94bir": 0.0}, {"fltno": ""}, {"airline": ""}, {"airline": "A", "fltno": "1"}, {"airline": "A1", "fltno": ""}]
+    raw = spark.createDataFrame([raw_arrival(dtadfile="20160401", **row) for row in filed]
+                                + [raw_arrival(cicid=None, dtadfile="20160501")] * 2, RAW_SCHEMA)
+    assert sorted(tuple(r) for r in visits.delivery_changes(raw).collect()) == [("201604", 13, 10, 1, 0, 1), ("201605", 2, 1, 1, 0, 2)]
+
+
+def test_deliveries_are_compared_without_moving_whole_rows(spark):
+    plan = visits.delivery_changes(spark.createDataFrame([raw_arrival()], RAW_SCHEMA))._jdf.queryExecution()
+    formatted = plan.explainString(spark._jvm.org.apache.spark.sql.execution.ExplainMode.fromString("formatted"))
+    moved = [int(n) for n in re.findall(r"\) Exchange\s+Input \[(\d+)\]", formatted)]
+    assert moved and max(moved) <= 6
+
+
 def test_replayed_table_equals_merged_corrections(spark, small_dir, tmp_path):
     first = jobs.replay_monthly_deliveries(spark, small_dir, str(tmp_path / "t")).collect()
     merged = counted(upsert_arrival_corrections(spark, small_dir, str(tmp_path / "u")))
