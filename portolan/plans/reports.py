Leave the whole record id out of the shuffle in replay_monthly_deliveries

Symptom: replay_monthly_deliveries shuffled one column more than the arrival records have, to bring the filings of one record id together.
Evidence: the shuffle for the table of current records wrote 388 MB over 4.6 million records, while their own columns take 362 MB.
Fix: records are dealt by the whole number of their id, which is worked out again afterwards instead of travelling with each row; every job that picks the latest filing per record shares this step.
Effect, together with 1 more commit on this code: at 1 GB of input CPU 1089 -> 852 s, shuffle 7.44 -> 4.76 GB, spill 0.00 -> 0.00 GB, read 1.94 -> 1.94 GB, longest task 18 -> 15 s, peak JVM execution memory of a task 738 -> 1309 MB; at 6 GB of input CPU 4882 -> 4432 s, shuffle 44.75 -> 28.69 GB, spill 0.00 -> 0.00 GB, read 11.67 -> 11.67 GB, longest task 18 -> 20 s, peak JVM execution memory of a task 1376 -> 772 MB; with hot keys, at 1 GB of input CPU 1052 -> 1058 s, shuffle 7.36 -> 4.73 GB, spill 0.00 -> 0.00 GB, read 1.92 -> 1.92 GB, longest task 17 -> 18 s, peak JVM execution memory of a task 738 -> 1309 MB.

@@ -421,7 +421,8 @@ def temperature_yearly_trend(temperature: DataFrame) -> DataFrame:
 
 def latest_filing_per_record(arrivals: DataFrame) -> DataFrame:
     """One row per record id: the latest filing wins; repeated rows change nothing."""
-    dealt = arrivals.withColumn("whole_id", F.floor("cicid")).repartition("whole_id")
+    # The whole number is worked out again after the deal, which is cheaper than moving it with every row.
+    dealt = arrivals.repartition(F.floor("cicid")).withColumn("whole_id", F.floor("cicid"))
     return first_in_filing_order(dealt, "whole_id", "cicid").drop("whole_id")
 
 

@@ -1,5 +1,7 @@
 """Plan shapes the jobs rely on at scale, and results that must not depend on partitioning."""
 
+import re
+
 from pyspark.sql import functions as F
 
 from portolan.jobs import analyses, inputs, reports, staging
@@ -81,6 +83,13 @@ def test_latest_filings_need_one_deal_and_no_sort_before_it(spark, small_dir):
     assert "Sort" not in plan.split("Exchange", 1)[1]
 
 
+def test_latest_filings_move_no_column_of_their_own(spark, small_dir):
+    filings = inputs.filings(spark, small_dir)
+    mode = spark._jvm.org.apache.spark.sql.execution.ExplainMode.fromString("formatted")
+    plan = report_plans.latest_filing_per_record(filings)._jdf.queryExecution().explainString(mode)
+    assert re.findall(r"\) Exchange\s+Input \[(\d+)\]", plan) == [str(len(filings.columns))]
+
+
 def test_arrivals_by_month_are_dealt_once(spark, small_dir):
     by_month = inputs.arrivals_by_month(spark, small_dir)
     assert _plan(by_month).count("Exchange") == 1
